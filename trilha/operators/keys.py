@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trilha.session import checkpoint_root
 
@@ -85,3 +86,38 @@ def lookup_key(
         cond = term if cond is None else cond & term
     joined = df.join(renamed, cond, how)
     return joined.drop(*[f"_k{i}" for i in range(len(pairs))])
+
+
+def assign_id_ranges(df: DataFrame, order_by: Sequence[Column | str], weight: str,
+                     start_col: str = "first_id", start: int = 0) -> DataFrame:
+    """Give each row a run of ``weight`` consecutive ids, runs in ``order_by`` order.
+
+    ``start_col`` is the first id of the row's run (ids start at ``start`` + 1).
+    Like :func:`assign_ids`, but offsets are sums of weights: per-partition totals
+    (one row per partition) are combined on the driver side of a broadcast, and
+    the running sum inside each partition is taken partition-locally.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id()))
+    totals = (tagged.groupBy("_part").agg(F.sum(weight).alias("_w"))
+              .withColumn("_offset", F.coalesce(
+                  F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0))))
+    schema = T.StructType([*tagged.schema.fields, T.StructField(start_col, T.LongType())])
+    offsets = {int(r["_part"]): int(r["_offset"]) for r in totals.collect()}  # one row per partition
+
+    def runs(batches):
+        carry: dict[int, int] = {}
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(**{start_col: pdf[weight].astype("int64")})
+                continue
+            part = int(pdf["_part"].iloc[0])
+            base = carry.get(part, offsets.get(part, 0))
+            csum = pdf[weight].astype("int64").cumsum()
+            pdf[start_col] = start + base + csum - pdf[weight].astype("int64") + 1
+            carry[part] = base + int(csum.iloc[-1])
+            yield pdf
+
+    return tagged.mapInPandas(runs, schema).drop("_part")

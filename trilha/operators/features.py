@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trilha.session import ship_package
+
 MIN_TERM_LETTERS = 2
 
 
@@ -98,6 +100,7 @@ def fit_lsa(weights: DataFrame, doc: str, dims: int = 50) -> LsaModel:
     """Right singular vectors of the r = min(dims, m - 1) largest singular values,
     each signed so that its largest-magnitude entry is positive (first term on ties)."""
     spark = weights.sparkSession
+    ship_package(spark)
     terms = [r["term"] for r in weights.select("term").distinct().orderBy("term").collect()]  # the vocabulary
     m = len(terms)
     r = min(dims, m - 1)
@@ -124,6 +127,7 @@ def fit_lsa(weights: DataFrame, doc: str, dims: int = 50) -> LsaModel:
 def project(weights: DataFrame, docs: DataFrame, doc: str, model: LsaModel, normalize: bool = True) -> DataFrame:
     """(doc, vec) = X·V for every document in ``docs`` (a document without kept terms is a zero vector)."""
     spark = weights.sparkSession
+    ship_package(spark)
     vocab = spark.createDataFrame([(t, i) for i, t in enumerate(model.terms)], "term string, idx int")
     arrays = _doc_arrays(weights, doc, F.broadcast(vocab))
     rows = docs.select(doc).distinct().join(arrays, doc, "left")

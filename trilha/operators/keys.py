@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trilha.session import checkpoint_root
+from trilha.session import checkpoint_root, ship_package
 
 _SEQ_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -97,6 +97,7 @@ def assign_id_ranges(df: DataFrame, order_by: Sequence[Column | str], weight: st
     (one row per partition) are combined on the driver side of a broadcast, and
     the running sum inside each partition is taken partition-locally.
     """
+    ship_package(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id()))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trilha.session import ship_package
 from trilha.sources.feeds import TRIP_COLUMNS
 
 QUOTE = 0x22
@@ -75,6 +76,7 @@ def _split_records(records: pd.Series) -> pd.Series:
 
 def export_records(chunks: DataFrame) -> DataFrame:
     """(file_name, pos, text) for every record after the header of every file."""
+    ship_package(chunks.sparkSession)
     text = F.decode("content", "ISO-8859-1")
     meta = chunks.select("file_name", "chunk_no",
                          (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).alias("quotes"))

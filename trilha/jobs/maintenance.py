@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from trilha.jobs.warehouse import warehouse_from
 from trilha.plans import maintenance as M
 from trilha.plans import warehouse as W
-from trilha.session import checkpoint_root, new_work_dir
+from trilha.session import new_work_dir, shared_root
 from trilha.sources.exports import read_raw_exports
 from trilha.sources.feeds import FEED_TABLES, read_table
 from trilha.streaming.rules import run_clamp_stream
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = f"{checkpoint_root(spark).rstrip('/')}/warehouse"
+    root = f"{shared_root(spark)}/trilha-warehouse"
     return M.load_warehouse(warehouse_from(spark, data_dir), root, M.load_id_for(spark, data_dir))
 
 
@@ -76,7 +76,7 @@ def append_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    out = f"{checkpoint_root(spark).rstrip('/')}/streams/{feed}-{M.load_id_for(spark, data_dir)}"
+    out = f"{shared_root(spark)}/trilha-streams/{feed}-{M.load_id_for(spark, data_dir)}"
     outputs = run_clamp_stream(spark, data_dir, feed, out, file_glob=f"{FEED_TABLES[feed]}.parquet")
     return spark.read.parquet(outputs.rows_path)
 

@@ -8,8 +8,18 @@ from trilha.plans import warehouse as W
 from trilha.sources.feeds import Feeds
 
 
+_BUILT: dict[tuple[str, str], W.Warehouse] = {}
+
+
 def warehouse_from(spark: SparkSession, data_dir: str) -> W.Warehouse:
-    return W.Warehouse(Feeds.from_tables(spark, data_dir))
+    """The warehouse built from a delivery folder, reused within a session while the
+    feed files are unchanged (keyed by a fingerprint of their sizes and times)."""
+    from trilha.plans.maintenance import load_id_for
+
+    key = (spark.sparkContext.applicationId, load_id_for(spark, data_dir))
+    if key not in _BUILT:
+        _BUILT[key] = W.Warehouse(Feeds.from_tables(spark, data_dir))
+    return _BUILT[key]
 
 
 def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +22,17 @@ _SEQ_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the session's shared checkpoint folder."""
+    """Cut lineage by a reliable checkpoint in the session's shared checkpoint folder.
+
+    The rows are persisted (memory, spilling to disk) while the checkpoint is
+    written, so computing them and saving them take one pass instead of two.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def assign_ids(
@@ -38,9 +47,15 @@ def assign_ids(
     keys of the tables this numbers.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in (order_by or [])]
+    source = df
     if keys:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        # range boundaries are sampled from the input: persist it so sampling and
+        # partitioning read it once
+        source = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = materialize(df.withColumn("_seq", F.monotonically_increasing_id()))
+    if keys:
+        source.unpersist()
     part = F.shiftright(F.col("_seq"), _SEQ_BITS)
     offsets = (tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
@@ -99,8 +114,10 @@ def assign_id_ranges(df: DataFrame, order_by: Sequence[Column | str], weight: st
     """
     ship_package(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id()))
+    source.unpersist()
     totals = (tagged.groupBy("_part").agg(F.sum(weight).alias("_w"))
               .withColumn("_offset", F.coalesce(
                   F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

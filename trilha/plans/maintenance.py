@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.operators.integrity import check_domain, check_not_null, check_references, check_unique
 from trilha.operators.keys import assign_ids, lookup_key
 from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null
 from trilha.plans import warehouse as W
@@ -48,23 +47,39 @@ DOMAINS = [("viagem", "situacao", W.STATUS_CODES, None), ("viagem", "justificati
            ("pagamento", "tipo_pagamento", W.PAYMENT_CODES, None)]
 
 def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    """(table, check, offending rows) for every violated constraint; empty for a sound warehouse."""
+    """(table, check, offending rows) for every violated constraint; empty for a sound warehouse.
+
+    One aggregation pass per table covers its not-null, key and domain checks
+    (key uniqueness as rows minus distinct keys); one more pass per child table
+    covers all of its references, each a left join to the parent keys.
+    """
     found = []
-    for table, cols in REQUIRED.items():
-        for row in check_not_null(tables[table], cols).collect():  # one row per column at most
-            found.append((table, f"not_null:{row['column_name']}", row["rows"]))
-    for table, key in KEYS.items():
-        n = check_unique(tables[table], key).count()
-        if n:
-            found.append((table, "unique:" + ",".join(key), n))
-    for child, fk, parent, pk in REFERENCES:
-        n = check_references(tables[child], fk, tables[parent], pk).count()
-        if n:
-            found.append((child, f"references:{fk}", n))
-    for table, col, values, max_len in DOMAINS:
-        n = check_domain(tables[table], col, values, max_len).count()
-        if n:
-            found.append((table, f"domain:{col}", n))
+    for table, df in tables.items():
+        checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in REQUIRED.get(table, [])]
+        key = KEYS.get(table)
+        if key:
+            checks.append(("unique:" + ",".join(key),
+                           F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in key])))
+        for t, col, values, max_len in DOMAINS:
+            if t == table:
+                bad = F.lit(False)
+                if values is not None:
+                    bad = bad | (F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
+                if max_len is not None:
+                    bad = bad | F.coalesce(F.char_length(col) > max_len, F.lit(False))
+                checks.append((f"domain:{col}", F.count_if(bad)))
+        if checks:
+            row = df.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(checks)]).first()
+            found += [(table, name, int(row[f"c{i}"])) for i, (name, _) in enumerate(checks) if row[f"c{i}"]]
+    for child in dict.fromkeys(c for c, _, _, _ in REFERENCES):
+        df = tables[child]
+        flags = []
+        for i, (c, fk, parent, pk) in enumerate(r for r in REFERENCES if r[0] == child):
+            keys = tables[parent].select(F.col(pk).alias(f"_pk{i}"), F.lit(True).alias(f"_hit{i}")).distinct()
+            df = df.join(keys, df[fk] == keys[f"_pk{i}"], "left")
+            flags.append((f"references:{fk}", F.count_if(F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull())))
+        row = df.agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(flags)]).first()
+        found += [(child, name, int(row[f"r{i}"])) for i, (name, _) in enumerate(flags) if row[f"r{i}"]]
     return found
 
 

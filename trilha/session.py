@@ -65,6 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """A shared folder that stays the same across applications (for restartable loads).
+
+    ``spark.checkpoint.dir`` as configured; the context's checkpoint folder adds a
+    per-application suffix, which would hide earlier attempts from a restart.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)

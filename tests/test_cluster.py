@@ -194,3 +194,18 @@ def test_lsa_matches_numpy_svd(spark):
     want = (dense @ v).var(axis=0) / dense.var(axis=0).sum()
     got_ratios = {r["component"]: r["ratio"] for r in ratios.collect()}
     np.testing.assert_allclose([got_ratios[j + 1] for j in range(4)], want, rtol=1e-9)
+
+
+def test_bisecting_splits_largest_inertia_first(spark):
+    # three well separated groups; the widest group is split first
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(0, 0.1, size=(10, 2)), rng.normal(5, 0.1, size=(10, 2)),
+                   rng.normal([20, 0], 0.1, size=(10, 2))])
+    keys = [f"k{i:03d}" for i in range(len(x))]
+    seen = []
+    labels, centres, cost = C.bisecting_kmeans(vectors_df(spark, x, keys), "key", 3, 50, 42,
+                                               on_split=lambda n, lab, stats: seen.append(n))
+    groups = partition(labels.collect(), keys)
+    assert groups == {frozenset(range(0, 10)), frozenset(range(10, 20)), frozenset(range(20, 30))}
+    assert seen == [1, 2, 3] and len(centres) == 3
+    assert cost == pytest.approx(sum(((x[i:i + 10] - x[i:i + 10].mean(0)) ** 2).sum() for i in (0, 10, 20)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,52 @@ def kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int
     return _fit(KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||"), vectors, key)
 
 
-def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int = 42):
-    """MLlib bisecting k-means (splits level by level; may return fewer than k)."""
-    return _fit(BisectingKMeans(k=k, maxIter=max_iter, seed=seed), vectors, key)
+def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int = 42,
+                     on_split=None):
+    """Bisecting k-means: start from one cluster and repeatedly split the cluster of
+    largest inertia (within sum of squares) with a distributed 2-means, until k
+    clusters exist or none can be split; (labels, centres, inertia).
+
+    Every split is an MLlib k-means fit over that cluster's rows only; labels are
+    checkpointed after each split.  Per-cluster sizes, centres and inertias are
+    model-sized and kept on the driver.  ``on_split(count, labels, stats)`` is
+    called after every split (and for the single starting cluster), so one run
+    serves a whole sweep over k.
+    """
+    data = materialize(vectors.select(key, "vec"))
+    labels = materialize(data.select(key, F.lit(0).alias("cluster")))
+    stats = _split_stats(data.join(labels, key))
+    if on_split:
+        on_split(1, labels, stats)
+    step = 0
+    while len(stats) < k:
+        divisible = stats[(stats["size"] >= 2) & (stats["within"] > 0)]
+        if divisible.empty:
+            break
+        target = int(divisible.sort_values(["within", "cluster"], ascending=[False, True]).iloc[0]["cluster"])
+        members = data.join(labels.filter(F.col("cluster") == target), key).select(
+            key, array_to_vector("vec").alias("features"))
+        model = KMeans(k=2, maxIter=max_iter, seed=seed + step, initMode="k-means||", featuresCol="features",
+                       predictionCol="side").fit(members)
+        new_id = int(stats["cluster"].max()) + 1
+        moved = (model.transform(members).filter(F.col("side") == 1)
+                 .select(key, F.lit(new_id).alias("_new")))
+        labels = materialize(labels.join(moved, key, "left")
+                             .select(key, F.coalesce("_new", "cluster").cast("int").alias("cluster")))
+        changed = _split_stats(data.join(labels.filter(F.col("cluster").isin(target, new_id)), key))
+        stats = pd.concat([stats[stats["cluster"] != target], changed], ignore_index=True)
+        step += 1
+        if len(changed) < 2:
+            break
+        if on_split:
+            on_split(len(stats), labels, stats)
+    centres = [list(map(float, c)) for c in stats.sort_values("cluster")["centroid"]]
+    return labels, centres, float(stats["within"].sum())
+
+
+def _split_stats(points: DataFrame) -> pd.DataFrame:
+    from trilha.operators.evaluate import cluster_stats
+    return cluster_stats(points.select("cluster", "vec"))
 
 
 # --------------------------------------------------------------------------- distinct weighted points

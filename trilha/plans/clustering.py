@@ -48,10 +48,14 @@ def score(points: DataFrame, exclude_noise: bool = False, sample: int = SILHOUET
     if exclude_noise:
         points = points.filter(F.col("cluster") >= 0)
     points = materialize(points)
-    return Scores(E.inertia(points).first()["inertia"],
+    stats = E.cluster_stats(points)
+    return _scores_from(points, stats, sample)
+
+
+def _scores_from(points: DataFrame, stats, sample: int = SILHOUETTE_SAMPLE) -> Scores:
+    return Scores(float(stats["within"].sum()) if len(stats) else None,
                   E.silhouette_sampled(points, DOC, sample, SEED).first()["silhouette"],
-                  E.calinski_harabasz(points).first()["calinski_harabasz"],
-                  E.davies_bouldin(points).first()["davies_bouldin"])
+                  E.calinski_harabasz_from(stats), E.davies_bouldin_from(stats))
 
 
 def scores_frame(spark, rows: list[tuple]) -> DataFrame:
@@ -59,19 +63,35 @@ def scores_frame(spark, rows: list[tuple]) -> DataFrame:
                                        "davies_bouldin double")
 
 
+def search_range(features: CorpusFeatures) -> list[int]:
+    r = features.k_range().first()
+    return list(range(max(2, int(r["k_min"])), int(r["k_max"]) + 1))
+
+
 def sweep(features: CorpusFeatures, algorithm: str, ks: list[int] | None = None,
           max_iter: int = SWEEP_ITERATIONS) -> DataFrame:
-    """(k, inertia, silhouette, calinski_harabasz, davies_bouldin) for every k searched."""
+    """(k, inertia, silhouette, calinski_harabasz, davies_bouldin) for every k searched.
+
+    k-means fits each k separately; bisecting k-means grows one hierarchy and
+    scores it at every k in the range as it passes.
+    """
     vectors = features.lsa
-    if ks is None:
-        r = features.k_range().first()
-        ks = list(range(max(2, int(r["k_min"])), int(r["k_max"]) + 1))
-    fit = C.kmeans if algorithm == "kmeans" else C.bisecting_kmeans
+    ks = ks or search_range(features)
     rows = []
-    for k in ks:
-        labels, _, _ = fit(vectors, DOC, k, max_iter, SEED)
-        s = score(labelled_points(vectors, labels))
-        rows.append((k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
+    if algorithm == "kmeans":
+        for k in ks:
+            labels, _, _ = C.kmeans(vectors, DOC, k, max_iter, SEED)
+            s = score(labelled_points(vectors, labels))
+            rows.append((k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
+    else:
+        wanted = set(ks)
+
+        def record(count, labels, stats):
+            if count in wanted:
+                s = _scores_from(materialize(labelled_points(vectors, labels)), stats)
+                rows.append((count, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
+
+        C.bisecting_kmeans(vectors, DOC, max(ks), max_iter, SEED, on_split=record)
     return scores_frame(vectors.sparkSession, rows)
 
 

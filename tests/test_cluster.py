@@ -209,3 +209,22 @@ def test_bisecting_splits_largest_inertia_first(spark):
     assert groups == {frozenset(range(0, 10)), frozenset(range(10, 20)), frozenset(range(20, 30))}
     assert seen == [1, 2, 3] and len(centres) == 3
     assert cost == pytest.approx(sum(((x[i:i + 10] - x[i:i + 10].mean(0)) ** 2).sum() for i in (0, 10, 20)))
+
+
+def test_approx_neighbours_recall_and_exact_distances(spark):
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(c, 1.0, size=(60, 5)) for c in range(5)])
+    x[1] = x[0]
+    keys = [f"k{i:03d}" for i in range(len(x))]
+    got = C.approx_nearest_neighbours(vectors_df(spark, x, keys), "key", 10, block_size=16).collect()
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    hits = total = 0
+    for r in got:
+        i, j = keys.index(r["key"]), keys.index(r["neighbour"])
+        assert i != j
+        assert r["distance"] == pytest.approx(d[i, j], abs=1e-12)
+        tenth = np.sort(np.delete(d[i], i))[9]
+        hits += d[i, j] <= tenth + 1e-12
+        total += 1
+    assert total == 10 * len(x)
+    assert hits / total >= 0.9

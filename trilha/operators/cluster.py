@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trilha.operators.blocks import DEFAULT_BLOCK_SIZE, distances, matrix, run_pairs, with_blocks
 from trilha.operators.graph import connected_components
 from trilha.operators.keys import assign_ids, materialize
+from trilha.session import ship_package
 
 
 # --------------------------------------------------------------------------- k-means family
@@ -174,7 +175,9 @@ def k_distance_curve(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLO
 
 def k_distance_quantiles(vectors: DataFrame, key: str, probabilities=(0.5, 0.9, 0.95, 0.99),
                          accuracy: int = 10_000, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Approximate quantiles (relative rank error 1 / accuracy) of the nearest-other distance."""
+    """Approximate quantiles (relative rank error 1 / accuracy) of the exact nearest-other
+    distances; :func:`approx_nearest_other_distance` is the sub-quadratic input
+    when exact distances are out of reach."""
     d = nearest_other_distance(vectors, key, block_size)
     probs = list(probabilities)
     row = d.agg(F.percentile_approx("distance", probs, accuracy).alias("q")).first()
@@ -383,3 +386,102 @@ def ward_approx(vectors: DataFrame, key: str, k: int, n_micro: int = 2000, seed:
                                  chosen.select(F.col("a").alias("u"), F.col("b").alias("v")))
     return (assignment.join(comps, assignment["micro"] == comps["id"])
             .select(key, F.col("component").cast("int").alias("cluster")))
+
+
+# --------------------------------------------------------------------------- approximate neighbours
+
+def _cell_topk(k: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries = pdf[pdf["role"] == "q"].drop_duplicates("pid")
+        data = pdf[pdf["role"] == "d"].drop_duplicates("pid")
+        if queries.empty or data.empty:
+            return pd.DataFrame({"pid": [], "npid": [], "distance": []})
+        d = distances(matrix(queries), matrix(data))
+        qids, dids = queries["pid"].to_numpy(), data["pid"].to_numpy()
+        d[qids[:, None] == dids[None, :]] = np.inf
+        order = np.lexsort((np.broadcast_to(dids, d.shape), d), axis=1)[:, :k]
+        rows = np.repeat(np.arange(len(qids)), order.shape[1])
+        cols = order.ravel()
+        keep = np.isfinite(d[rows, cols])
+        return pd.DataFrame({"pid": qids[rows][keep], "npid": dids[cols][keep], "distance": d[rows, cols][keep]})
+    return fn
+
+
+def approx_neighbour_points(points: DataFrame, k: int, probes: int = 3, cells: int | None = None,
+                            block_size: int = DEFAULT_BLOCK_SIZE, seed: int = 42) -> DataFrame:
+    """(pid, npid, distance): up to k approximate nearest other points of every point.
+
+    Inverted-file search: points are grouped into about √n k-means cells; each
+    point is stored in its nearest cell and searched in its ``probes`` nearest
+    cells.  Within a cell, queries and stored points are cut into chunks of at
+    most ``block_size`` and every (query chunk, stored chunk) pair is one bounded
+    task, so the work is about probes × n^1.5 distance evaluations instead of n².
+    Returned distances are exact.
+    """
+    spark = points.sparkSession
+    ship_package(spark)
+    n = points.count()
+    cells = cells or max(1, int(round(n ** 0.5)))
+    model = KMeans(k=min(cells, n), maxIter=20, seed=seed, featuresCol="features").fit(
+        points.select(array_to_vector("vec").alias("features")))
+    centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])  # about √n × d
+    shared = spark.sparkContext.broadcast(centres)
+    n_probe = min(probes, len(centres))
+
+    def nearest_cells(batches):
+        c = shared.value
+        for pdf in batches:
+            x = matrix(pdf)
+            d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1) if len(pdf) else np.zeros((0, len(c)))
+            order = np.argsort(d, axis=1)[:, :n_probe]
+            yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "cells": [list(map(int, o)) for o in order]})
+
+    routed = materialize(points.select("pid", "vec").mapInPandas(nearest_cells, "pid long, cells array<int>")
+                         .join(points.select("pid", "vec"), "pid"))
+    stored = routed.select("pid", "vec", F.col("cells")[0].alias("cell"), F.lit("d").alias("role"))
+    queried = routed.select("pid", "vec", F.explode("cells").alias("cell"), F.lit("q").alias("role"))
+    sides = stored.unionByName(queried)
+    # cut each cell's stored and query points into about block_size-sized chunks by hash
+    # (no sort of a whole cell), then pair every query chunk with every stored chunk
+    counts = sides.groupBy("cell", "role").agg(F.count(F.lit(1)).alias("n"))
+    chunks = counts.select("cell", "role", F.greatest(F.lit(1), F.ceil(F.col("n") / block_size)).alias("chunks"))
+    chunked = (sides.join(chunks, ["cell", "role"])
+               .withColumn("chunk", F.pmod(F.xxhash64("pid"), F.col("chunks")).cast("int")).drop("chunks"))
+    other_side = chunks.select("cell", F.when(F.col("role") == "q", "d").otherwise("q").alias("role"),
+                               (F.col("chunks") - 1).alias("other_last"))
+    fanned = (chunked.join(other_side, ["cell", "role"])
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_last").cast("int")))))
+    group_q = F.when(F.col("role") == "q", F.col("chunk")).otherwise(F.col("other"))
+    group_d = F.when(F.col("role") == "d", F.col("chunk")).otherwise(F.col("other"))
+    grouped = fanned.select("pid", "vec", "role", "cell", group_q.alias("qc"), group_d.alias("dc"))
+    cand = grouped.groupBy("cell", "qc", "dc").applyInPandas(_cell_topk(k), "pid long, npid long, distance double")
+    best = cand.dropDuplicates(["pid", "npid"])
+    ranked = best.withColumn("_r", F.row_number().over(Window.partitionBy("pid").orderBy("distance", "npid")))
+    return ranked.filter(F.col("_r") <= k).drop("_r")
+
+
+def approx_nearest_neighbours(vectors: DataFrame, key: str, k: int, probes: int = 3,
+                              block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(key, rank, neighbour, distance): up to k approximate nearest other keys, exact distances.
+
+    Keys sharing a vector are each other's nearest neighbours at distance 0; the
+    rest come from the inverted-file search over distinct vectors.
+    """
+    points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
+    near = approx_neighbour_points(points.select("pid", "vec"), k, probes, block_size=block_size)
+    members = vectors.join(points.select("vec", "pid"), "vec").select("pid", F.col(key).alias("member"))
+    limited = smallest_per_group(members, "pid", "member", k + 1)
+    twins = limited.select("pid", F.lit(0.0).alias("distance"), F.col("member").alias("neighbour"))
+    others = near.join(limited.withColumnRenamed("pid", "npid"), "npid").select(
+        "pid", "distance", F.col("member").alias("neighbour"))
+    owners = members.select("pid", F.col("member").alias(key))
+    candidates = owners.join(twins.unionByName(others), "pid").filter(F.col("neighbour") != F.col(key))
+    ranked = candidates.withColumn("rank", F.row_number().over(
+        Window.partitionBy(key).orderBy("distance", "neighbour")))
+    return ranked.filter(F.col("rank") <= k).select(key, F.col("rank").cast("int"), "neighbour", "distance")
+
+
+def approx_nearest_other_distance(vectors: DataFrame, key: str, probes: int = 3,
+                                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(key, distance) to the approximate nearest other key (0 with an identical twin)."""
+    return approx_nearest_neighbours(vectors, key, 1, probes, block_size).select(key, "distance")

@@ -133,8 +133,9 @@ def cluster_examples(features: CorpusFeatures, labels: DataFrame, n: int = 20,
     if exclude_noise:
         docs = docs.filter(F.col("cluster") >= 0)
     firsts = docs.groupBy("cluster", "texto").agg(F.min(DOC).alias("_first"))
+    chosen = C.smallest_per_group(firsts, "cluster", "_first", n)  # never sorts a whole cluster at once
     w = Window.partitionBy("cluster").orderBy("_first")
-    return (firsts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return (chosen.withColumn("rank", F.row_number().over(w))
             .select("cluster", F.col("rank").cast("int"), "texto"))
 
 

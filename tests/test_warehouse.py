@@ -39,6 +39,9 @@ CASES = [
     (reports.average_fare_to_place, S.AVERAGE_FARE_TO_PLACE_SQL),
     (reports.trip_details, S.TRIP_DETAILS_SQL),
     (reports.trip_payments, S.TRIP_PAYMENTS_SQL),
+    (reports.payment_type_mix, S.PAYMENT_TYPE_MIX_SQL),
+    (reports.payment_reconciliation, S.PAYMENT_RECONCILIATION_SQL),
+    (reports.monthly_urgency, S.MONTHLY_URGENCY_SQL),
 ]
 
 

@@ -50,3 +50,16 @@ def trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trip_payments(warehouse_from(spark, data_dir), trip_id=1)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_type_mix(warehouse_from(spark, data_dir))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_from(spark, data_dir)
+    return R.payment_reconciliation(wh, wh.parsed["trip"].rows)
+
+
+def monthly_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_urgency(warehouse_from(spark, data_dir))

@@ -198,3 +198,41 @@ def trip_payments(wh: WarehouseTables, trip_id: int = 1) -> DataFrame:
     """The payments of one trip: type (as text) and amount, repeats kept."""
     return wh.pagamento.filter(F.col("viagem_id") == trip_id).select(
         F.col("tipo_pagamento").cast("string"), "valor")
+
+
+def payment_type_mix(wh: WarehouseTables) -> DataFrame:
+    """Payments per paying agency name and payment type: count and exact total."""
+    per_code = (wh.pagamento.groupBy("orgao_pagador_id", "tipo_pagamento")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("valor")).alias("_total")))
+    return (per_code.join(_agency_names(wh), "orgao_pagador_id")
+            .groupBy("_name", "tipo_pagamento")
+            .agg(F.sum("_n").cast("long").alias("pagamentos"), money_round(F.sum("_total")).alias("total"))
+            .select(F.upper("_name").alias("orgao"), "_name", "tipo_pagamento", "pagamentos", "total")
+            .drop("_name"))
+
+
+def payment_reconciliation(wh: WarehouseTables, parsed_trips: DataFrame) -> DataFrame:
+    """Per loaded trip: per diems and fares declared on the trip record against the
+    per-diem and ticket payments made for it, and whether both agree to the cent."""
+    declared = (parsed_trips.select("id_processo", "valor_diarias", "valor_passagens").distinct()
+                .join(wh.viagem.select(F.col("id").alias("viagem_id"), "id_processo"), "id_processo"))
+    paid = (wh.pagamento.groupBy("viagem_id")
+            .agg(F.sum(F.when(F.col("tipo_pagamento") == "DIARIAS", money("valor"))).alias("_d"),
+                 F.sum(F.when(F.col("tipo_pagamento") == "PASSAGEM", money("valor"))).alias("_p")))
+    zero = F.lit(0).cast("decimal(38,2)")
+    out = declared.join(paid, "viagem_id", "left").select(
+        "id_processo",
+        money_round("valor_diarias").alias("diarias_declaradas"),
+        F.coalesce(money_round("_d"), zero).alias("diarias_pagas"),
+        money_round("valor_passagens").alias("passagens_declaradas"),
+        F.coalesce(money_round("_p"), zero).alias("passagens_pagas"))
+    agree = ((F.col("diarias_declaradas") == F.col("diarias_pagas"))
+             & (F.col("passagens_declaradas") == F.col("passagens_pagas")))
+    return out.withColumn("confere", F.coalesce(agree, F.lit(False)))
+
+
+def monthly_urgency(wh: WarehouseTables) -> DataFrame:
+    """Trips per start month, how many were urgent, and the urgent share."""
+    return (wh.viagem.groupBy(F.date_format("data_inicio", "yyyy-MM").alias("mes"))
+            .agg(F.count(F.lit(1)).alias("viagens"), F.count_if("urgente").alias("urgentes"))
+            .withColumn("taxa_urgencia", F.col("urgentes") / F.col("viagens")))

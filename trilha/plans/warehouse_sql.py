@@ -317,3 +317,35 @@ LEFT JOIN places l3 ON l3.id = k.local_origem_volta_id LEFT JOIN places l4 ON l4
 """
 
 TRIP_PAYMENTS_SQL = WAREHOUSE_CTES + "SELECT tipo_pagamento, valor FROM payments WHERE viagem_id = 1"
+
+PAYMENT_TYPE_MIX_SQL = WAREHOUSE_CTES + f"""
+SELECT upper(a.nome) AS orgao, p.tipo_pagamento, count(*) AS pagamentos, {_MONEY} AS total
+FROM payments p JOIN agencies a ON a.codigo = p.orgao_pagador_id
+GROUP BY a.nome, p.tipo_pagamento
+"""
+
+PAYMENT_RECONCILIATION_SQL = WAREHOUSE_CTES + """
+, declared AS (
+  SELECT DISTINCT t.id AS viagem_id, t.id_processo, pt.valor_diarias, pt.valor_passagens
+  FROM pt JOIN trips t ON t.id_processo = pt.id_processo),
+paid AS (
+  SELECT viagem_id,
+         sum(CASE WHEN tipo_pagamento = 'DIARIAS' THEN CAST(valor AS DECIMAL(38,10)) END) AS d,
+         sum(CASE WHEN tipo_pagamento = 'PASSAGEM' THEN CAST(valor AS DECIMAL(38,10)) END) AS p
+  FROM payments GROUP BY viagem_id),
+joined AS (
+  SELECT x.id_processo,
+         CAST(round(CAST(x.valor_diarias AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS diarias_declaradas,
+         coalesce(CAST(round(y.d, 2) AS DECIMAL(38,2)), 0) AS diarias_pagas,
+         CAST(round(CAST(x.valor_passagens AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS passagens_declaradas,
+         coalesce(CAST(round(y.p, 2) AS DECIMAL(38,2)), 0) AS passagens_pagas
+  FROM declared x LEFT JOIN paid y ON y.viagem_id = x.viagem_id)
+SELECT *, coalesce(diarias_declaradas = diarias_pagas AND passagens_declaradas = passagens_pagas, false) AS confere
+FROM joined
+"""
+
+MONTHLY_URGENCY_SQL = WAREHOUSE_CTES + """
+SELECT strftime(data_inicio, '%Y-%m') AS mes, count(*) AS viagens, count(*) FILTER (WHERE urgente) AS urgentes,
+       count(*) FILTER (WHERE urgente) / count(*) AS taxa_urgencia
+FROM trips GROUP BY mes
+"""

@@ -86,3 +86,30 @@ def test_delete_cascade_is_idempotent(spark, small_dir, scratch):
     twice = M.delete_trips_cascade(once, gone, f"{scratch}/two")
     assert {n: df.count() for n, df in once.items()} == {n: df.count() for n, df in twice.items()}
     assert once["passagem"].join(gone, once["passagem"]["viagem_id"] == gone["id"], "left_semi").count() == 0
+
+
+def test_load_writes_quarantine(spark, small_dir, scratch):
+    from trilha.sources.tables import read_committed
+    wh = warehouse_from(spark, small_dir)
+    M.load_warehouse(wh, scratch, "delivery-q")
+    quarantine = read_committed(spark, scratch, M.QUARANTINE_TABLE, "delivery-q")
+    assert quarantine.count() == Q.load_rejects(wh).count() > 0
+    assert set(quarantine.columns) == {"feed", "id_processo", "reason"}
+
+
+def test_append_continues_ids_and_is_idempotent(spark, small_dir):
+    from trilha.sources.exports import read_raw_exports
+    from trilha.sources.feeds import read_table
+    wh = warehouse_from(spark, small_dir)
+    records, _ = read_raw_exports(read_table(spark, small_dir, "export_chunks"))
+    raw = records.drop("file_name")
+    first = M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado, raw)
+    top = wh.viagem.agg(F.max("id")).first()[0]
+    added = sorted((r["id"], r["id_processo"]) for r in first.added.collect())
+    assert added, "the export holds new trips"
+    assert [i for i, _ in added] == list(range(top + 1, top + 1 + len(added)))
+    assert [p for _, p in added] == sorted(p for _, p in added)
+    assert first.viagem.count() == wh.viagem.count() + len(added)
+    second = M.append_trips(first.cargo, first.funcao, first.servidor, first.viagem, wh.orgao_subordinado, raw)
+    assert second.added.count() == 0
+    assert first.servidor.groupBy("id").count().filter("count > 1").count() == 0

@@ -83,16 +83,23 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
     return found
 
 
+QUARANTINE_TABLE = "quarentena"
+
+
 def fingerprint(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
 
 
 def load_warehouse(wh: W.Warehouse, root: str, load_id: str, strict: bool = True) -> DataFrame:
-    """Write the ten tables (restartable: committed tables are not rewritten), check the
-    constraints on what was written, and report (table_name, row_count)."""
+    """Write the ten tables and the quarantine of rejected raw rows (restartable:
+    committed tables are not rewritten), check the constraints on what was
+    written, and report (table_name, row_count) for the ten tables."""
+    from trilha.plans.quality import load_rejects
+
     spark = wh.feeds.trips.sparkSession
     for name in W.TABLE_NAMES:
         write_table_once(wh.table(name), root, name, load_id)
+    write_table_once(load_rejects(wh), root, QUARANTINE_TABLE, load_id)
     written = {name: read_committed(spark, root, name, load_id) for name in W.TABLE_NAMES}
     violations = constraint_violations(written)
     if violations and strict:

@@ -75,3 +75,23 @@ def test_stream_restart_has_no_loss_or_duplicates(spark, small_dir, scratch):
     raw = spark.read.parquet(os.path.join(small_dir, "payment_feed.parquet")).count()
     assert n1 + spark.read.parquet(first.rejects_path).count() == raw
     assert spark.read.parquet(first.rows_path).filter(F.col("valor") < 0).count() == 0
+
+
+def test_read_feed_csv_latin1_quotes_and_line_breaks(spark, scratch):
+    from trilha.sources.feeds import PAYMENT_COLUMNS, read_feed_csv
+    # made-up payment export for the test: accented header with a trailing space, quoted ';' and a line break
+    header = ";".join(f'"Código {i} "' for i in range(10))
+    rows = ['"000000000001";"1/22";"26000";"Ministério; da Educação";"26532";"Escola";"110733";'
+            '"Coordenação\r\nCentral";"Diárias";"1234,50"',
+            '"000000000002";"2/22";"26000";"";"26532";"Escola";"110733";"U";"Restituição";"-3,00"']
+    path = os.path.join(scratch, "pagamentos.csv")
+    with open(path, "wb") as f:
+        f.write(("\r\n".join([header] + rows) + "\r\n").encode("latin-1"))
+    df = read_feed_csv(spark, path, "payment")
+    assert df.columns == PAYMENT_COLUMNS
+    got = {r["id_processo"]: r for r in df.collect()}
+    assert len(got) == 2
+    assert got["000000000001"]["nome_orgao_superior"] == "Ministério; da Educação"
+    assert got["000000000001"]["nome_unidade_gestora_pagadora"] == "Coordenação\nCentral"
+    assert got["000000000001"]["tipo_pagamento"] == "Diárias"
+    assert got["000000000002"]["nome_orgao_superior"] is None

@@ -63,7 +63,9 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read one raw export: ';'-separated, '"'-quoted, Latin-1, one header row.
 
     Quoted fields may hold ';' and line breaks, which needs multi-line parsing
-    (one task per file); deliveries of many files still read in parallel.
+    (one task per file); deliveries of many files still read in parallel.  Spark's
+    CSV parser reads a CRLF inside a quoted value as a single line feed; exports
+    held as byte chunks (:mod:`trilha.sources.exports`) keep it byte for byte.
     """
     names = FEED_COLUMNS[feed]
     return (spark.read.schema(string_schema(names))

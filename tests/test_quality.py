@@ -76,6 +76,8 @@ def test_load_is_restartable_and_sound(spark, small_dir, scratch):
     from trilha.sources.tables import read_committed
     tables = {n: read_committed(spark, scratch, n, "delivery-1") for n in first}
     assert M.constraint_violations(tables) == []
+    assert all(M.CREATED_COLUMN in t.columns for t in tables.values())
+    assert tables["viagem"].filter(tables["viagem"][M.CREATED_COLUMN].isNull()).count() == 0
 
 
 def test_delete_cascade_is_idempotent(spark, small_dir, scratch):

@@ -38,3 +38,11 @@ def apply_service_fee(tickets: DataFrame, chosen_ids: DataFrame, percent: int,
     new_fee = F.when(F.col("_chosen_id").isNotNull() & F.col("valor").isNotNull(), fee).otherwise(
         F.col("taxa_servico"))
     return marked.withColumn("taxa_servico", new_fee.cast("double")).drop("_chosen_id")
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Supply columns the rows omit (a load time, false flags, zero amounts); columns
+    already present are left as they are."""
+    missing = {name: (value if hasattr(value, "alias") else F.lit(value))
+               for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

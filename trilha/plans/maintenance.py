@@ -8,13 +8,14 @@ a new committed load attempt) instead of updating rows in place.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.operators.keys import assign_ids, lookup_key
-from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null
+from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null, with_defaults
 from trilha.plans import warehouse as W
 from trilha.sources.tables import read_committed, write_snapshot, write_table_once
 
@@ -84,6 +85,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
 
 
 QUARANTINE_TABLE = "quarentena"
+# Every stored warehouse row records when it was loaded.
+CREATED_COLUMN = "data_hora_criacao"
 
 
 def fingerprint(*parts: str) -> str:
@@ -97,8 +100,9 @@ def load_warehouse(wh: W.Warehouse, root: str, load_id: str, strict: bool = True
     from trilha.plans.quality import load_rejects
 
     spark = wh.feeds.trips.sparkSession
+    loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     for name in W.TABLE_NAMES:
-        write_table_once(wh.table(name), root, name, load_id)
+        write_table_once(with_defaults(wh.table(name), {CREATED_COLUMN: loaded_at}), root, name, load_id)
     write_table_once(load_rejects(wh), root, QUARANTINE_TABLE, load_id)
     written = {name: read_committed(spark, root, name, load_id) for name in W.TABLE_NAMES}
     violations = constraint_violations(written)

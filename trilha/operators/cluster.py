@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -187,29 +189,16 @@ def k_distance_quantiles(vectors: DataFrame, key: str, probabilities=(0.5, 0.9,
 
 # --------------------------------------------------------------------------- density clustering
 
-def _within_radius(eps: float):
-    def fn(left: pd.DataFrame, right: pd.DataFrame, same: bool) -> pd.DataFrame:
-        d = distances(matrix(left), matrix(right))
-        i, j = np.nonzero(d <= eps)
-        a, b = left["pid"].to_numpy()[i], right["pid"].to_numpy()[j]
-        keep = a != b
-        a, b = a[keep], b[keep]
-        if not same:
-            a, b = np.concatenate([a, b]), np.concatenate([b, a])
-        return pd.DataFrame({"p": a.astype("int64"), "q": b.astype("int64")})
-    return fn
-
-
 def dbscan(vectors: DataFrame, key: str, eps: float, min_samples: int,
            block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """(key, cluster, is_core): density clusters numbered 0, 1, ... by smallest core key; noise is -1.
 
     A point's neighbourhood counts itself and every point within ``eps`` (weights
-    of identical vectors included); cores have at least ``min_samples``.
+    of identical vectors included); cores have at least ``min_samples``.  Pairs
+    within ``eps`` come from the exact grid search of :func:`pairs_within`.
     """
-    points, blocks = with_blocks(distinct_points(vectors, key), ["rep"], block_size)
-    points = materialize(points)
-    pairs = materialize(run_pairs(points, blocks, _within_radius(eps), "p long, q long", ["vec"]))
+    points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
+    pairs = materialize(pairs_within(points.select("pid", "vec"), eps, block_size=block_size))
     weights = points.select(F.col("pid").alias("q"), F.col("weight").alias("qw"))
     density = pairs.join(weights, "q").groupBy("p").agg(F.sum("qw").alias("near"))
     flagged = materialize(points.join(density, points["pid"] == density["p"], "left")
@@ -388,6 +377,65 @@ def ward_approx(vectors: DataFrame, key: str, k: int, n_micro: int = 2000, seed:
             .select(key, F.col("component").cast("int").alias("cluster")))
 
 
+def paired_chunks(sides: DataFrame, block_size: int, fn, schema: str) -> DataFrame:
+    """Run ``fn`` over every (query chunk, stored chunk) pair of every cell.
+
+    ``sides`` has pid, vec, cell and role ('q' to search, 'd' to be found).  Each
+    cell's rows of a role are cut into about ``block_size``-sized chunks by hash
+    (no sort of a whole cell), so no group holds much more than 2 × block_size rows.
+    """
+    counts = sides.groupBy("cell", "role").agg(F.count(F.lit(1)).alias("n"))
+    chunks = counts.select("cell", "role", F.greatest(F.lit(1), F.ceil(F.col("n") / block_size)).alias("chunks"))
+    chunked = (sides.join(chunks, ["cell", "role"])
+               .withColumn("chunk", F.pmod(F.xxhash64("pid"), F.col("chunks")).cast("int")).drop("chunks"))
+    other_side = chunks.select("cell", F.when(F.col("role") == "q", "d").otherwise("q").alias("role"),
+                               (F.col("chunks") - 1).alias("other_last"))
+    fanned = (chunked.join(other_side, ["cell", "role"])
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_last").cast("int")))))
+    group_q = F.when(F.col("role") == "q", F.col("chunk")).otherwise(F.col("other"))
+    group_d = F.when(F.col("role") == "d", F.col("chunk")).otherwise(F.col("other"))
+    grouped = fanned.select("pid", "vec", "role", "cell", group_q.alias("qc"), group_d.alias("dc"))
+    return grouped.groupBy("cell", "qc", "dc").applyInPandas(fn, schema)
+
+
+def _cell_pairs_within(eps: float):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries = pdf[pdf["role"] == "q"].drop_duplicates("pid")
+        data = pdf[pdf["role"] == "d"].drop_duplicates("pid")
+        if queries.empty or data.empty:
+            return pd.DataFrame({"p": [], "q": []})
+        d = distances(matrix(queries), matrix(data))
+        i, j = np.nonzero(d <= eps)
+        a, b = queries["pid"].to_numpy()[i], data["pid"].to_numpy()[j]
+        keep = a != b
+        return pd.DataFrame({"p": a[keep].astype("int64"), "q": b[keep].astype("int64")})
+    return fn
+
+
+def pairs_within(points: DataFrame, eps: float, grid_dims: int = 3,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Directed pairs (p, q), p ≠ q, of points within ``eps``, found exactly via a grid.
+
+    Two points within eps differ by at most eps in every coordinate, so gridding
+    the first ``grid_dims`` coordinates into eps-wide cells and comparing each
+    point with the points of its own and the adjacent cells finds every pair.
+    Leading LSA coordinates carry the most variance, so for a small radius most
+    cells are far apart and the work is close to linear; a large radius puts
+    everything in few cells and the work tends back to all pairs.
+    """
+    ship_package(points.sparkSession)
+    first = points.select(F.size("vec").alias("d")).first()  # one row: the vector length
+    dims = max(1, min(grid_dims, first["d"])) if first else 1
+    coords = [F.floor(F.col("vec")[i] / F.lit(eps)).cast("long") for i in range(dims)]
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
+    home = F.array(*coords)
+    stored = points.select("pid", "vec", home.alias("cell"), F.lit("d").alias("role"))
+    shifts = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
+    queried = points.select("pid", "vec", F.explode(F.transform(
+        shifts, lambda o: F.zip_with(home, o, lambda a, b: a + b))).alias("cell"), F.lit("q").alias("role"))
+    return paired_chunks(stored.unionByName(queried), block_size, _cell_pairs_within(eps), "p long, q long")
+
+
 # --------------------------------------------------------------------------- approximate neighbours
 
 def _cell_topk(k: int):
@@ -440,21 +488,8 @@ def approx_neighbour_points(points: DataFrame, k: int, probes: int = 3, cells: i
                          .join(points.select("pid", "vec"), "pid"))
     stored = routed.select("pid", "vec", F.col("cells")[0].alias("cell"), F.lit("d").alias("role"))
     queried = routed.select("pid", "vec", F.explode("cells").alias("cell"), F.lit("q").alias("role"))
-    sides = stored.unionByName(queried)
-    # cut each cell's stored and query points into about block_size-sized chunks by hash
-    # (no sort of a whole cell), then pair every query chunk with every stored chunk
-    counts = sides.groupBy("cell", "role").agg(F.count(F.lit(1)).alias("n"))
-    chunks = counts.select("cell", "role", F.greatest(F.lit(1), F.ceil(F.col("n") / block_size)).alias("chunks"))
-    chunked = (sides.join(chunks, ["cell", "role"])
-               .withColumn("chunk", F.pmod(F.xxhash64("pid"), F.col("chunks")).cast("int")).drop("chunks"))
-    other_side = chunks.select("cell", F.when(F.col("role") == "q", "d").otherwise("q").alias("role"),
-                               (F.col("chunks") - 1).alias("other_last"))
-    fanned = (chunked.join(other_side, ["cell", "role"])
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_last").cast("int")))))
-    group_q = F.when(F.col("role") == "q", F.col("chunk")).otherwise(F.col("other"))
-    group_d = F.when(F.col("role") == "d", F.col("chunk")).otherwise(F.col("other"))
-    grouped = fanned.select("pid", "vec", "role", "cell", group_q.alias("qc"), group_d.alias("dc"))
-    cand = grouped.groupBy("cell", "qc", "dc").applyInPandas(_cell_topk(k), "pid long, npid long, distance double")
+    cand = paired_chunks(stored.unionByName(queried), block_size, _cell_topk(k),
+                         "pid long, npid long, distance double")
     best = cand.dropDuplicates(["pid", "npid"])
     ranked = best.withColumn("_r", F.row_number().over(Window.partitionBy("pid").orderBy("distance", "npid")))
     return ranked.filter(F.col("_r") <= k).drop("_r")

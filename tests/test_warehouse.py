@@ -42,6 +42,8 @@ CASES = [
     (reports.payment_type_mix, S.PAYMENT_TYPE_MIX_SQL),
     (reports.payment_reconciliation, S.PAYMENT_RECONCILIATION_SQL),
     (reports.monthly_urgency, S.MONTHLY_URGENCY_SQL),
+    (reports.leg_per_diem_days, S.LEG_PER_DIEM_DAYS_SQL),
+    (reports.urgency_by_agency, S.URGENCY_BY_AGENCY_SQL),
 ]
 
 

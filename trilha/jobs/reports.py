@@ -63,3 +63,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_urgency(warehouse_from(spark, data_dir))
+
+
+def leg_per_diem_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.leg_per_diem_days(warehouse_from(spark, data_dir))
+
+
+def urgency_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_from(spark, data_dir)
+    return R.urgency_by_agency(wh, wh.parsed["trip"].rows)

@@ -236,3 +236,27 @@ def monthly_urgency(wh: WarehouseTables) -> DataFrame:
     return (wh.viagem.groupBy(F.date_format("data_inicio", "yyyy-MM").alias("mes"))
             .agg(F.count(F.lit(1)).alias("viagens"), F.count_if("urgente").alias("urgentes"))
             .withColumn("taxa_urgencia", F.col("urgentes") / F.col("viagens")))
+
+
+def leg_per_diem_days(wh: WarehouseTables) -> DataFrame:
+    """Per trip: per-diem days claimed over its legs against the days the trip lasted
+    (start and end day included), and whether the legs claim more than that."""
+    claimed = wh.trecho.groupBy("viagem_id").agg(F.sum("numero_diarias").alias("diarias_trechos"),
+                                                 F.count(F.lit(1)).alias("trechos"))
+    trips = wh.viagem.select(F.col("id").alias("viagem_id"), "id_processo",
+                             (F.datediff("data_fim", "data_inicio") + 1).alias("dias_viagem"))
+    return (trips.join(claimed, "viagem_id")
+            .select("id_processo", "trechos", "diarias_trechos", "dias_viagem",
+                    F.coalesce(F.col("diarias_trechos") > F.col("dias_viagem"), F.lit(False)).alias("excede")))
+
+
+def urgency_by_agency(wh: WarehouseTables, parsed_trips: DataFrame) -> DataFrame:
+    """Per requesting agency and start month: trips, urgent trips and the urgent share."""
+    requested = (parsed_trips.select("id_processo", "orgao_solicitante").distinct()
+                 .join(wh.viagem.select("id_processo", "urgente", "data_inicio"), "id_processo"))
+    per_code = (requested.groupBy("orgao_solicitante", F.date_format("data_inicio", "yyyy-MM").alias("mes"))
+                .agg(F.count(F.lit(1)).alias("viagens"), F.count_if("urgente").alias("urgentes")))
+    names = wh.orgao_subordinado.select(F.col("codigo").alias("orgao_solicitante"), F.col("nome").alias("orgao"))
+    return (per_code.join(names, "orgao_solicitante", "left")
+            .select("orgao_solicitante", "orgao", "mes", "viagens", "urgentes",
+                    (F.col("urgentes") / F.col("viagens")).alias("taxa_urgencia")))

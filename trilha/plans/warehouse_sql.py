@@ -349,3 +349,21 @@ SELECT strftime(data_inicio, '%Y-%m') AS mes, count(*) AS viagens, count(*) FILT
        count(*) FILTER (WHERE urgente) / count(*) AS taxa_urgencia
 FROM trips GROUP BY mes
 """
+
+LEG_PER_DIEM_DAYS_SQL = WAREHOUSE_CTES + """
+SELECT t.id_processo, count(*) AS trechos, sum(l.numero_diarias) AS diarias_trechos,
+       date_diff('day', t.data_inicio, t.data_fim) + 1 AS dias_viagem,
+       coalesce(sum(l.numero_diarias) > date_diff('day', t.data_inicio, t.data_fim) + 1, false) AS excede
+FROM trips t JOIN legs l ON l.viagem_id = t.id
+GROUP BY t.id_processo, t.data_inicio, t.data_fim
+"""
+
+URGENCY_BY_AGENCY_SQL = WAREHOUSE_CTES + """
+, requested AS (
+  SELECT DISTINCT pt.id_processo, pt.orgao_solicitante, t.urgente, t.data_inicio
+  FROM pt JOIN trips t ON t.id_processo = pt.id_processo)
+SELECT r.orgao_solicitante, a.nome AS orgao, strftime(r.data_inicio, '%Y-%m') AS mes, count(*) AS viagens,
+       count(*) FILTER (WHERE r.urgente) AS urgentes, count(*) FILTER (WHERE r.urgente) / count(*) AS taxa_urgencia
+FROM requested r LEFT JOIN agencies a ON a.codigo = r.orgao_solicitante
+GROUP BY r.orgao_solicitante, a.nome, mes
+"""

@@ -1,4 +1,4 @@
-"""Data-quality, rule and maintenance jobs against their reference SQL, plus invariants."""
+"""Data-quality, rule and maintenance jobs against their oracle SQL, plus invariants."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_oracle_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Justification mining and text features against their reference SQL and hand-worked values."""
+"""Justification mining and text features against their oracle SQL and hand-worked values."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_oracle_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Warehouse parse, build and report jobs against their reference SQL, plus load invariants."""
+"""Warehouse parse, build and report jobs against their oracle SQL, plus load invariants."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_oracle_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
 
 

@@ -1,7 +1,7 @@
 """Text-clustering and cluster-evaluation jobs.
 
 Corpus jobs read the trip feed and the word lists; evaluation jobs read the
-``embeddings`` table (vectors with reference labels).  End-to-end pipelines write
+``embeddings`` table (vectors with given labels).  End-to-end pipelines write
 their labels, examples, top terms and scores under a fresh folder in the
 session's shared checkpoint folder and return the cluster sizes.
 """

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from trilha.jobs.warehouse import warehouse_from
 from trilha.plans import maintenance as M
-from trilha.plans import warehouse as W
 from trilha.session import new_work_dir, shared_root
 from trilha.sources.exports import read_raw_exports
 from trilha.sources.feeds import FEED_TABLES, read_table

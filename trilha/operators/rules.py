@@ -26,7 +26,7 @@ def apply_service_fee(tickets: DataFrame, chosen_ids: DataFrame, percent: int,
     """Recompute ``taxa_servico`` as a percentage of ``valor`` for the chosen ticket ids.
 
     ``integer_percent`` divides the percentage by 100 in integers first (so any
-    percentage under 100 gives 0), as the original database routine did.  Tickets
+    percentage under 100 gives 0), as the long-standing fee routine does.  Tickets
     without a fare and unchosen tickets keep their fee.
     """
     chosen = chosen_ids.select(F.col("id").alias("_chosen_id")).distinct()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the justification-mining and text-feature jobs.
+"""Oracle SQL (DuckDB dialect) for the justification-mining and text-feature jobs.
 
 Over the views ``trip_feed``, ``stop_words`` and ``lemma_forms``; used as test
 oracles for the DataFrame plans.

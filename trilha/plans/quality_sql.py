@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality, rule and maintenance jobs.
+"""Oracle SQL (DuckDB dialect) for the data-quality, rule and maintenance jobs.
 
 Built on the warehouse CTEs of :mod:`trilha.plans.warehouse_sql`; used as test
 oracles for the DataFrame plans.

@@ -1,8 +1,8 @@
 """Reports over the warehouse: top spenders, urgency, travellers, destinations, fares,
 the per-ticket detail view and the payments of one trip.
 
-Some reports exist in two forms.  The plain form answers exactly as the original
-SQL does (for instance counting each payment once per ticket of its trip); the
+Some reports exist in two forms.  The plain form keeps the long-standing report
+definition (for instance counting each payment once per ticket of its trip); the
 ``*_intended`` form answers the question in the report's title.
 
 Plans pre-aggregate before joining wherever a join would multiply rows: tickets
@@ -151,8 +151,8 @@ def _mean_fare(tickets: DataFrame) -> DataFrame:
 
 
 def average_fare_from_place(wh: WarehouseTables, place: tuple[str, str, str] = SAO_PAULO) -> DataFrame:
-    """Mean fare of tickets whose outbound origin is the place (what the original
-    report computes, since it matches every role on the outbound origin)."""
+    """Mean fare of tickets whose outbound origin is the place (the long-standing
+    definition of this report, which matches every role on the outbound origin)."""
     ids = _place_ids(wh, place).select(F.col("id").alias("local_origem_ida_id"))
     return _mean_fare(wh.passagem.join(ids, "local_origem_ida_id", "left_semi"))
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse load and the reports.
+"""Oracle SQL (DuckDB dialect) for the warehouse load and the reports.
 
 Each constant is a complete query over the raw feed tables, registered as views
 named ``trip_feed``, ``ticket_feed``, ``leg_feed`` and ``payment_feed``.  They

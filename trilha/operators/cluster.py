@@ -194,26 +194,34 @@ def dbscan(vectors: DataFrame, key: str, eps: float, min_samples: int,
     """(key, cluster, is_core): density clusters numbered 0, 1, ... by smallest core key; noise is -1.
 
     A point's neighbourhood counts itself and every point within ``eps`` (weights
-    of identical vectors included); cores have at least ``min_samples``.  Pairs
-    within ``eps`` come from the exact grid search of :func:`pairs_within`.
+    of identical vectors included); cores have at least ``min_samples``.
+
+    Both passes use the exact grid search of :func:`grid_sides` and never list
+    the pairs within ``eps``: the first sums neighbour weights per group, the
+    second emits, per group, star edges of the local components among cores and
+    one link per non-core point and adjacent local component.  Global components
+    then come from :func:`connected_components`.
     """
+    ship_package(vectors.sparkSession)
     points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
-    pairs = materialize(pairs_within(points.select("pid", "vec"), eps, block_size=block_size))
-    weights = points.select(F.col("pid").alias("q"), F.col("weight").alias("qw"))
-    density = pairs.join(weights, "q").groupBy("p").agg(F.sum("qw").alias("near"))
-    flagged = materialize(points.join(density, points["pid"] == density["p"], "left")
-                          .select("pid", "rep", "vec", "weight",
-                                  ((F.col("weight") + F.coalesce("near", F.lit(0))) >= min_samples).alias("core")))
+    base = points.select("pid", "vec", "weight")
+    near = (paired_chunks(grid_sides(base, eps), block_size, _neighbour_weights(eps), "pid long, near long",
+                          extra=("weight",))
+            .groupBy("pid").agg(F.sum("near").alias("near")))
+    flagged = materialize(points.join(near, "pid", "left").select(
+        "pid", "rep", "vec", "weight", ((F.col("weight") + F.coalesce("near", F.lit(0))) >= min_samples).alias("core")))
+    searched = flagged.select("pid", "vec", "core")
+    sides = grid_sides(searched, eps, stored=searched.filter("core"))
+    links = materialize(paired_chunks(sides, block_size, _core_links(eps), "p long, q long, border boolean",
+                                      extra=("core",)))
     cores = flagged.filter("core").select(F.col("pid").alias("id"), "rep")
-    core_ids = cores.select(F.col("id").alias("p"))
-    core_edges = (pairs.join(core_ids, "p", "left_semi")
-                  .join(core_ids.select(F.col("p").alias("q")), "q", "left_semi")
-                  .select(F.col("p").alias("u"), F.col("q").alias("v")))
+    core_edges = links.filter(~F.col("border")).select(F.col("p").alias("u"), F.col("q").alias("v"))
     comps = connected_components(cores.select("id"), core_edges)
     first_rep = comps.join(cores, "id").groupBy("component").agg(F.min("rep").alias("first"))
     numbered = assign_ids(first_rep, ["first"], id_col="_n").withColumn("cluster", (F.col("_n") - 1).cast("int"))
     core_label = comps.join(numbered, "component").select(F.col("id").alias("pid"), "cluster")
-    border = (pairs.join(core_label.select(F.col("pid").alias("q"), "cluster"), "q")
+    border = (links.filter("border")
+              .join(core_label.select(F.col("pid").alias("q"), "cluster"), "q")
               .groupBy(F.col("p").alias("pid")).agg(F.min("cluster").alias("border_cluster")))
     labelled = (flagged.join(core_label, "pid", "left").join(border, "pid", "left")
                 .select("vec", "core", F.when(F.col("core"), F.col("cluster"))
@@ -377,7 +385,7 @@ def ward_approx(vectors: DataFrame, key: str, k: int, n_micro: int = 2000, seed:
             .select(key, F.col("component").cast("int").alias("cluster")))
 
 
-def paired_chunks(sides: DataFrame, block_size: int, fn, schema: str) -> DataFrame:
+def paired_chunks(sides: DataFrame, block_size: int, fn, schema: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Run ``fn`` over every (query chunk, stored chunk) pair of every cell.
 
     ``sides`` has pid, vec, cell and role ('q' to search, 'd' to be found).  Each
@@ -394,46 +402,93 @@ def paired_chunks(sides: DataFrame, block_size: int, fn, schema: str) -> DataFra
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_last").cast("int")))))
     group_q = F.when(F.col("role") == "q", F.col("chunk")).otherwise(F.col("other"))
     group_d = F.when(F.col("role") == "d", F.col("chunk")).otherwise(F.col("other"))
-    grouped = fanned.select("pid", "vec", "role", "cell", group_q.alias("qc"), group_d.alias("dc"))
+    grouped = fanned.select("pid", "vec", *extra, "role", "cell", group_q.alias("qc"), group_d.alias("dc"))
     return grouped.groupBy("cell", "qc", "dc").applyInPandas(fn, schema)
 
 
-def _cell_pairs_within(eps: float):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        queries = pdf[pdf["role"] == "q"].drop_duplicates("pid")
-        data = pdf[pdf["role"] == "d"].drop_duplicates("pid")
-        if queries.empty or data.empty:
-            return pd.DataFrame({"p": [], "q": []})
-        d = distances(matrix(queries), matrix(data))
-        i, j = np.nonzero(d <= eps)
-        a, b = queries["pid"].to_numpy()[i], data["pid"].to_numpy()[j]
-        keep = a != b
-        return pd.DataFrame({"p": a[keep].astype("int64"), "q": b[keep].astype("int64")})
-    return fn
-
-
-def pairs_within(points: DataFrame, eps: float, grid_dims: int = 3,
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Directed pairs (p, q), p ≠ q, of points within ``eps``, found exactly via a grid.
+def grid_sides(points: DataFrame, eps: float, grid_dims: int = 3, stored: DataFrame | None = None) -> DataFrame:
+    """Rows (pid, vec, ..., cell, role) for an exact search within ``eps`` over a grid.
 
     Two points within eps differ by at most eps in every coordinate, so gridding
-    the first ``grid_dims`` coordinates into eps-wide cells and comparing each
-    point with the points of its own and the adjacent cells finds every pair.
-    Leading LSA coordinates carry the most variance, so for a small radius most
-    cells are far apart and the work is close to linear; a large radius puts
-    everything in few cells and the work tends back to all pairs.
+    the first ``grid_dims`` coordinates into eps-wide cells and searching each
+    point ('q') among the points stored ('d') in its own and the adjacent cells
+    finds every pair.  Leading LSA coordinates carry the most variance, so for a
+    small radius most cells are far apart and the work is close to linear; a large
+    radius puts everything in few cells and the work tends back to all pairs.
     """
-    ship_package(points.sparkSession)
+    stored = points if stored is None else stored
     first = points.select(F.size("vec").alias("d")).first()  # one row: the vector length
     dims = max(1, min(grid_dims, first["d"])) if first else 1
-    coords = [F.floor(F.col("vec")[i] / F.lit(eps)).cast("long") for i in range(dims)]
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
-    home = F.array(*coords)
-    stored = points.select("pid", "vec", home.alias("cell"), F.lit("d").alias("role"))
-    shifts = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    queried = points.select("pid", "vec", F.explode(F.transform(
-        shifts, lambda o: F.zip_with(home, o, lambda a, b: a + b))).alias("cell"), F.lit("q").alias("role"))
-    return paired_chunks(stored.unionByName(queried), block_size, _cell_pairs_within(eps), "p long, q long")
+    home = F.array(*[F.floor(F.col("vec")[i] / F.lit(eps)).cast("long") for i in range(dims)])
+    shifts = F.array(*[F.array(*[F.lit(v) for v in o]) for o in itertools.product((-1, 0, 1), repeat=dims)])
+    kept = stored.select("*", home.alias("cell"), F.lit("d").alias("role"))
+    searched = points.select("*", F.explode(F.transform(shifts, lambda o: F.zip_with(home, o, lambda a, b: a + b)))
+                             .alias("cell"), F.lit("q").alias("role"))
+    return kept.unionByName(searched)
+
+
+def _within(pdf: pd.DataFrame, eps: float):
+    queries = pdf[pdf["role"] == "q"].drop_duplicates("pid").reset_index(drop=True)
+    data = pdf[pdf["role"] == "d"].drop_duplicates("pid").reset_index(drop=True)
+    if queries.empty or data.empty:
+        return queries, data, np.zeros((len(queries), len(data)), dtype=bool)
+    near = distances(matrix(queries), matrix(data)) <= eps
+    near &= queries["pid"].to_numpy()[:, None] != data["pid"].to_numpy()[None, :]
+    return queries, data, near
+
+
+def _neighbour_weights(eps: float):
+    """Per searched point: total weight of the other stored points within eps."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries, data, near = _within(pdf, eps)
+        if not near.any():
+            return pd.DataFrame({"pid": [], "near": []})
+        sums = near.astype(np.int64) @ data["weight"].to_numpy(dtype=np.int64)
+        keep = sums > 0
+        return pd.DataFrame({"pid": queries["pid"].to_numpy()[keep], "near": sums[keep]})
+    return fn
+
+
+def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest node index of each node's connected component (edges a-b), by
+    min-label propagation with pointer jumping."""
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        if np.array_equal(label, before):
+            return label
+
+
+def _core_links(eps: float):
+    """Within one group: star edges of the local components among cores, and one
+    link (``border`` true) from each non-core point to each adjacent local core component."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries, data, near = _within(pdf, eps)
+        empty = pd.DataFrame({"p": np.zeros(0, np.int64), "q": np.zeros(0, np.int64), "border": np.zeros(0, bool)})
+        if not near.any():
+            return empty
+        qi, dj = np.nonzero(near)
+        pids = np.unique(np.concatenate([queries["pid"].to_numpy(), data["pid"].to_numpy()]))
+        q_node = np.searchsorted(pids, queries["pid"].to_numpy())
+        d_node = np.searchsorted(pids, data["pid"].to_numpy())
+        is_core_q = queries["core"].to_numpy(dtype=bool)
+        core_edge = is_core_q[qi]
+        roots = _local_roots(len(pids), q_node[qi[core_edge]], d_node[dj[core_edge]])
+        out = []
+        linked = np.unique(np.concatenate([q_node[qi[core_edge]], d_node[dj[core_edge]]]))
+        star = linked[roots[linked] != linked]
+        if len(star):
+            out.append(pd.DataFrame({"p": pids[star], "q": pids[roots[star]], "border": np.zeros(len(star), bool)}))
+        border = ~core_edge
+        if border.any():
+            pairs = np.unique(np.stack([q_node[qi[border]], roots[d_node[dj[border]]]], axis=1), axis=0)
+            out.append(pd.DataFrame({"p": pids[pairs[:, 0]], "q": pids[pairs[:, 1]],
+                                     "border": np.ones(len(pairs), bool)}))
+        return pd.concat(out, ignore_index=True) if out else empty
+    return fn
 
 
 # --------------------------------------------------------------------------- approximate neighbours

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trilha.operators.keys import assign_ids, lookup_key
 from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null, with_defaults
 from trilha.plans import warehouse as W
-from trilha.sources.tables import read_committed, write_snapshot, write_table_once
+from trilha.sources.tables import committed_attempt, read_committed, write_snapshot, write_table_once
 
 REQUIRED = {
     "local": ["id"], "orgao_superior": ["codigo", "nome"], "orgao_subordinado": ["codigo", "nome"],
@@ -102,8 +102,10 @@ def load_warehouse(wh: W.Warehouse, root: str, load_id: str, strict: bool = True
     spark = wh.feeds.trips.sparkSession
     loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     for name in W.TABLE_NAMES:
-        write_table_once(with_defaults(wh.table(name), {CREATED_COLUMN: loaded_at}), root, name, load_id)
-    write_table_once(load_rejects(wh), root, QUARANTINE_TABLE, load_id)
+        if committed_attempt(spark, root, name, load_id) is None:  # a resumed load builds only what is missing
+            write_table_once(with_defaults(wh.table(name), {CREATED_COLUMN: loaded_at}), root, name, load_id)
+    if committed_attempt(spark, root, QUARANTINE_TABLE, load_id) is None:
+        write_table_once(load_rejects(wh), root, QUARANTINE_TABLE, load_id)
     written = {name: read_committed(spark, root, name, load_id) for name in W.TABLE_NAMES}
     violations = constraint_violations(written)
     if violations and strict:

@@ -95,3 +95,21 @@ def test_read_feed_csv_latin1_quotes_and_line_breaks(spark, scratch):
     assert got["000000000001"]["nome_unidade_gestora_pagadora"] == "Coordenação\nCentral"
     assert got["000000000001"]["tipo_pagamento"] == "Diárias"
     assert got["000000000002"]["nome_orgao_superior"] is None
+
+
+def test_corpus_identities_are_dense_unique_and_content_based(spark):
+    from trilha.plans import mining
+    from trilha.plans.mining import corpus_identities
+    rows = [(1, "b", "x y"), (2, "a", "x y"), (3, "a", "x y"), (4, "c", ""), (5, "a", "z"), (6, "d", None)]
+    pre = spark.createDataFrame(rows, "_row long, id_processo string, texto string")
+    saved = mining.COPY_CHUNK
+    try:
+        mining.COPY_CHUNK = 1  # every copy in its own chunk
+        got = sorted((r["doc_id"], r["id_processo"], r["texto"]) for r in corpus_identities(pre).collect())
+    finally:
+        mining.COPY_CHUNK = saved
+    assert [g[0] for g in got] == [1, 2, 3, 4]
+    assert [(p, t) for _, p, t in got] == [("a", "x y"), ("a", "x y"), ("a", "z"), ("b", "x y")]
+    shuffled = spark.createDataFrame(list(reversed(rows)), "_row long, id_processo string, texto string").repartition(3)
+    again = sorted((r["doc_id"], r["id_processo"], r["texto"]) for r in corpus_identities(shuffled).collect())
+    assert again == got

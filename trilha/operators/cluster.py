@@ -157,15 +157,62 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, block_size: int = D
     return out.filter(F.col("rank") <= k).select(key, F.col("rank").cast("int"), "neighbour", "distance")
 
 
+def _cell_nearest(pdf: pd.DataFrame) -> pd.DataFrame:
+    queries = pdf[pdf["role"] == "q"].drop_duplicates("pid")
+    data = pdf[pdf["role"] == "d"].drop_duplicates("pid")
+    if queries.empty or data.empty:
+        return pd.DataFrame({"pid": np.zeros(0, np.int64), "distance": np.zeros(0)})
+    d = distances(matrix(queries), matrix(data))
+    d[queries["pid"].to_numpy()[:, None] == data["pid"].to_numpy()[None, :]] = np.inf
+    best = d.min(axis=1)
+    keep = np.isfinite(best)
+    return pd.DataFrame({"pid": queries["pid"].to_numpy()[keep], "distance": best[keep]})
+
+
+def nearest_other_points(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
+                         share_in_grid: float = 0.9) -> DataFrame:
+    """(pid, distance): exact distance from each distinct point to its nearest other point.
+
+    An inverted-file search gives every point an upper bound r (the distance to
+    some other point).  With w the ``share_in_grid`` quantile of r, points with
+    r ≤ w are searched exactly among the points of their own and adjacent cells of
+    a w-grid (their true nearest lies within r ≤ w); only the rest are compared
+    with every point, in bounded chunks.
+    """
+    ship_package(points.sparkSession)
+    bound = materialize(approx_neighbour_points(points, 1, block_size=block_size)
+                        .select("pid", F.col("distance").alias("r")))
+    width = bound.agg(F.percentile_approx("r", share_in_grid, 10_000).alias("w")).first()["w"]
+    if width is None:
+        return bound.select("pid", F.col("r").alias("distance"))
+    # points without any candidate (r null) go to the exhaustive group
+    with_bound = points.join(bound, "pid", "left")
+    exact_zero = with_bound.filter(F.col("r") == 0).select("pid", F.lit(0.0).alias("distance"))
+    rest = with_bound.filter(F.col("r").isNull() | (F.col("r") > 0))
+    frames = [exact_zero]
+    if width > 0:
+        easy = rest.filter(F.col("r") <= width).select("pid", "vec")
+        sides = grid_sides(easy, width, stored=points.select("pid", "vec"))
+        frames.append(paired_chunks(sides, block_size, _cell_nearest, "pid long, distance double"))
+        hard = rest.filter(F.col("r").isNull() | (F.col("r") > width)).select("pid", "vec")
+    else:
+        hard = rest.select("pid", "vec")
+    everything = (hard.select("pid", "vec", F.lit([0]).alias("cell"), F.lit("q").alias("role"))
+                  .unionByName(points.select("pid", "vec", F.lit([0]).alias("cell"), F.lit("d").alias("role"))))
+    frames.append(paired_chunks(everything, block_size, _cell_nearest, "pid long, distance double"))
+    found = frames[0]
+    for f in frames[1:]:
+        found = found.unionByName(f)
+    return found.groupBy("pid").agg(F.min("distance").alias("distance"))
+
+
 def nearest_other_distance(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """(key, distance) to the nearest other key (0 for a key with an identical twin)."""
-    points, blocks = with_blocks(distinct_points(vectors, key), ["rep"], block_size)
-    points = materialize(points)
-    cand = run_pairs(points, blocks, _topk_pairs(2), "pid long, npid long, distance double", ["vec"])
-    other = cand.filter(F.col("npid") != F.col("pid")).groupBy("pid").agg(F.min("distance").alias("d_other"))
-    info = points.select("pid", "vec", "weight").join(other, "pid", "left")
-    nearest = F.when(F.col("weight") > 1, F.lit(0.0)).otherwise(F.col("d_other"))
-    per_point = info.select("vec", nearest.alias("distance")).filter(F.col("distance").isNotNull())
+    points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
+    nearest = nearest_other_points(points.select("pid", "vec"), block_size)
+    info = points.select("pid", "vec", "weight").join(nearest, "pid", "left")
+    value = F.when(F.col("weight") > 1, F.lit(0.0)).otherwise(F.col("distance"))
+    per_point = info.select("vec", value.alias("distance")).filter(F.col("distance").isNotNull())
     return vectors.join(per_point, "vec").select(key, "distance")
 
 

@@ -97,24 +97,6 @@ def distinct_points(vectors: DataFrame, key: str) -> DataFrame:
     return vectors.groupBy("vec").agg(F.count(F.lit(1)).alias("weight"), F.min(key).alias("rep"))
 
 
-def _topk_pairs(k: int):
-    """Per point, its k nearest points of the other block; ties by point id, which
-    follows key order because ids are assigned in representative-key order."""
-    def fn(left: pd.DataFrame, right: pd.DataFrame, same: bool) -> pd.DataFrame:
-        d = distances(matrix(left), matrix(right))
-        out = []
-        sides = [(left, right, d)] + ([] if same else [(right, left, d.T)])
-        for pts, others, dist in sides:
-            ids = others["pid"].to_numpy()
-            order = np.lexsort((np.broadcast_to(ids, dist.shape), dist), axis=1)[:, :k]
-            rows = np.repeat(np.arange(len(pts)), order.shape[1])
-            cols = order.ravel()
-            out.append(pd.DataFrame({"pid": pts["pid"].to_numpy()[rows], "npid": ids[cols],
-                                     "distance": dist[rows, cols]}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"pid": [], "npid": [], "distance": []})
-    return fn
-
-
 def smallest_per_group(df: DataFrame, group: str, order_col: str, k: int, salts: int = 64) -> DataFrame:
     """The k smallest ``order_col`` values per group, without sorting a whole (possibly
     very large) group in one task: first per (group, salt), then per group over at
@@ -130,15 +112,14 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, block_size: int = D
                        include_self: bool = True) -> DataFrame:
     """Exact k nearest keys of every key, ties by key; (key, rank, neighbour, distance).
 
-    Candidates are the k nearest distinct vectors per block pair; a distinct vector
-    stands for all keys carrying it, which are expanded afterwards in key order.
+    Candidates are the k nearest other distinct vectors (:func:`exact_neighbour_points`)
+    plus the key's own vector; a distinct vector stands for all keys carrying it,
+    which are expanded afterwards in key order.
     """
-    points, blocks = with_blocks(distinct_points(vectors, key), ["rep"], block_size)
-    points = materialize(points)
-    cand = run_pairs(points, blocks, _topk_pairs(k), "pid long, npid long, distance double", ["vec"])
-    # per point at most k candidates from each of the B block pairs
-    w = Window.partitionBy("pid").orderBy("distance", "npid")
-    top_points = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
+    others = exact_neighbour_points(points.select("pid", "vec"), k, block_size)
+    itself = points.select("pid", F.col("pid").alias("npid"), F.lit(0.0).alias("distance"))
+    top_points = others.unionByName(itself)
     # expand each neighbouring distinct vector into its k + 1 smallest keys, then re-rank
     members = vectors.join(points.select("vec", "pid"), "vec").select(F.col("pid").alias("npid"),
                                                                       F.col(key).alias("neighbour"))
@@ -157,53 +138,46 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, block_size: int = D
     return out.filter(F.col("rank") <= k).select(key, F.col("rank").cast("int"), "neighbour", "distance")
 
 
-def _cell_nearest(pdf: pd.DataFrame) -> pd.DataFrame:
-    queries = pdf[pdf["role"] == "q"].drop_duplicates("pid")
-    data = pdf[pdf["role"] == "d"].drop_duplicates("pid")
-    if queries.empty or data.empty:
-        return pd.DataFrame({"pid": np.zeros(0, np.int64), "distance": np.zeros(0)})
-    d = distances(matrix(queries), matrix(data))
-    d[queries["pid"].to_numpy()[:, None] == data["pid"].to_numpy()[None, :]] = np.inf
-    best = d.min(axis=1)
-    keep = np.isfinite(best)
-    return pd.DataFrame({"pid": queries["pid"].to_numpy()[keep], "distance": best[keep]})
-
-
-def nearest_other_points(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE,
-                         share_in_grid: float = 0.9) -> DataFrame:
-    """(pid, distance): exact distance from each distinct point to its nearest other point.
-
-    An inverted-file search gives every point an upper bound r (the distance to
-    some other point).  With w the ``share_in_grid`` quantile of r, points with
-    r ≤ w are searched exactly among the points of their own and adjacent cells of
-    a w-grid (their true nearest lies within r ≤ w); only the rest are compared
-    with every point, in bounded chunks.
+def exact_neighbour_points(points: DataFrame, k: int, block_size: int = DEFAULT_BLOCK_SIZE,
+                           share_in_grid: float = 0.9) -> DataFrame:
+    """(pid, npid, distance): the exact k nearest other points of every distinct point,
+    ties by point id.
+
+    An inverted-file search gives every point k candidates; the distance r to the
+    k-th is an upper bound on the true k-th distance.  With w the
+    ``share_in_grid`` quantile of r, points with r ≤ w are searched exactly among
+    the points of their own and adjacent cells of a w-grid (all of their k true
+    neighbours lie within r ≤ w); the rest, and points with fewer than k
+    candidates, are compared with every point in bounded chunks.
     """
     ship_package(points.sparkSession)
-    bound = materialize(approx_neighbour_points(points, 1, block_size=block_size)
-                        .select("pid", F.col("distance").alias("r")))
+    approx = approx_neighbour_points(points, k, block_size=block_size)
+    bound = materialize(approx.groupBy("pid").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_r"))
+                        .select("pid", F.when(F.col("_n") >= k, F.col("_r")).alias("r")))
     width = bound.agg(F.percentile_approx("r", share_in_grid, 10_000).alias("w")).first()["w"]
-    if width is None:
-        return bound.select("pid", F.col("r").alias("distance"))
-    # points without any candidate (r null) go to the exhaustive group
     with_bound = points.join(bound, "pid", "left")
-    exact_zero = with_bound.filter(F.col("r") == 0).select("pid", F.lit(0.0).alias("distance"))
-    rest = with_bound.filter(F.col("r").isNull() | (F.col("r") > 0))
-    frames = [exact_zero]
-    if width > 0:
-        easy = rest.filter(F.col("r") <= width).select("pid", "vec")
+    search = _cell_topk(k)
+    schema = "pid long, npid long, distance double"
+    frames = []
+    if width is not None and width > 0:
+        easy = with_bound.filter(F.col("r") <= width).select("pid", "vec")
         sides = grid_sides(easy, width, stored=points.select("pid", "vec"))
-        frames.append(paired_chunks(sides, block_size, _cell_nearest, "pid long, distance double"))
-        hard = rest.filter(F.col("r").isNull() | (F.col("r") > width)).select("pid", "vec")
+        frames.append(paired_chunks(sides, block_size, search, schema))
+        hard = with_bound.filter(F.col("r").isNull() | (F.col("r") > width)).select("pid", "vec")
     else:
-        hard = rest.select("pid", "vec")
+        hard = with_bound.select("pid", "vec")
     everything = (hard.select("pid", "vec", F.lit([0]).alias("cell"), F.lit("q").alias("role"))
                   .unionByName(points.select("pid", "vec", F.lit([0]).alias("cell"), F.lit("d").alias("role"))))
-    frames.append(paired_chunks(everything, block_size, _cell_nearest, "pid long, distance double"))
-    found = frames[0]
-    for f in frames[1:]:
-        found = found.unionByName(f)
-    return found.groupBy("pid").agg(F.min("distance").alias("distance"))
+    frames.append(paired_chunks(everything, block_size, search, schema))
+    found = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    # per point at most k candidates from each group it was searched in
+    ranked = found.withColumn("_r", F.row_number().over(Window.partitionBy("pid").orderBy("distance", "npid")))
+    return ranked.filter(F.col("_r") <= k).drop("_r")
+
+
+def nearest_other_points(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(pid, distance): exact distance from each distinct point to its nearest other point."""
+    return exact_neighbour_points(points, 1, block_size).select("pid", "distance")
 
 
 def nearest_other_distance(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

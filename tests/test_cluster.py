@@ -228,3 +228,11 @@ def test_approx_neighbours_recall_and_exact_distances(spark):
         total += 1
     assert total == 10 * len(x)
     assert hits / total >= 0.9
+
+
+def test_kmeans_with_fewer_distinct_points_than_k(spark):
+    keys = ["a", "b", "c", "d"]
+    df = vectors_df(spark, [[0.0, 1.0], [0.0, 1.0], [1.0, 0.0], [2.0, 2.0]], keys)
+    labels, centres, cost = C.kmeans(df, "key", 5)
+    assert partition(labels.collect(), keys) == {frozenset({0, 1}), frozenset({2}), frozenset({3})}
+    assert cost == 0.0 and len(centres) == 3

@@ -38,7 +38,17 @@ def _fit(estimator, vectors: DataFrame, key: str) -> tuple[DataFrame, list[list[
 
 
 def kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int = 42):
-    """Lloyd iterations from MLlib's k-means|| start; (labels, centres, inertia)."""
+    """Lloyd iterations from MLlib's k-means|| start; (labels, centres, inertia).
+
+    With at most k distinct vectors the optimum is exact and trivial: each distinct
+    vector is its own cluster (numbered in order of its smallest key), inertia 0.
+    """
+    distinct = distinct_points(vectors, key)
+    if distinct.limit(k + 1).count() <= k:
+        numbered = assign_ids(distinct, ["rep"], id_col="_c")
+        centres = [list(map(float, r["vec"])) for r in numbered.orderBy("_c").collect()]  # at most k rows
+        labels = vectors.join(numbered.select("vec", (F.col("_c") - 1).cast("int").alias("cluster")), "vec")
+        return labels.select(key, "cluster"), centres, 0.0
     return _fit(KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||"), vectors, key)
 
 
@@ -545,6 +555,8 @@ def approx_neighbour_points(points: DataFrame, k: int, probes: int = 3, cells: i
     spark = points.sparkSession
     ship_package(spark)
     n = points.count()
+    if n < 2:
+        return points.sparkSession.createDataFrame([], "pid long, npid long, distance double")
     cells = cells or max(1, int(round(n ** 0.5)))
     model = KMeans(k=min(cells, n), maxIter=20, seed=seed, featuresCol="features").fit(
         points.select(array_to_vector("vec").alias("features")))

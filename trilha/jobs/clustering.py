@@ -167,8 +167,8 @@ def kmeans_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def bisecting_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     features = features_from(spark, data_dir)
     out = new_work_dir(spark, "bisecting-text")
-    P.write_outputs(out, sweep=P.sweep(features, "bisecting"))
-    labels, _, _ = C.bisecting_kmeans(features.lsa, DOC, P.BISECTING_K, P.FINAL_ITERATIONS, P.SEED)
+    sweep, labels = P.sweep_and_fit_bisecting(features, P.BISECTING_K, max_iter=P.FINAL_ITERATIONS)
+    P.write_outputs(out, sweep=sweep)
     return _profile(spark, features, labels, out, exclude_noise=False)
 
 

@@ -84,15 +84,31 @@ def sweep(features: CorpusFeatures, algorithm: str, ks: list[int] | None = None,
             s = score(labelled_points(vectors, labels))
             rows.append((k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
     else:
-        wanted = set(ks)
+        table, _ = sweep_and_fit_bisecting(features, max(ks), ks, max_iter)
+        return table
+    return scores_frame(vectors.sparkSession, rows)
 
-        def record(count, labels, stats):
-            if count in wanted:
-                s = _scores_from(materialize(labelled_points(vectors, labels)), stats)
-                rows.append((count, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
 
-        C.bisecting_kmeans(vectors, DOC, max(ks), max_iter, SEED, on_split=record)
-    return scores_frame(vectors.sparkSession, rows)
+def sweep_and_fit_bisecting(features: CorpusFeatures, final_k: int, ks: list[int] | None = None,
+                            max_iter: int = SWEEP_ITERATIONS) -> tuple[DataFrame, DataFrame]:
+    """One bisecting hierarchy grown to max(final_k, largest searched k): the sweep table
+    over ``ks`` and the labels at ``final_k`` (each split extends the previous partition,
+    so every k of the sweep and the final fit are prefixes of the same run)."""
+    vectors = features.lsa
+    ks = ks or search_range(features)
+    wanted = set(ks)
+    rows: list[tuple] = []
+    kept: dict[str, DataFrame] = {}
+
+    def record(count, labels, stats):
+        if count in wanted:
+            s = _scores_from(materialize(labelled_points(vectors, labels)), stats)
+            rows.append((count, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
+        if count <= final_k:
+            kept["labels"] = labels
+
+    C.bisecting_kmeans(vectors, DOC, max(final_k, max(ks)), max_iter, SEED, on_split=record)
+    return scores_frame(vectors.sparkSession, rows), kept["labels"]
 
 
 def best_k(sweep_table: DataFrame) -> DataFrame:

@@ -336,6 +336,7 @@ def ward_merges(vectors: DataFrame, key_id: str, block_size: int = DEFAULT_BLOCK
     pairs at once (exact for a reducible linkage); the last ``block_size`` clusters
     are agglomerated by the nearest-neighbour chain inside one bounded group.
     """
+    ship_package(vectors.sparkSession)
     clusters = materialize(vectors.select(F.col(key_id).alias("cid"), F.col("weight").alias("size"),
                                           F.col("vec").alias("centroid")))
     merge_frames = []
@@ -423,6 +424,7 @@ def paired_chunks(sides: DataFrame, block_size: int, fn, schema: str, extra: tup
     cell's rows of a role are cut into about ``block_size``-sized chunks by hash
     (no sort of a whole cell), so no group holds much more than 2 × block_size rows.
     """
+    ship_package(sides.sparkSession)
     counts = sides.groupBy("cell", "role").agg(F.count(F.lit(1)).alias("n"))
     chunks = counts.select("cell", "role", F.greatest(F.lit(1), F.ceil(F.col("n") / block_size)).alias("chunks"))
     chunked = (sides.join(chunks, ["cell", "role"])

@@ -8,9 +8,11 @@ splitting and broadcast conversion).
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -99,16 +101,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-only helpers."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -123,19 +115,18 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_work_dir(spark, "pyfiles")) + "/trilha.zip"
-    if not target.startswith("/"):
-        _SHIPPED.add(key)
-        return
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = new_work_dir(spark, "pyfiles") + "/trilha.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    out.write(packed.getvalue())
+    out.close()
     sc.addPyFile(target)
     _SHIPPED.add(key)

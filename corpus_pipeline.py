@@ -8,6 +8,7 @@ stage works on all that its predecessor kept, written as Parquet and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trilha.llm import decontaminate, jobs, quality, secrets, similar
 from trilha.session import new_work_dir
@@ -31,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, its credentials masked."""
-    return secrets.redact_secrets(docs)
+    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, mixing, quality, secrets, similar
+from trilha.llm import decontaminate, language, lengths, mixing, pages, quality, secrets, similar
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,22 @@ def mixed(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mix as long as the corpus, and how often each is read."""
     return mixed(_table(spark, data_dir, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens", "epochs")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language; a fifth of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", language.held_out().alias("held_out"))
+    model = language.train(docs.filter("doc_id is not null and not held_out"))
+    return (language.identify(docs.drop("lang"), model)
+            .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens at, within and over every length, under a byte-level vocabulary."""
+    docs = _table(spark, data_dir, "documents")
+    return lengths.length_histogram(lengths.encoded_lengths(docs, lengths.read_ranks()))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(_table(spark, data_dir, "pages"))

@@ -14,6 +14,7 @@ from functools import cached_property
 import numpy as np
 
 CHUNK_BYTES = 1 << 18
+CHUNK_TEXTS = 512
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -85,14 +86,17 @@ class WordChunk:
 
 
 def word_chunks(texts: Iterable[list[bytes]]) -> Iterator[WordChunk]:
-    """Pack the words of texts into chunks of about ``CHUNK_BYTES``; a long text has a chunk of its own size."""
+    """Pack the words of texts into chunks of about ``CHUNK_BYTES`` and at most ``CHUNK_TEXTS`` texts.
+
+    Texts are never split, so a long one has a chunk of its own size.
+    """
     first, parts, counts, size = 0, [], [], 0
     for words in texts:
         counts.append(len(words))
         if words:
             parts += words
             size += sum(map(len, words))
-        if size >= CHUNK_BYTES:
+        if size >= CHUNK_BYTES or len(counts) == CHUNK_TEXTS:
             yield _chunk(first, parts, counts)
             first, parts, counts, size = first + len(counts), [], [], 0
     if counts:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, language, lengths, mixing, pages, quality, secrets, similar
+from trilha.llm import decontaminate, language, lengths, mixing, pages, quality, repeats, secrets, similar
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document loses to passages of earlier documents, and the digest of what is left."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -145,9 +145,9 @@ def _plain(text: str) -> str:
 
 
 def main_text(page: Page, template: set[int]) -> str:
-    """The content blocks of a page, one per line; ``template`` holds texts that are not content."""
-    kept = [(block, text, main) for i, (block, text, content, main) in enumerate(page.texts)
-            if content and i not in template]
+    """The content blocks of a page, one per line; a block goes if all its texts are in ``template``."""
+    varying = {block for i, (block, text, _, _) in enumerate(page.texts) if i not in template and text.strip()}
+    kept = [(block, text, main) for block, text, content, main in page.texts if content and block in varying]
     if any(main and text.strip() for _, text, main in kept):
         kept = [k for k in kept if k[2]]
     blocks: dict[int, str] = {}

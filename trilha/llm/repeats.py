@@ -58,6 +58,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in word_chunks(map(split_words, batch["text"].to_pylist())):
             *_, anchor, phrases = anchored_pieces(chunk)
             row = chunk.first + chunk.text_of[anchor]
+            _, once = np.unique(phrases ^ mix(row.astype(np.uint64)), return_index=True)
+            phrases, row = phrases[once], row[once]
             yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(ids[row]), pa.array(shards[row])],
                                              ["phrase", "id", "shard"])
 

@@ -3,9 +3,9 @@
 1. Every text becomes a set of shingle hashes, with a sketch of its smallest ones.  Texts
    with equal sets are copies; one of them stands for all from here on.
 2. Each of several runs samples a few sketch tokens per text by a hash that all texts share,
-   and texts that sampled the same token meet in a bucket.  A bucket that is too large is
-   split again by tokens sampled anew within it.  Small buckets are compared sketch by sketch;
-   one that stays large after ``DEPTH`` splits is taken as a group of candidates.
+   and texts that sampled the same token meet in a bucket.  Small buckets are compared sketch by
+   sketch.  A large one whose texts mostly look like its smallest is a group of candidates as
+   it is; any other is split again by tokens sampled anew, at most ``DEPTH`` times.
 3. Candidate groups are compared exactly on whole sets, in pairs of blocks.
 
 A pair of similarity ``MIN_SIMILARITY`` meets in one run with a known chance, which sets the
@@ -29,10 +29,11 @@ from trilha.session import ship_package
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-TARGET_RECALL = 0.999
-SKETCH = 64
-SAMPLED = 3  # tokens that a text samples in each bucket, on average
-DEPTH = 3
+TARGET_RECALL = 0.99  # in buckets split DEPTH times; far higher in others
+SKETCH = 32
+SAMPLED = 1.5  # tokens that a text samples in each bucket, on average
+DEPTH = 5
+DENSE = 0.8  # share of a large bucket that must look like its smallest text
 SMALL_BUCKET = 400
 MIN_OVERLAP = 0.6  # of two sketches; pairs of MIN_SIMILARITY share about 0.89
 BLOCK = 512
@@ -161,7 +162,7 @@ def _link_texts(table: pa.Table) -> pa.Table:
 
 def _sampled(rows: DataFrame) -> DataFrame:
     """(path, key) for each token that a text samples in the bucket it is in."""
-    pick = F.filter("sketch", lambda t: F.pmod(F.xxhash64(F.col("path"), t), F.size("sketch")) < SAMPLED)
+    pick = F.filter("sketch", lambda t: F.pmod(F.xxhash64(F.col("path"), t), 100 * F.size("sketch")) < 100 * SAMPLED)
     return (rows.select("key", "path", F.explode(pick).alias("token"))
             .select("key", F.xxhash64("path", "token", F.lit(1)).alias("path")))
 
@@ -171,7 +172,7 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
     n = texts.count()
     level = texts.select("key", "sketch",
                          F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed()))).alias("path"))
-    small, links = [], []
+    sketches, small, links = texts.select("key", "sketch"), [], []
     for depth in range(DEPTH):
         paths = materialize(_sampled(level))
         sizes = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter("n > 1")
@@ -180,14 +181,19 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
         large = met.filter(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        if depth == DEPTH - 1:
-            links.append(large.select(F.col("key").alias("u"), F.col("least").alias("v")).filter("u != v"))
-        level = large.select("key", "path").join(texts.select("key", "sketch"), "key")
+        own = F.array_intersect("sketch", "least_sketch")
+        alike = (large.join(sketches, "key")
+                 .join(sketches.withColumnsRenamed({"key": "least", "sketch": "least_sketch"}), "least")
+                 .groupBy("path").agg(F.avg((F.size(own) >= MIN_OVERLAP * F.size("sketch")).cast("int")).alias("alike")))
+        dense = F.col("alike") >= (DENSE if depth < DEPTH - 1 else 0)
+        large = materialize(large.join(alike, "path"))
+        links.append(large.filter(dense).select(F.col("key").alias("u"), F.col("least").alias("v")).filter("u != v"))
+        level = large.filter(~dense).select("key", "path").join(sketches, "key")
     buckets = small[0]
     for more in small[1:]:
         buckets = buckets.unionByName(more)
     shards = max(16, n // 2_000)
-    found = (buckets.join(texts.select("key", "sketch"), "key")
+    found = (buckets.join(sketches, "key")
              .groupBy(F.pmod(F.xxhash64("path"), F.lit(shards)).alias("shard"))
              .applyInArrow(_link_sketches, "u long, v long"))
     for more in links:

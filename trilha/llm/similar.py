@@ -38,6 +38,7 @@ SMALL_BUCKET = 400
 MIN_OVERLAP = 0.6  # of two sketches; pairs of MIN_SIMILARITY share about 0.89
 BLOCK = 512
 SHARD_TOKENS = 2_000_000
+SLOTS = 1 << 20  # hash values of doc_id that are sent to every task at most
 
 
 def runs_needed() -> int:
@@ -201,6 +202,16 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
     return found.distinct()
 
 
+def _may_be_in(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose doc_id shares a hash value with one of ``ids`` (``left_semi``) or with none (``left_anti``).
+
+    At most ``SLOTS`` values are broadcast.  They spare most texts a shuffle as long as ``ids`` are few
+    beside ``SLOTS``; with more of them the exact join that follows just gets more rows.
+    """
+    slots = ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")).distinct()
+    return docs.join(F.broadcast(slots), F.pmod(F.xxhash64(docs["doc_id"]), F.lit(SLOTS)) == slots["slot"], how)
+
+
 def _exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """(key, links, root) from whole sets; ``members``: key, doc_id, copies, candidates (a group)."""
     def tokenise(batches):
@@ -215,7 +226,7 @@ def _exact_links(docs: DataFrame, members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["key", "copies", "candidates", "n", "tokens"]).filter(rows)
 
     sizes = members.groupBy("candidates").agg(F.count("*").alias("n"))
-    texts = docs.select("doc_id", "text").join(members.join(sizes, "candidates"), "doc_id")
+    texts = _may_be_in(docs.select("doc_id", "text"), members, "left_semi").join(members.join(sizes, "candidates"), "doc_id")
     sets = materialize(texts.mapInArrow(tokenise, "key long, copies long, candidates long, n long, tokens array<long>")
                        .dropDuplicates(["key"]))
     n_blocks = F.ceil(F.col("n") / BLOCK)
@@ -270,7 +281,9 @@ def one_per_class(docs: DataFrame) -> DataFrame:
     A doc_id that occurs in several rows keeps one row of each distinct text.
     """
     classes = materialize(similar_classes(docs))
-    dropped = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")).filter("class_id < doc_id")
-    kept = docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = (classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")).filter("class_id < doc_id")
+               .select("doc_id"))
+    suspects = _may_be_in(docs, dropped, "left_semi").join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = _may_be_in(docs, dropped, "left_anti").unionByName(suspects)
     repeated = classes.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

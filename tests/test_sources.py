@@ -9,11 +9,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from trilha.jobs import maintenance
 from trilha.operators.sampling import sample_n
 from trilha.plans.mining import CORPUS_COLUMN, read_corpus, write_corpus
-from trilha.sources.exports import read_raw_exports
+from trilha.sources.exports import read_raw_exports, split_record
 from trilha.sources.feeds import TRIP_COLUMNS
-from trilha.streaming.rules import run_clamp_stream
+from trilha.streaming.rules import clamp_stream, run_clamp_stream
 
 
 def brute_records(data: bytes) -> tuple[list[list], int]:
@@ -113,3 +114,18 @@ def test_corpus_identities_are_dense_unique_and_content_based(spark):
     shuffled = spark.createDataFrame(list(reversed(rows)), "_row long, id_processo string, texto string").repartition(3)
     again = sorted((r["doc_id"], r["id_processo"], r["texto"]) for r in corpus_identities(shuffled).collect())
     assert again == got
+
+
+def test_stream_job_reads_a_feed_stored_as_several_files(spark, small_dir, scratch):
+    for name in set(os.listdir(small_dir)) - {"payment_feed.parquet"}:
+        os.symlink(f"{small_dir}/{name}", f"{scratch}/{name}")
+    feed = spark.read.parquet(f"{small_dir}/payment_feed.parquet")
+    feed.repartition(3).write.parquet(f"{scratch}/payment_feed.parquet")
+    got = maintenance.stream_payment_rules(spark, scratch)
+    want, _ = clamp_stream(feed, "payment")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_a_record_may_hold_a_field_of_any_length():
+    assert split_record('"' + "x" * 200_000 + '";;"b"') == ["x" * 200_000, None, "b"]

@@ -97,7 +97,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vectors = _lsa(spark, data_dir)
-    return C.approx_nearest_neighbours(vectors, DOC, 10)
+    return C.approx_nearest_neighbours(vectors, DOC, 10, probes=16)
 
 
 def k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:

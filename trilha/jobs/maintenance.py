@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trilha.jobs.warehouse import warehouse_from
 from trilha.plans import maintenance as M
-from trilha.session import new_work_dir, shared_root
+from trilha.session import is_folder, new_work_dir, shared_root
 from trilha.sources.exports import read_raw_exports
 from trilha.sources.feeds import FEED_TABLES, read_table
 from trilha.streaming.rules import run_clamp_stream
@@ -76,7 +76,11 @@ def append_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     out = f"{shared_root(spark)}/trilha-streams/{feed}-{M.load_id_for(spark, data_dir)}"
-    outputs = run_clamp_stream(spark, data_dir, feed, out, file_glob=f"{FEED_TABLES[feed]}.parquet")
+    table = f"{FEED_TABLES[feed]}.parquet"
+    if is_folder(spark, f"{data_dir}/{table}"):
+        outputs = run_clamp_stream(spark, f"{data_dir}/{table}", feed, out)
+    else:
+        outputs = run_clamp_stream(spark, data_dir, feed, out, file_glob=table)
     return spark.read.parquet(outputs.rows_path)
 
 

@@ -209,8 +209,7 @@ def k_distance_curve(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLO
 def k_distance_quantiles(vectors: DataFrame, key: str, probabilities=(0.5, 0.9, 0.95, 0.99),
                          accuracy: int = 10_000, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Approximate quantiles (relative rank error 1 / accuracy) of the exact nearest-other
-    distances; :func:`approx_nearest_other_distance` is the sub-quadratic input
-    when exact distances are out of reach."""
+    distances."""
     d = nearest_other_distance(vectors, key, block_size)
     probs = list(probabilities)
     row = d.agg(F.percentile_approx("distance", probs, accuracy).alias("q")).first()
@@ -604,9 +603,3 @@ def approx_nearest_neighbours(vectors: DataFrame, key: str, k: int, probes: int
     ranked = candidates.withColumn("rank", F.row_number().over(
         Window.partitionBy(key).orderBy("distance", "neighbour")))
     return ranked.filter(F.col("rank") <= k).select(key, F.col("rank").cast("int"), "neighbour", "distance")
-
-
-def approx_nearest_other_distance(vectors: DataFrame, key: str, probes: int = 3,
-                                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(key, distance) to the approximate nearest other key (0 with an identical twin)."""
-    return approx_nearest_neighbours(vectors, key, 1, probes, block_size).select(key, "distance")

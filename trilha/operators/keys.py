@@ -81,14 +81,6 @@ def assign_ids(
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lcol, rcol in pairs:
-        term = left[lcol].eqNullSafe(right[rcol])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,

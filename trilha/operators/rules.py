@@ -32,7 +32,7 @@ def apply_service_fee(tickets: DataFrame, chosen_ids: DataFrame, percent: int,
     chosen = chosen_ids.select(F.col("id").alias("_chosen_id")).distinct()
     marked = tickets.join(chosen, tickets["id"] == chosen["_chosen_id"], "left")
     if integer_percent:
-        fee = F.col("valor") * F.lit(percent // 100)
+        fee = F.col("valor") * F.lit(percent // 100) + F.lit(0.0)  # a negative fare would give -0.0
     else:
         fee = F.col("valor") * F.lit(percent) / F.lit(100)
     new_fee = F.when(F.col("_chosen_id").isNotNull() & F.col("valor").isNotNull(), fee).otherwise(

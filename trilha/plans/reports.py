@@ -49,8 +49,8 @@ def _agency_names(wh: WarehouseTables) -> DataFrame:
 def _top_spenders(per_code: DataFrame, wh: WarehouseTables, k: int) -> DataFrame:
     per_name = (per_code.join(_agency_names(wh), "orgao_pagador_id")
                 .groupBy("_name").agg(F.sum("_total").alias("_total")))
-    return (per_name.select(F.upper("_name").alias("orgao"), money_round("_total").alias("gasto_total"), "_name")
-            .filter(F.col("gasto_total") > 0)
+    return (per_name.filter("_total > 0")
+            .select(F.upper("_name").alias("orgao"), money_round("_total").alias("gasto_total"), "_name")
             .orderBy(F.col("gasto_total").desc(), F.col("_name").asc()).limit(k)
             .select("orgao", "gasto_total"))
 
@@ -75,9 +75,8 @@ def top_spending_agencies_intended(wh: WarehouseTables, k: int = 10) -> DataFram
     return _top_spenders(per_code, wh, k)
 
 
-def _top_counts(per_code: DataFrame, wh: WarehouseTables, count_col: str, k: int) -> DataFrame:
-    per_name = (per_code.join(_agency_names(wh), "orgao_pagador_id")
-                .groupBy("_name").agg(F.sum("_n").cast("long").alias(count_col)))
+def _top_counts(per_name: DataFrame, count_col: str, k: int) -> DataFrame:
+    per_name = per_name.groupBy("_name").agg(F.sum("_n").cast("long").alias(count_col))
     return (per_name.filter(F.col(count_col) > 0)
             .orderBy(F.col(count_col).desc(), F.col("_name").asc()).limit(k)
             .select(F.upper("_name").alias("orgao"), count_col))
@@ -87,15 +86,18 @@ def top_urgent_agencies(wh: WarehouseTables, k: int = 10) -> DataFrame:
     """Paying agencies by number of payment rows on urgent trips."""
     per_code = (_trip_payments(wh).filter("urgente").groupBy("orgao_pagador_id")
                 .agg(F.count(F.lit(1)).alias("_n")))
-    return _top_counts(per_code, wh, "total_urgencias", k)
+    return _top_counts(per_code.join(_agency_names(wh), "orgao_pagador_id"), "total_urgencias", k)
 
 
 def top_urgent_agencies_intended(wh: WarehouseTables, k: int = 10) -> DataFrame:
-    """Paying agencies by number of distinct tickets of urgent trips they paid on."""
+    """Paying agencies by number of distinct tickets of urgent trips they paid on.
+
+    Codes that share a name are one agency, so a trip that both paid on counts once.
+    """
     paid = _trip_payments(wh).filter("urgente").select("orgao_pagador_id", "viagem_id").distinct()
-    per_code = (paid.join(tickets_per_trip(wh), "viagem_id").groupBy("orgao_pagador_id")
-                .agg(F.sum("tickets").alias("_n")))
-    return _top_counts(per_code, wh, "total_urgencias", k)
+    named = paid.join(_agency_names(wh), "orgao_pagador_id").select("_name", "viagem_id").distinct()
+    tickets = named.join(tickets_per_trip(wh), "viagem_id").select("_name", F.col("tickets").alias("_n"))
+    return _top_counts(tickets, "total_urgencias", k)
 
 
 def _traveller_agency(wh: WarehouseTables) -> DataFrame:

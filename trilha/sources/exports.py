@@ -63,7 +63,8 @@ def _cut_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def split_record(record: str) -> list[str | None]:
-    """Fields of one ';'-separated, '"'-quoted record; an empty field is null."""
+    """Fields of one ';'-separated, '"'-quoted record of any length; an empty field is null."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(record) + 1))
     fields = next(csv.reader(io.StringIO(record, newline=""), delimiter=";", quotechar='"', doublequote=True,
                              strict=False), [])
     return [f if f != "" else None for f in fields]

@@ -219,10 +219,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     counts = (hosted.select("host", "html").join(wrappers, "host")
               .mapInArrow(_count_agreement, "host string, place int, pages long")
               .groupBy("host", "place").agg(F.sum("pages").alias("pages")))
-    totals = counts.filter("place = -1").select("host", F.col("pages").alias("all"))
-    constant = (counts.filter("place >= 0").join(totals, "host")
-                .filter((F.col("all") >= FEWEST_PAGES) & (F.col("pages") >= CONSTANT_SHARE * F.col("all")))
-                .groupBy("host").agg(F.collect_list("place").alias("constant")))
+    # one row per host, with a place per text of its wrapper
+    places = counts.groupBy("host").agg(F.max(F.when(F.col("place") < 0, F.col("pages"))).alias("all"),
+                                        F.collect_list(F.struct("place", "pages")).alias("places"))
+    agreed = F.filter("places", lambda p: (p["place"] >= 0) & (p["pages"] >= CONSTANT_SHARE * F.col("all")))
+    constant = places.filter(F.col("all") >= FEWEST_PAGES).select("host", agreed["place"].alias("constant"))
     induced = _stored(wrappers.join(constant, "host", "left"), "wrappers")
     return (hosted.join(induced, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

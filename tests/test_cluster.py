@@ -149,6 +149,30 @@ def test_ward_hand_worked(spark):
     assert partition(C.ward(df, "key", 3).collect(), keys) == {frozenset({0, 1, 2}), frozenset({3}), frozenset({4})}
 
 
+def test_ward_keeps_copies_apart_to_reach_the_number_of_clusters(spark):
+    keys = ["a", "b", "c", "d", "e", "f"]
+    df = vectors_df(spark, [[0], [1], [0], [1], [0], [1]], keys)
+    assert partition(C.ward(df, "key", 4).collect(), keys) == {
+        frozenset({0, 2, 4}), frozenset({1}), frozenset({3}), frozenset({5})}
+    assert len(partition(C.ward(df, "key", 9).collect(), keys)) == 6
+
+
+def test_distance_curve_counts_every_point(spark, monkeypatch):
+    monkeypatch.setattr(C, "CURVE_PIECE", 2)
+    df = vectors_df(spark, [[0], [0], [0], [0], [0], [3], [10]], list("abcdefg"))
+    got = sorted((r["position"], r["distance"]) for r in C.k_distance_curve(df, "key").collect())
+    assert got == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 0), (6, 3), (7, 7)]
+
+
+def test_silhouette_weighs_repeated_vectors(spark):
+    x, labels = np.array([[0.0], [0], [2], [10], [12], [12]]), [0, 0, 0, 1, 1, 1]
+    df = spark.createDataFrame([(c, v.tolist()) for c, v in zip(labels, x)], "cluster int, vec array<double>")
+    d = np.abs(x - x.T)
+    own = np.array(labels)[:, None] == np.array(labels)[None, :]
+    a, b = (d * own).sum(1) / 2, (d * ~own).sum(1) / 3
+    assert E.silhouette(df, block_size=2).first()[0] == pytest.approx(((b - a) / np.maximum(a, b)).mean())
+
+
 @pytest.mark.parametrize("block_size", [4, 2048])
 def test_ward_matches_brute_force(spark, block_size):
     rng = np.random.default_rng(7)

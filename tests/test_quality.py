@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from trilha.jobs import maintenance, quality
-from trilha.jobs.warehouse import warehouse_from
+from trilha.jobs import maintenance, quality, reports
+from trilha.jobs.maintenance import append_export_batch
+from trilha.jobs.warehouse import table_store, warehouse_from
 from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null
 from trilha.plans import maintenance as M
 from trilha.plans import quality as Q
 from trilha.plans import quality_sql as S
+from trilha.plans import reports as R
+from trilha.plans.warehouse import Warehouse
 
 CASES = [
     (quality.missing_required_values, S.MISSING_REQUIRED_VALUES_SQL),
@@ -73,11 +76,11 @@ def test_load_is_restartable_and_sound(spark, small_dir, scratch):
     again = {r["table_name"]: r["row_count"] for r in
              M.load_warehouse(warehouse_from(spark, small_dir), scratch, "delivery-1").collect()}
     assert first == again and len(first) == 10
-    from trilha.sources.tables import read_committed
+    from trilha.sources.tables import CREATED_COLUMN, read_committed
     tables = {n: read_committed(spark, scratch, n, "delivery-1") for n in first}
     assert M.constraint_violations(tables) == []
-    assert all(M.CREATED_COLUMN in t.columns for t in tables.values())
-    assert tables["viagem"].filter(tables["viagem"][M.CREATED_COLUMN].isNull()).count() == 0
+    assert all(CREATED_COLUMN in t.columns for t in tables.values())
+    assert tables["viagem"].filter(tables["viagem"][CREATED_COLUMN].isNull()).count() == 0
 
 
 def test_delete_cascade_is_idempotent(spark, small_dir, scratch):
@@ -91,12 +94,12 @@ def test_delete_cascade_is_idempotent(spark, small_dir, scratch):
 
 
 def test_load_writes_quarantine(spark, small_dir, scratch):
-    from trilha.sources.tables import read_committed
+    from trilha.sources.tables import CREATED_COLUMN, read_committed
     wh = warehouse_from(spark, small_dir)
     M.load_warehouse(wh, scratch, "delivery-q")
     quarantine = read_committed(spark, scratch, M.QUARANTINE_TABLE, "delivery-q")
     assert quarantine.count() == Q.load_rejects(wh).count() > 0
-    assert set(quarantine.columns) == {"feed", "id_processo", "reason"}
+    assert set(quarantine.columns) == {"feed", "id_processo", "reason", CREATED_COLUMN}
 
 
 def test_append_continues_ids_and_is_idempotent(spark, small_dir):
@@ -115,3 +118,18 @@ def test_append_continues_ids_and_is_idempotent(spark, small_dir):
     second = M.append_trips(first.cargo, first.funcao, first.servidor, first.viagem, wh.orgao_subordinado, raw)
     assert second.added.count() == 0
     assert first.servidor.groupBy("id").count().filter("count > 1").count() == 0
+
+
+def test_append_job_keeps_its_tables(spark, small_dir):
+    wh = warehouse_from(spark, small_dir)
+    added = {tuple(r) for r in append_export_batch(spark, small_dir).collect()}
+    again = {tuple(r) for r in append_export_batch(spark, small_dir).collect()}
+    stored = table_store(spark, small_dir, "export_chunks").table("viagem", lambda: pytest.fail("not stored"))
+    assert added == again and stored.count() == wh.viagem.count() + len(added) > wh.viagem.count()
+
+
+def test_reports_in_a_new_session_read_the_stored_warehouse(spark, small_dir):
+    reports.top_spending_agencies(spark, small_dir).collect()
+    stored = Warehouse(None, table_store(spark, small_dir))  # without feeds, nothing can be built
+    want = reports.top_spending_agencies(spark, small_dir).collect()
+    assert R.top_spending_agencies(stored).collect() == want

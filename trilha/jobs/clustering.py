@@ -16,6 +16,7 @@ from trilha.operators import cluster as C
 from trilha.operators import evaluate as E
 from trilha.plans import clustering as P
 from trilha.plans.corpus import DOC
+from trilha.plans.mining import write_corpus
 from trilha.session import new_work_dir
 from trilha.sources.feeds import read_table
 
@@ -159,6 +160,7 @@ def kmeans_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus → TF-IDF → LSA → k sweep → final k-means at 52 → profile; returns sizes."""
     features = features_from(spark, data_dir)
     out = new_work_dir(spark, "kmeans-text")
+    write_corpus(features.justifications.preprocessed, f"{out}/corpus")
     P.write_outputs(out, sweep=P.sweep(features, "kmeans"))
     labels, _, _ = C.kmeans(features.lsa, DOC, P.KMEANS_K, P.FINAL_ITERATIONS, P.SEED)
     return _profile(spark, features, labels, out, exclude_noise=False)
@@ -167,6 +169,7 @@ def kmeans_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def bisecting_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     features = features_from(spark, data_dir)
     out = new_work_dir(spark, "bisecting-text")
+    write_corpus(features.justifications.preprocessed, f"{out}/corpus")
     sweep, labels = P.sweep_and_fit_bisecting(features, P.BISECTING_K, max_iter=P.FINAL_ITERATIONS)
     P.write_outputs(out, sweep=sweep)
     return _profile(spark, features, labels, out, exclude_noise=False)
@@ -175,7 +178,8 @@ def bisecting_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbscan_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     features = features_from(spark, data_dir)
     out = new_work_dir(spark, "dbscan-text")
-    P.write_outputs(out, corpus=features.justifications.texts(), k_distance=C.k_distance_curve(features.lsa, DOC))
+    write_corpus(features.justifications.preprocessed, f"{out}/corpus")
+    P.write_outputs(out, k_distance=C.k_distance_curve(features.lsa, DOC))
     labels = _density_labels(features)
     return _profile(spark, features, labels, out, exclude_noise=False)
 
@@ -183,5 +187,6 @@ def dbscan_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     features = features_from(spark, data_dir)
     out = new_work_dir(spark, "ward-text")
+    write_corpus(features.justifications.preprocessed, f"{out}/corpus")
     labels = C.ward(features.lsa, DOC, P.WARD_K)
     return _profile(spark, features, labels, out, exclude_noise=False, top_terms=True)

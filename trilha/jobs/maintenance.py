@@ -7,10 +7,12 @@ snapshots to fresh folders.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.jobs.warehouse import warehouse_from
+from trilha.jobs.warehouse import table_store, warehouse_from
 from trilha.plans import maintenance as M
 from trilha.session import is_folder, new_work_dir, shared_root
 from trilha.sources.exports import read_raw_exports
@@ -19,8 +21,8 @@ from trilha.streaming.rules import run_clamp_stream
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = f"{shared_root(spark)}/trilha-warehouse"
-    return M.load_warehouse(warehouse_from(spark, data_dir), root, M.load_id_for(spark, data_dir))
+    wh = warehouse_from(spark, data_dir)
+    return M.load_warehouse(wh, wh.store.root, wh.store.load_id)
 
 
 def delete_trips_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +63,31 @@ def apply_service_fee_integer_percent(spark: SparkSession, data_dir: str) -> Dat
 
 
 def read_raw_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, _ = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
+    """The records of the raw exports; malformed ones are written to a table of their own."""
+    records, rejects = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
+    table_store(spark, data_dir, "export_chunks").table("export_rejects", lambda: rejects)
     return records
 
 
 def append_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the trips of the raw export chunks to the warehouse built from the feeds."""
+    """The trips that the raw export chunks add to the warehouse built from the feeds.
+
+    The grown tables are written as a load of their own; running the same batch again finds
+    them and adds nothing to them.
+    """
     wh = warehouse_from(spark, data_dir)
-    records, _ = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
-    result = M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado,
-                            records.drop("file_name"))
-    return result.added.select("id_processo", "id")
+    store = table_store(spark, data_dir, "export_chunks")
+
+    @cache
+    def grown() -> M.Appended:
+        records, _ = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
+        return M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado,
+                              records.drop("file_name"))
+
+    for name in ("cargo", "funcao", "servidor"):
+        store.table(name, lambda name=name: getattr(grown(), name))
+    trips = store.table("viagem", lambda: grown().viagem)
+    return trips.join(wh.viagem, "id", "left_anti").select("id_processo", "id")
 
 
 def _stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

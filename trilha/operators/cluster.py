@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trilha.operators.blocks import DEFAULT_BLOCK_SIZE, distances, matrix, run_pairs, with_blocks
 from trilha.operators.graph import connected_components
-from trilha.operators.keys import assign_ids, materialize
+from trilha.operators.keys import assign_id_ranges, assign_ids, materialize
 from trilha.session import ship_package
 
 
@@ -200,10 +200,21 @@ def nearest_other_distance(vectors: DataFrame, key: str, block_size: int = DEFAU
     return vectors.join(per_point, "vec").select(key, "distance")
 
 
+CURVE_PIECE = 100_000  # positions laid out at once
+
+
 def k_distance_curve(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(position 1..n, distance): nearest-other distances sorted ascending."""
-    d = nearest_other_distance(vectors, key, block_size)
-    return assign_ids(d.select("distance"), ["distance"], id_col="position").select("position", "distance")
+    """(position 1..n, distance): nearest-other distances sorted ascending.
+
+    Each distinct distance gets a run of positions, so the many documents with a twin, all
+    at distance 0, are counted and never sorted.  Runs are laid out in pieces over all tasks.
+    """
+    counts = nearest_other_distance(vectors, key, block_size).groupBy("distance").agg(F.count(F.lit(1)).alias("n"))
+    runs = assign_id_ranges(counts, ["distance"], "n", "first")
+    end = F.col("first") + F.col("n") - 1
+    pieces = runs.select("distance", end.alias("end"), F.explode(F.sequence("first", end, F.lit(CURVE_PIECE))).alias("at"))
+    last = F.least("end", F.col("at") + CURVE_PIECE - 1)
+    return (pieces.repartition("at").select(F.explode(F.sequence("at", last)).alias("position"), "distance"))
 
 
 def k_distance_quantiles(vectors: DataFrame, key: str, probabilities=(0.5, 0.9, 0.95, 0.99),
@@ -381,10 +392,13 @@ def ward(vectors: DataFrame, key: str, k: int, block_size: int = DEFAULT_BLOCK_S
     """(key, cluster): the Ward hierarchy cut at k clusters (all points when fewer).
 
     The cut applies the n − k cheapest merges of the finished hierarchy (rounds do
-    not merge in cost order) and labels points by connected component.
+    not merge in cost order) and labels points by connected component.  With fewer
+    distinct vectors than k, only the first merges of equal points apply.
     """
     points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
     n = points.count()
+    if n < k:
+        return _merge_copies(vectors, points, key, k)
     merges = materialize(ward_merges(points.select("pid", "weight", "vec"), "pid", block_size))
     chosen = assign_ids(merges, ["cost", "a", "b"], id_col="_r").filter(F.col("_r") <= max(0, n - k))
     comps = connected_components(points.select(F.col("pid").alias("id")),
@@ -393,6 +407,20 @@ def ward(vectors: DataFrame, key: str, k: int, block_size: int = DEFAULT_BLOCK_S
     return vectors.join(labelled, "vec").select(key, F.col("cluster").cast("int"))
 
 
+def _merge_copies(vectors: DataFrame, points: DataFrame, key: str, k: int) -> DataFrame:
+    """(key, cluster) when merging equal points alone leaves fewer than k clusters.
+
+    Each later copy joins the first one, smallest keys first, until k clusters are left.
+    """
+    copies = vectors.join(points.select("vec", "rep", "pid"), "vec").select(key, "rep", "pid")
+    later = assign_ids(copies.filter(F.col(key) != F.col("rep")), ["rep", key], id_col="_r")
+    merges = points.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("n")).first()["n"] - k
+    alone = -F.col("_r")  # no point has a negative number
+    merged = later.withColumn("cluster", F.when(F.col("_r") <= merges, F.col("pid")).otherwise(alone))
+    firsts = copies.filter(F.col(key) == F.col("rep")).withColumn("cluster", F.col("pid"))
+    return merged.select(key, F.col("cluster").cast("int")).unionByName(firsts.select(key, F.col("cluster").cast("int")))
+
+
 def weighted_micro_clusters(vectors: DataFrame, key: str, n_micro: int, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """k-means micro-clusters: (key, micro) assignments and (micro, weight, vec) centres."""
     labels, centres, _ = kmeans(vectors, key, n_micro, max_iter=50, seed=seed)

@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 from trilha.session import checkpoint_root, ship_package
 
 _SEQ_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-# Up to this many rows, ids come from one ordered window in one task.
-SINGLE_TASK_ROWS = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -45,24 +43,14 @@ def assign_ids(
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, 2, ... in ``order_by`` order (partition order when None).
 
-    Inputs of at most ``SINGLE_TASK_ROWS`` rows (counted first) are numbered by one
-    ordered window; larger ones by the distributed method described above.
-
     Ascending sorts put nulls first and compare text by code point, like the
     keys of the tables this numbers.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in (order_by or [])]
     source = df
     if keys:
-        # the input is read several times (count, range sampling, partitioning): persist it once
+        # the input is read twice (range sampling, partitioning): persist it once
         source = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if source.count() <= SINGLE_TASK_ROWS:
-            # a checked bound: this many rows are numbered by one ordered window
-            numbered = source.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*keys)))
-                                         .cast("long"))
-            out = materialize(numbered)
-            source.unpersist()
-            return out.select(id_col, *[c for c in df.columns if c != id_col])
         df = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = materialize(df.withColumn("_seq", F.monotonically_increasing_id()))
     if keys:

@@ -29,7 +29,6 @@ NEIGHBOURS = 99
 SEED = 42
 SWEEP_ITERATIONS = 100
 FINAL_ITERATIONS = 200
-SILHOUETTE_SAMPLE = 40_000
 
 
 def labelled_points(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -44,17 +43,16 @@ class Scores:
     davies_bouldin: float | None
 
 
-def score(points: DataFrame, exclude_noise: bool = False, sample: int = SILHOUETTE_SAMPLE) -> Scores:
+def score(points: DataFrame, exclude_noise: bool = False) -> Scores:
+    """All scores over every point, the silhouette by plain distance between points."""
     if exclude_noise:
         points = points.filter(F.col("cluster") >= 0)
     points = materialize(points)
-    stats = E.cluster_stats(points)
-    return _scores_from(points, stats, sample)
+    return _scores(E.cluster_stats(points), E.silhouette(points).first()["silhouette"])
 
 
-def _scores_from(points: DataFrame, stats, sample: int = SILHOUETTE_SAMPLE) -> Scores:
-    return Scores(float(stats["within"].sum()) if len(stats) else None,
-                  E.silhouette_sampled(points, DOC, sample, SEED).first()["silhouette"],
+def _scores(stats, silhouette: float | None) -> Scores:
+    return Scores(float(stats["within"].sum()) if len(stats) else None, silhouette,
                   E.calinski_harabasz_from(stats), E.davies_bouldin_from(stats))
 
 
@@ -73,7 +71,8 @@ def sweep(features: CorpusFeatures, algorithm: str, ks: list[int] | None = None,
     """(k, inertia, silhouette, calinski_harabasz, davies_bouldin) for every k searched.
 
     k-means fits each k separately; bisecting k-means grows one hierarchy and
-    scores it at every k in the range as it passes.
+    scores it at every k in the range as it passes.  The silhouette of a sweep is the
+    one over squared distances, which takes one pass over all documents.
     """
     vectors = features.lsa
     ks = ks or search_range(features)
@@ -81,7 +80,9 @@ def sweep(features: CorpusFeatures, algorithm: str, ks: list[int] | None = None,
     if algorithm == "kmeans":
         for k in ks:
             labels, _, _ = C.kmeans(vectors, DOC, k, max_iter, SEED)
-            s = score(labelled_points(vectors, labels))
+            points = materialize(labelled_points(vectors, labels))
+            stats = E.cluster_stats(points)
+            s = _scores(stats, E.squared_silhouette(points, len(stats)))
             rows.append((k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
     else:
         table, _ = sweep_and_fit_bisecting(features, max(ks), ks, max_iter)
@@ -102,7 +103,7 @@ def sweep_and_fit_bisecting(features: CorpusFeatures, final_k: int, ks: list[int
 
     def record(count, labels, stats):
         if count in wanted:
-            s = _scores_from(materialize(labelled_points(vectors, labels)), stats)
+            s = _scores(stats, E.squared_silhouette(labelled_points(vectors, labels), len(stats)))
             rows.append((count, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
         if count <= final_k:
             kept["labels"] = labels

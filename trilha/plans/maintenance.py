@@ -8,19 +8,20 @@ a new committed load attempt) instead of updating rows in place.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.operators.keys import assign_ids, lookup_key
-from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null, with_defaults
+from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null
 from trilha.plans import warehouse as W
-from trilha.sources.tables import committed_attempt, read_committed, write_snapshot, write_table_once
+from trilha.sources.feeds import FEED_TABLES
+from trilha.sources.tables import TableStore, read_committed, write_snapshot
 
 REQUIRED = {
-    "local": ["id"], "orgao_superior": ["codigo", "nome"], "orgao_subordinado": ["codigo", "nome"],
+    "local": ["id", "cidade", "pais"], "orgao_superior": ["codigo", "nome"], "orgao_subordinado": ["codigo", "nome"],
     "cargo": ["id", "nome", "orgao_id"], "funcao": ["id", "nome", "orgao_id"], "servidor": ["id", "nome"],
     "viagem": ["id", "id_processo", "numero_proposta", "situacao", "urgente", "servidor_id", "data_inicio",
                "data_fim"],
@@ -28,8 +29,9 @@ REQUIRED = {
     "trecho": ["id", "viagem_id", "local_origem_id", "local_destino_id", "data_origem", "data_destino", "missao"],
     "pagamento": ["id", "viagem_id", "orgao_pagador_id", "valor"],
 }
+# Columns without repeats, each by itself.
 KEYS = {"local": ["id"], "orgao_superior": ["codigo"], "orgao_subordinado": ["codigo"], "cargo": ["id"],
-        "funcao": ["id"], "servidor": ["id"], "viagem": ["id"], "passagem": ["id"], "trecho": ["id"],
+        "funcao": ["id"], "servidor": ["id"], "viagem": ["id", "id_processo"], "passagem": ["id"], "trecho": ["id"],
         "pagamento": ["id"]}
 REFERENCES = [
     ("orgao_subordinado", "orgao_superior", "orgao_superior", "codigo"),
@@ -57,10 +59,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
     found = []
     for table, df in tables.items():
         checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in REQUIRED.get(table, [])]
-        key = KEYS.get(table)
-        if key:
-            checks.append(("unique:" + ",".join(key),
-                           F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in key])))
+        checks += [(f"unique:{key}", F.count(key) - F.count_distinct(key)) for key in KEYS.get(table, [])]
         for t, col, values, max_len in DOMAINS:
             if t == table:
                 bad = F.lit(False)
@@ -85,8 +84,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
 
 
 QUARANTINE_TABLE = "quarentena"
-# Every stored warehouse row records when it was loaded.
-CREATED_COLUMN = "data_hora_criacao"
+# Part of every load's id: raise it when the tables' rules change, so that stored ones are built anew.
+TABLES_VERSION = 2
 
 
 def fingerprint(*parts: str) -> str:
@@ -100,12 +99,10 @@ def load_warehouse(wh: W.Warehouse, root: str, load_id: str, strict: bool = True
     from trilha.plans.quality import load_rejects
 
     spark = wh.feeds.trips.sparkSession
-    loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    store = TableStore(spark, root, load_id)
     for name in W.TABLE_NAMES:
-        if committed_attempt(spark, root, name, load_id) is None:  # a resumed load builds only what is missing
-            write_table_once(with_defaults(wh.table(name), {CREATED_COLUMN: loaded_at}), root, name, load_id)
-    if committed_attempt(spark, root, QUARANTINE_TABLE, load_id) is None:
-        write_table_once(load_rejects(wh), root, QUARANTINE_TABLE, load_id)
+        store.table(name, lambda name=name: wh.table(name))  # a resumed load builds only what is missing
+    store.table(QUARANTINE_TABLE, lambda: load_rejects(wh))
     written = {name: read_committed(spark, root, name, load_id) for name in W.TABLE_NAMES}
     violations = constraint_violations(written)
     if violations and strict:
@@ -214,11 +211,11 @@ def append_trips(cargo: DataFrame, funcao: DataFrame, servidor: DataFrame, viage
     return Appended(cargo2, funcao2, servidor2, viagem.unionByName(added), added)
 
 
-def load_id_for(spark: SparkSession, data_dir: str) -> str:
-    """A load id for a delivery folder: its path plus the size and time of its feed files."""
+def load_id_for(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(FEED_TABLES.values())) -> str:
+    """A load id for a delivery folder: its path plus the size and time of its files."""
     jvm = spark.sparkContext._jvm
-    parts = [data_dir]
-    for feed in ("trip_feed", "ticket_feed", "leg_feed", "payment_feed"):
+    parts = [data_dir, str(TABLES_VERSION)]
+    for feed in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{feed}.parquet")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(path)

@@ -19,8 +19,9 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from trilha.functions import (
 )
 from trilha.operators.keys import assign_ids, lookup_key
 from trilha.sources.feeds import Feeds
+from trilha.sources.tables import TableStore
 
 # Warehouse enum domains.
 STATUS_CODES = ["REALIZADA", "NAO_REALIZADA"]
@@ -206,6 +208,13 @@ def build_agencies(trips: DataFrame, payments: DataFrame, parents: DataFrame) ->
             .select("codigo", "nome", F.col("_known").alias("orgao_superior")))
 
 
+def conflicting_agencies(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """(codigo, nome) of every agency code that comes with more than one name."""
+    names = named_agency_triples(trips, payments).select("codigo", "nome").distinct()
+    several = names.groupBy("codigo").agg(F.count(F.lit(1)).alias("names")).filter("names > 1")
+    return names.join(several, "codigo", "left_semi")
+
+
 def _titles_within_agency(trips: DataFrame, agencies: DataFrame, title: str) -> DataFrame:
     rows = (trips.select(F.col(title).alias("nome"), parse_int("orgao_solicitante").alias("orgao_id"))
             .filter(F.col("nome").isNotNull() & F.col("orgao_id").isNotNull()).distinct())
@@ -269,6 +278,11 @@ def classify_trips(parsed_trips: DataFrame) -> DataFrame:
             .withColumn("drop_reason", trip_drop_reason()).drop("versions"))
 
 
+def conflicting_trips(parsed_trips: DataFrame) -> DataFrame:
+    """Every version of the trips whose process id comes with different rows."""
+    return classify_trips(parsed_trips).filter("drop_reason = 'conflicting_versions'").drop("drop_reason")
+
+
 def build_trips(parsed_trips: DataFrame, positions: DataFrame, roles: DataFrame,
                 travellers: DataFrame) -> DataFrame:
     kept = classify_trips(parsed_trips).filter(F.col("drop_reason").isNull()).drop("drop_reason")
@@ -313,7 +327,7 @@ def build_tickets(parsed_tickets: DataFrame, trips: DataFrame, places: DataFrame
     kept = resolve_tickets(parsed_tickets, trips, places).filter(F.col("drop_reason").isNull())
     rows = kept.select("viagem_id", *[f"local_{r}_id" for r in TICKET_PLACE_ROLES], "meio_transporte",
                        F.col("valor_passagem").alias("valor"), "taxa_servico", "data_hora_emissao")
-    return assign_ids(rows, [F.col(c).asc_nulls_first() for c in rows.columns]).select(*TICKET_COLUMNS_OUT)
+    return assign_ids(rows, None).select(*TICKET_COLUMNS_OUT)
 
 
 def resolve_legs(parsed_legs: DataFrame, trips: DataFrame, places: DataFrame) -> DataFrame:
@@ -332,7 +346,7 @@ def build_legs(parsed_legs: DataFrame, trips: DataFrame, places: DataFrame) -> D
     kept = resolve_legs(parsed_legs, trips, places).filter(F.col("drop_reason").isNull())
     rows = kept.select("viagem_id", "local_origem_id", "local_destino_id", "data_origem", "data_destino",
                        "meio_transporte", "numero_diarias", "missao")
-    return assign_ids(rows, [F.col(c).asc_nulls_first() for c in rows.columns]).select(*LEG_COLUMNS_OUT)
+    return assign_ids(rows, None).select(*LEG_COLUMNS_OUT)
 
 
 def resolve_payments(parsed_payments: DataFrame, trips: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -351,62 +365,73 @@ def build_payments(parsed_payments: DataFrame, trips: DataFrame, agencies: DataF
     kept = resolve_payments(parsed_payments, trips, agencies).filter(F.col("drop_reason").isNull())
     rows = kept.select("viagem_id", F.col("codigo_orgao_pagador").alias("orgao_pagador_id"), "tipo_pagamento",
                        "valor")
-    return assign_ids(rows, [F.col(c).asc_nulls_first() for c in rows.columns]).select(*PAYMENT_COLUMNS_OUT)
+    return assign_ids(rows, None).select(*PAYMENT_COLUMNS_OUT)
 
 
 # --------------------------------------------------------------------------- the whole build
 
+def _warehouse_table(build: Callable[[Warehouse], DataFrame]) -> cached_property:
+    """A table named like the method that builds it, kept in the warehouse's store if there is one."""
+    @wraps(build)
+    def table(warehouse: Warehouse) -> DataFrame:
+        store = warehouse.store
+        return store.table(build.__name__, lambda: build(warehouse)) if store else build(warehouse)
+
+    return cached_property(table)
+
+
 class Warehouse:
-    """The ten warehouse tables built lazily from one delivery of raw feeds.
+    """The ten warehouse tables of one delivery of raw feeds, each built on first use.
 
-    Each table is computed once per instance; ids are materialised (checkpointed)
-    as they are assigned, so later tables reuse them instead of recomputing.
+    With a ``store``, a table that it holds is read from there, and one that it lacks is
+    built and written before anything uses it.
     """
 
-    def __init__(self, feeds: Feeds):
+    def __init__(self, feeds: Feeds, store: TableStore | None = None):
         self.feeds = feeds
+        self.store = store
 
     @cached_property
     def parsed(self) -> dict[str, Parsed]:
         return {f: parse_feed(self.feeds.get(f), f) for f in ("trip", "ticket", "leg", "payment")}
 
-    @cached_property
+    @_warehouse_table
     def local(self) -> DataFrame:
         return build_places(self.feeds.tickets, self.feeds.legs)
 
-    @cached_property
+    @_warehouse_table
     def orgao_superior(self) -> DataFrame:
         return build_parent_agencies(self.feeds.trips, self.feeds.payments)
 
-    @cached_property
+    @_warehouse_table
     def orgao_subordinado(self) -> DataFrame:
         return build_agencies(self.feeds.trips, self.feeds.payments, self.orgao_superior)
 
-    @cached_property
+    @_warehouse_table
     def cargo(self) -> DataFrame:
         return build_positions(self.feeds.trips, self.orgao_subordinado)
 
-    @cached_property
+    @_warehouse_table
     def funcao(self) -> DataFrame:
         return build_roles(self.feeds.trips, self.orgao_subordinado)
 
-    @cached_property
+    @_warehouse_table
     def servidor(self) -> DataFrame:
         return build_travellers(self.parsed["trip"].rows, self.cargo, self.funcao)
 
-    @cached_property
+    @_warehouse_table
     def viagem(self) -> DataFrame:
         return build_trips(self.parsed["trip"].rows, self.cargo, self.funcao, self.servidor)
 
-    @cached_property
+    @_warehouse_table
     def passagem(self) -> DataFrame:
         return build_tickets(self.parsed["ticket"].rows, self.viagem, self.local)
 
-    @cached_property
+    @_warehouse_table
     def trecho(self) -> DataFrame:
         return build_legs(self.parsed["leg"].rows, self.viagem, self.local)
 
-    @cached_property
+    @_warehouse_table
     def pagamento(self) -> DataFrame:
         return build_payments(self.parsed["payment"].rows, self.viagem, self.orgao_subordinado)
 

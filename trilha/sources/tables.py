@@ -10,11 +10,19 @@ delete anything.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trilha.operators.rules import with_defaults
 from trilha.session import list_dirs, path_exists
 
+# Every stored row records when it was loaded.
+CREATED_COLUMN = "data_hora_criacao"
+
 
 def committed_attempt(spark: SparkSession, root: str, table: str, load_id: str) -> str | None:
     base = f"{root.rstrip('/')}/{table}/load={load_id}"
@@ -42,6 +50,22 @@ def read_committed(spark: SparkSession, root: str, table: str, load_id: str) ->
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class TableStore:
+    """The committed tables of one load under ``root``."""
+
+    spark: SparkSession
+    root: str
+    load_id: str
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table without its load time; built and written first if it is not there yet."""
+        if committed_attempt(self.spark, self.root, name, self.load_id) is None:
+            loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+            write_table_once(with_defaults(build(), {CREATED_COLUMN: loaded_at}), self.root, name, self.load_id)
+        return read_committed(self.spark, self.root, name, self.load_id).drop(CREATED_COLUMN)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a new snapshot (a fresh path) and return it read back."""
     df.write.mode("errorifexists").parquet(path)

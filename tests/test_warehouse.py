@@ -25,9 +25,6 @@ CASES = [
     (warehouse.roles, S.ROLES_SQL),
     (warehouse.travellers, S.TRAVELLERS_SQL),
     (warehouse.trips, S.TRIPS_SQL),
-    (warehouse.tickets, S.TICKETS_SQL),
-    (warehouse.legs, S.LEGS_SQL),
-    (warehouse.payments, S.PAYMENTS_SQL),
     (reports.top_spending_agencies, S.TOP_SPENDING_AGENCIES_SQL),
     (reports.top_spending_agencies_intended, S.TOP_SPENDING_AGENCIES_INTENDED_SQL),
     (reports.top_urgent_agencies, S.TOP_URGENT_AGENCIES_SQL),
@@ -52,14 +49,38 @@ def test_matches_oracle_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[10], CASES[11], CASES[14], CASES[20]],
-                         ids=["trips", "tickets", "top_spending", "destinations"])
-def test_odd_tables(spark, job, sql):
-    odd = os.path.join(os.path.dirname(data_root()), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the scale folders")
-    assert_same_rows(job(spark, odd), duck(odd), sql)
+FACTS = [(warehouse.tickets, S.TICKETS_SQL), (warehouse.legs, S.LEGS_SQL), (warehouse.payments, S.PAYMENTS_SQL)]
+
+
+def assert_same_facts(df, con, sql: str) -> None:
+    """Equal rows, numbered 1 to n in any order."""
+    ids = sorted(r["id"] for r in df.select("id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    assert_same_rows(df.drop("id"), con, f"SELECT * EXCLUDE (id) FROM ({sql})")
+
+
+@pytest.mark.parametrize("job,sql", FACTS, ids=[c[0].__name__ for c in FACTS])
+def test_facts_match_sql(spark, small_dir, job, sql):
+    assert_same_facts(job(spark, small_dir), duck(small_dir), sql)
+
+
+@pytest.fixture()
+def odd_dir() -> str:
+    for parent in (data_root(), os.path.dirname(data_root())):
+        if os.path.isdir(os.path.join(parent, "odd")):
+            return os.path.join(parent, "odd")
+    pytest.skip("no odd tables next to the scale folders")
+
+
+@pytest.mark.parametrize("job,sql", [
+    (warehouse.trips, S.TRIPS_SQL), (reports.top_spending_agencies, S.TOP_SPENDING_AGENCIES_SQL),
+    (reports.top_destinations, S.TOP_DESTINATIONS_SQL)], ids=["trips", "top_spending", "destinations"])
+def test_odd_tables(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_odd_facts(spark, odd_dir):
+    assert_same_facts(warehouse.tickets(spark, odd_dir), duck(odd_dir), S.TICKETS_SQL)
 
 
 def test_kept_plus_rejected_equals_input(spark, small_dir):

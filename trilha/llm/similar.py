@@ -174,6 +174,7 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
     level = texts.select("key", "sketch",
                          F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed()))).alias("path"))
     sketches, small, links = texts.select("key", "sketch"), [], []
+    split = sketches  # of the texts in buckets that may be split again
     for depth in range(DEPTH):
         paths = materialize(_sampled(level))
         sizes = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter("n > 1")
@@ -182,14 +183,15 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
         large = met.filter(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             break
+        split = materialize(split.join(large.select("key").distinct(), "key", "left_semi"))
         own = F.array_intersect("sketch", "least_sketch")
-        alike = (large.join(sketches, "key")
-                 .join(sketches.withColumnsRenamed({"key": "least", "sketch": "least_sketch"}), "least")
+        alike = (large.join(split, "key")
+                 .join(split.withColumnsRenamed({"key": "least", "sketch": "least_sketch"}), "least")
                  .groupBy("path").agg(F.avg((F.size(own) >= MIN_OVERLAP * F.size("sketch")).cast("int")).alias("alike")))
         dense = F.col("alike") >= (DENSE if depth < DEPTH - 1 else 0)
         large = materialize(large.join(alike, "path"))
         links.append(large.filter(dense).select(F.col("key").alias("u"), F.col("least").alias("v")).filter("u != v"))
-        level = large.filter(~dense).select("key", "path").join(sketches, "key")
+        level = large.filter(~dense).select("key", "path").join(split, "key")
     buckets = small[0]
     for more in small[1:]:
         buckets = buckets.unionByName(more)

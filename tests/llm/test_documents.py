@@ -94,6 +94,18 @@ def test_similarity_classes_match_brute_force(spark):
     assert [r["doc_id"] for r in kept].count(903) == 1
 
 
+def test_short_texts_meet_those_with_words_more_or_less_at_the_ends(spark):
+    texts = []
+    for i in range(300):
+        own = prose(1000 + i, 9 + i % 32)
+        longer = [own + ["more"], ["more"] + own, own[1:], own[:-1]][i % 4]
+        texts += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(longer))]
+    sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for _, t in texts for w in [t.split()]]
+    want = {i: int(len(sets[i] & sets[i ^ 1]) >= 0.8 * len(sets[i] | sets[i ^ 1])) for i in range(600)}
+    got = {r["doc_id"]: r["n_links"] for r in similar.similar_classes(table(spark, texts)).collect()}
+    assert got == want and sum(want.values()) > 500
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = prose(1, 40)
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(prose(2, 30))), (3, None), (4, "too short")],

@@ -32,6 +32,7 @@ MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.99  # in buckets split DEPTH times; far higher in others
 SKETCH = 32
 SAMPLED = 1.5  # tokens that a text samples in each bucket, on average
+SCALE = 1_000_000  # of the hashes that tokens are sampled by
 DEPTH = 5
 DENSE = 0.8  # share of a large bucket that must look like its smallest text
 SMALL_BUCKET = 400
@@ -162,8 +163,11 @@ def _link_texts(table: pa.Table) -> pa.Table:
 
 
 def _sampled(rows: DataFrame) -> DataFrame:
-    """(path, key) for each token that a text samples in the bucket it is in."""
-    pick = F.filter("sketch", lambda t: F.pmod(F.xxhash64(F.col("path"), t), 100 * F.size("sketch")) < 100 * SAMPLED)
+    """(path, key) for each token that a text samples in the bucket it is in.
+
+    Hashes are held against one scale, so that what a text samples, a shorter one that shares it samples too.
+    """
+    pick = F.filter("sketch", lambda t: F.pmod(F.xxhash64(F.col("path"), t), F.lit(SCALE)) * F.size("sketch") < SCALE * SAMPLED)
     return (rows.select("key", "path", F.explode(pick).alias("token"))
             .select("key", F.xxhash64("path", "token", F.lit(1)).alias("path")))
 

@@ -38,3 +38,21 @@ def test_replies_are_ordered_and_free_of_quotes(spark):
                      ("f", 1): (1, None, "Answer"), (None, None): (0, None, ""), ("g", 2): (0, None, "Hello there\nall")}
     threads = {r["message_id"]: r["conversation"] for r in got.collect() if r["folder"] == "f"}
     assert threads[5] == threads[3] == threads[9] != threads[1]
+
+
+def test_replies_that_quote_a_part_find_their_parent(spark):
+    # messages made up for the test
+    rows = [(1, "The pump leaks.\nIt is loud too.\n\nAny advice?"), (2, "> It is loud too.\nSince when?"),
+            (3, "> Since when?\nSince May."), (4, ">> It is loud too.\n> Since when?\nThanks"), (5, "> The pump leaks.\nThanks"),
+            (6, ">> The pump leaks.\n> Thanks\nWelcome"), (7, ">> Any advice?\n> a lost message\nTry oil."),
+            (8, "Any advice?\nMy car is slow."), (9, "> Any advice?\n> My car is slow.\nSell it."),
+            (10, "> pong\nping"), (11, "> ping\npong")]
+    got = quotations.link_quotations(spark.createDataFrame([(None, i, "x", b) for i, b in rows],
+                                                           "folder string, message_id long, author string, body string"))
+    found = {r["message_id"]: r for r in got.collect()}
+    parents = {i: r["parent_id"] for i, r in found.items()}
+    assert {i: parents[i] for i in range(1, 7)} == {1: None, 2: 1, 3: 2, 4: 2, 5: 1, 6: 5}
+    assert (parents[7], parents[8], parents[9]) == (None, None, 8)
+    assert sorted([parents[10] or 0, parents[11] or 0]) in ([0, 10], [0, 11])
+    assert [found[i]["depth"] for i in range(1, 7)] == [0, 1, 2, 2, 1, 2]
+    assert len({found[i]["conversation"] for i in range(1, 7)}) == 1 and found[8]["conversation"] != found[1]["conversation"]

@@ -21,6 +21,16 @@ def test_templates_and_marked_regions_are_left_out(spark):
     assert got == want | {(20, "T\na < b"), (21, ""), (22, ""), (20, "same id")}
 
 
+def test_names_of_wrappers_do_not_hide_articles():
+    for source in ('<body class="has-sidebar"><p>Story', '<div class="layout no-sidebar"><p>Story</div>',
+                   '<article class="post comments-open"><p>Story</article>', '<body class="search"><p>Story',
+                   '<div class="widget"><p class="ad">buy</p><article class="share">Story</article></div>',
+                   '<form><nav>menu</nav><main>Story</main></form>', '<p>Story</p><div class="wide sidebar">links</div>'):
+        assert pages.main_text(pages.parse(source), set()) == "Story", source
+    teaser = pages.parse("<div><p>Story</div><aside><article>Next</article></aside>")
+    assert pages.main_text(teaser, set()) == "Story\nNext"
+
+
 def test_trees_align_in_order():
     a = pages.parse("<div><h1>x</h1><p>1</p><p>2</p></div>")
     b = pages.parse("<div><p>one</p><ul><li>q</ul><p>two</p></div>")

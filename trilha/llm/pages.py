@@ -35,10 +35,13 @@ _BLOCKS = frozenset("address article aside blockquote body center dd details dia
 _NO_CONTENT = frozenset("aside dialog footer form menu nav".split())
 _CLOSED_BY_OWN = frozenset("p li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CONTENT = frozenset("html body main article".split())
+#: Whole names; a part of one, as in ``has-sidebar``, says nothing about what the element holds.
 _NO_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
-    "search share sharing sidebar social sponsor sponsored subscribe widget".split())
+    "search share sharing sidebar social sponsor sponsored subscribe widget "
+    "cookie-banner cookie-notice main-menu main-nav nav-menu related-posts share-buttons site-footer site-nav".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -46,7 +49,9 @@ class Node:
     """A block element, or a text if it has a ``leaf`` number."""
 
     tag: str
-    content: bool = True  # not in a region marked as something else
+    above: Node | None = None
+    marked: bool = False  # as something else than content
+    content: bool = True  # neither marked nor in a marked element
     main: bool = False  # within an article
     leaf: int = -1
     children: list[Node] = field(default_factory=list)
@@ -59,16 +64,19 @@ class Page:
 
 
 def parse(source: str | None) -> Page:
-    """The block structure of a page and its texts in order; tags left open or unmatched do no harm."""
+    """The block structure of a page and its texts in order; tags left open or unmatched do no harm.
+
+    An element that holds an article or the main part is content, whatever its name.
+    """
     root = Node("")
-    stack, texts, block, at = [root], [], 0, 0
+    stack, nodes, texts, block, at = [root], [], [], 0, 0
     text = source or ""
 
     def add(piece: str) -> None:
         top = stack[-1]
         if piece.strip():
             top.children.append(Node("#", leaf=len(texts)))
-        texts.append((block, html.unescape(piece), top.content, top.main))
+        texts.append((block, html.unescape(piece), top))
 
     for token in _TOKEN.finditer(text):
         if token.start() > at:
@@ -76,7 +84,7 @@ def parse(source: str | None) -> Page:
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br":
-            texts.append((block, " ", stack[-1].content, stack[-1].main))
+            texts.append((block, " ", stack[-1]))
         if tag not in _BLOCKS:
             continue
         block += 1
@@ -88,16 +96,25 @@ def parse(source: str | None) -> Page:
         if tag in _CLOSED_BY_OWN and stack[-1].tag == tag:
             stack.pop()
         top = stack[-1]
-        main = top.main or tag in ("article", "main")
-        names = {w for m in _NAMED.findall(token[4]) for w in re.split(r"[\s_-]+", "".join(m).lower())} if "=" in token[4] else ()
-        marked = tag in _NO_CONTENT or (tag == "header" and not top.main) or not _NO_CONTENT_NAMES.isdisjoint(names)
-        node = Node(tag, top.content and not marked, main)
+        main = top.main or tag == "main"
+        if tag in ("article", "main"):
+            # an article in a marked element may be a teaser, which must not displace the rest of the page
+            main = main or not any(n.marked for n in stack)
+            for n in stack:
+                n.marked = False
+        names = {w for m in _NAMED.findall(token[4]) for w in "".join(m).lower().replace("_", "-").split()} if "=" in token[4] else ()
+        marked = tag not in _CONTENT and (tag in _NO_CONTENT or (tag == "header" and not top.main)
+                                          or not _NO_CONTENT_NAMES.isdisjoint(names))
+        node = Node(tag, top, marked, main=main)
+        nodes.append(node)
         top.children.append(node)
         if tag != "hr":
             stack.append(node)
     if at < len(text):
         add(text[at:])
-    return Page(root, texts)
+    for node in nodes:
+        node.content = node.above.content and not node.marked
+    return Page(root, [(block, piece, node.content, node.main) for block, piece, node in texts])
 
 
 def match_trees(page: Node, wrapper: Node) -> dict[int, int]:

@@ -21,6 +21,17 @@ def test_templates_and_marked_regions_are_left_out(spark):
     assert got == want | {(20, "T\na < b"), (21, ""), (22, ""), (20, "same id")}
 
 
+def test_each_layout_of_a_host_has_a_template(spark):
+    # pages made up for the test; their notices stand in plain elements
+    story = "<body><div class='top'><p>Read our terms</div><div class='story'><p>Story {0}<p>More {0}</div><div><p>All rights reserved</div>"
+    home = "<body><div class='top'><p>Choose a topic</div><table class='list'><tr><td>Topic {0}</table><div><p>Made with care</div>"
+    rows = [(i, f"http://one.example/{i}", (story if i < 3 else home).format(i)) for i in range(5)]
+    rows += [(9, "http://two.example/a", "<p>Same"), (10, "http://two.example/b", "<p>Same")]
+    got = {r["page_id"]: r["text"] for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nMore {i}" if i < 3 else f"Topic {i}" for i in range(5)} | {9: "Same", 10: "Same"}
+
+
 def test_names_of_wrappers_do_not_hide_articles():
     for source in ('<body class="has-sidebar"><p>Story', '<div class="layout no-sidebar"><p>Story</div>',
                    '<article class="post comments-open"><p>Story</article>', '<body class="search"><p>Story',

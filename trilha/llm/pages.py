@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-One page of each host serves as its wrapper.  The block structure of every other page of the
-host is aligned with it by simple tree matching: the best order-preserving match of equal
-tags, level by level.  A text that nearly all pages have at the same place belongs to the
-template; places whose text varies hold content.  Varying texts in menus, adverts and other
+Pages of a host that are built of the same sections share a layout, and one page of each layout
+serves as its wrapper.  The block structure of every other page of the layout is aligned with it by
+simple tree matching: the best order-preserving match of equal tags, level by level.  A text
+that nearly all of these pages have at the same place belongs to the template; places whose text varies hold content.  Varying texts in menus, adverts and other
 regions that are marked as such are left out too.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from trilha.session import new_work_dir, ship_package
 
-CONSTANT_SHARE = 0.9  # of a host's pages that must agree on a text of the template
-FEWEST_PAGES = 10  # of a host from which a template can be told
+CONSTANT_SHARE = 0.9  # of a layout's pages that must agree on a text of the template
+#: Opening tag of a section with its class up to the first digit, which may begin a page's own number.
+_SECTION = (r"(?i)<((?:article|aside|body|div|footer|form|header|main|nav|section|table)\b"
+            r"(?:[^>]*?\sclass\s*=\s*[\"']?[^\"'>0-9]*)?)")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -173,34 +175,38 @@ def main_text(page: Page, template: set[int]) -> str:
     return "\n".join(filter(None, map(_plain, blocks.values())))
 
 
-def _with_wrapper(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[str, Page, Page, dict]]]]:
-    """Each batch, and for each of its rows the host, the page, the host's wrapper and their alignment."""
-    wrappers: dict[str, Page] = {}
+def _with_wrapper(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[int, Page, Page, dict]]]]:
+    """Each batch, and for each of its rows the layout, the page, the layout's wrapper and their alignment."""
+    wrappers: dict[int, Page] = {}
 
     def rows(batch: pa.RecordBatch):
-        for host, source, wrapper in zip(*(batch[c].to_pylist() for c in ("host", "html", "wrapper")), strict=True):
-            if host not in wrappers:
+        for layout, source, wrapper in zip(*(batch[c].to_pylist() for c in ("layout", "html", "wrapper")), strict=True):
+            if layout not in wrappers:
                 if len(wrappers) >= 500:
                     wrappers.clear()
-                wrappers[host] = parse(wrapper)
+                wrappers[layout] = parse(wrapper)
             page = parse(source)
-            yield host, page, wrappers[host], match_trees(page.root, wrappers[host].root)
+            yield layout, page, wrappers[layout], match_trees(page.root, wrappers[layout].root)
 
     for batch in batches:
         yield batch, rows(batch)
 
 
 def _count_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of a host have the wrapper's own text at each place; place -1 counts the pages."""
-    for _, rows in _with_wrapper(batches):
-        agreed: Counter[tuple[str, int]] = Counter()
-        for host, page, wrapper, aligned in rows:
-            agreed[host, -1] += 1
-            agreed.update((host, b) for a, b in aligned.items()
-                          if _plain(page.texts[a][1]) == _plain(wrapper.texts[b][1]))
+    """How many pages of a layout have the wrapper's own text at each place; place -1 counts the pages.
+
+    Each of several equal pages counts as its share of one.
+    """
+    for batch, rows in _with_wrapper(batches):
+        agreed: defaultdict[tuple[int, int], float] = defaultdict(float)
+        for (layout, page, wrapper, aligned), copies in zip(rows, batch["copies"].to_pylist(), strict=True):
+            agreed[layout, -1] += 1 / copies
+            for a, b in aligned.items():
+                if _plain(page.texts[a][1]) == _plain(wrapper.texts[b][1]):
+                    agreed[layout, b] += 1 / copies
         yield pa.RecordBatch.from_arrays(
-            [pa.array([h for h, _ in agreed], pa.string()), pa.array([p for _, p in agreed], pa.int32()),
-             pa.array(agreed.values(), pa.int64())], ["host", "place", "pages"])
+            [pa.array([n for n, _ in agreed], pa.int64()), pa.array([p for _, p in agreed], pa.int32()),
+             pa.array(agreed.values(), pa.float64())], ["layout", "place", "pages"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +214,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for (_, page, _, aligned), constant in zip(rows, batch["constant"].to_pylist(), strict=True):
             fixed = set(constant or ())
-            texts.append(main_text(page, {a for a, b in aligned.items() if b in fixed}))
+            # a page that is like the others throughout is a near-copy, not a template
+            texts.append(main_text(page, {a for a, b in aligned.items() if b in fixed}) or main_text(page, set()))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
@@ -223,24 +230,31 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html).
 
-    A null or empty page has an empty text.  Pages without a host share one wrapper, and
-    repeated rows give equal results.  Hosts of under ``FEWEST_PAGES`` pages have no template, so all
+    A null or empty page has an empty text.  Pages without a host count as one host, and
+    repeated rows give equal results.  A layout of a single page has no template, so all
     that is not marked as something else counts as content.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
-    hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    chosen = _stored(hosted.filter("html != ''").groupBy("host").agg(F.min("page_id").alias("page_id")), "wrapper-pages")
-    wrappers = _stored(hosted.join(chosen, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("wrapper")),
+    sections = F.array_sort(F.array_distinct(F.regexp_extract_all("html", F.lit(_SECTION), F.lit(1))))
+    hosted = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+              .withColumn("layout", F.xxhash64(host, sections)).withColumn("digest", F.xxhash64("html")))
+    alike = _stored(hosted.filter("html != ''").groupBy("layout", "digest")
+                    .agg(F.min("page_id").alias("page_id"), F.count("*").alias("copies")), "page-layouts")
+    chosen = _stored(alike.groupBy("layout").agg(F.min(F.struct("page_id", "digest"))["digest"].alias("digest")), "wrapper-pages")
+    wrappers = _stored(hosted.join(chosen, ["layout", "digest"]).groupBy("layout").agg(F.min("html").alias("wrapper")),
                        "wrappers")
-    counts = (hosted.select("host", "html").join(wrappers, "host")
-              .mapInArrow(_count_agreement, "host string, place int, pages long")
-              .groupBy("host", "place").agg(F.sum("pages").alias("pages")))
-    # one row per host, with a place per text of its wrapper
-    places = counts.groupBy("host").agg(F.max(F.when(F.col("place") < 0, F.col("pages"))).alias("all"),
-                                        F.collect_list(F.struct("place", "pages")).alias("places"))
-    agreed = F.filter("places", lambda p: (p["place"] >= 0) & (p["pages"] >= CONSTANT_SHARE * F.col("all")))
-    constant = places.filter(F.col("all") >= FEWEST_PAGES).select("host", agreed["place"].alias("constant"))
-    induced = _stored(wrappers.join(constant, "host", "left"), "wrappers")
-    return (hosted.join(induced, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
+    repeated = _stored(alike.filter("copies > 1").select("layout", "digest", "copies"), "repeated-pages")
+    counts = (hosted.select("layout", "digest", "html").join(wrappers, "layout").join(repeated, ["layout", "digest"], "left")
+              .select("layout", "html", "wrapper", F.coalesce("copies", F.lit(1)).alias("copies"))
+              .mapInArrow(_count_agreement, "layout long, place int, pages double")
+              .groupBy("layout", "place").agg(F.sum("pages").alias("pages")))
+    # one row per layout, with a place per text of its wrapper
+    places = counts.groupBy("layout").agg(F.max(F.when(F.col("place") < 0, F.col("pages"))).alias("all"),
+                                          F.collect_list(F.struct("place", "pages")).alias("places"))
+    agreed = F.filter("places", lambda p: (p["place"] >= 0) & (p["pages"] >= CONSTANT_SHARE * F.col("all") - 1e-6))
+    constant = places.filter(F.col("all") > 1.5).select("layout", agreed["place"].alias("constant"))  # two pages or more
+    induced = _stored(wrappers.join(constant, "layout", "left"), "wrappers")
+    return (hosted.drop("digest").join(induced, "layout", "left")
+            .mapInArrow(_extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -145,6 +145,20 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secrets.redact_secrets(docs).count() == docs.count()
 
 
+def test_named_values_of_any_form_are_masked(spark):
+    # credentials made up for the test
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    texts = {1: ("log in with password=Winter2024, please", "log in with password=[SECRET], please"),
+             2: ('{"pwd": "a b!", "user": "a b"}', '{"pwd": "[SECRET]", "user": "a b"}'),
+             3: ("Secret: p@ss;w0rd!\nnext", "Secret: [SECRET]\nnext"),
+             4: (f"see http://x.example/{key} or token = {key}", None), 5: ("a token of love", "a token of love"),
+             6: ("password=a and a cat", "password=[SECRET] and a cat")}
+    docs = table(spark, [(i, t) for i, (t, _) in texts.items()] + [(20 + i, f"call {10**15 + i} now") for i in range(20)])
+    got = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert {i: got[i] for i in texts if i != 4} == {i: t for i, (_, t) in texts.items() if i != 4}
+    assert key not in got[4] and got[4].endswith("token = [SECRET]") and got[25] == f"call {10**15 + 5} now"
+
+
 def test_length_histogram_answers_every_limit(spark):
     sizes = [0, 3, 3, 8, 20, 20, 21]
     got = lengths.length_histogram(spark.createDataFrame([(n,) for n in sizes], "n_tokens long")).collect()

@@ -1,6 +1,7 @@
 """Finds credentials in texts and tells them from harmless strings with a random forest.
 
-Candidates are runs of 16 or more key characters with a digit.  The forest sees a
+Candidates are runs of 16 or more key characters with a digit, and whatever is assigned to a
+name such as password.  Each occurrence is judged by its own neighbours.  The forest sees a
 candidate's length, its changes between letters, digits and cases, how much of it
 dictionary words cover, whether it lies in a path, and the words before it.  It is trained
 on labelled findings; :func:`label_by_format` labels those whose form leaves no doubt.
@@ -17,13 +18,21 @@ from pyspark.sql import functions as F
 
 from trilha.operators.keys import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+_-]*[0-9])[A-Za-z0-9/+_-]{16,}={0,2}"
+#: Words that name a credential, and what may stand between one and its value.
+_NAMES = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+_ASSIGNED = r"""["']?\s{0,2}[:=]>?\s{0,2}["']?"""
+#: A value in quotes ends with them, any other at white space, without the punctuation of a sentence.
+_VALUE = (rf"""(?<=[:=][>\s"']{{0,4}})(?=[^\s"'>])(?<=(?i:{_NAMES}){_ASSIGNED})"""
+          r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|\S*[^\s"'.,;)\]}>])""")
+_KEY = r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+_-]*[0-9])[A-Za-z0-9/+_-]{16,}={0,2}"
+CANDIDATE = f"(?:{_VALUE}|{_KEY})"
 CONTEXT = 40  # characters before a candidate in which its neighbours are looked for
 DICTIONARY_WORDS = 1_000
 TRAINING_FINDINGS = 20_000  # most labelled findings that the forest is fitted on
 MASK = "[SECRET]"
-#: Words that name a credential, and prefixes of issued keys.
-_NAMED = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\W{0,4}$"
+DISTINCTIVE = r"^(?=.*[0-9]).{8,}$"  # secrets that are masked wherever they stand; others could be parts of words
+#: The end of a text before a named credential, and prefixes of issued keys.
+_NAMED = rf"(?i){_NAMES}(?:\W{{0,4}}|{_ASSIGNED})$"
 _ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-"
 _NUMBERS = ["length", "transitions", "coverage", "digits", "slashes", "in_path"]
 
@@ -41,13 +50,25 @@ def _removed(column: Column, pattern: str) -> Column:
     return F.length(column) - F.length(F.regexp_replace(column, pattern, ""))
 
 
+def _matches() -> Column:
+    """The candidates of ``text`` in order."""
+    return F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+
+
+def _gaps() -> Column:
+    """The text before each candidate, back to the one before it, and the text after the last."""
+    return F.split("text", CANDIDATE, -1)
+
+
 def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
-    """(doc_id, candidate, before, and the figures the forest uses), one row per distinct candidate of a text."""
-    found = (docs.select("doc_id", "text", F.explode(F.array_distinct(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-        .withColumn("at", F.position("candidate", "text"))
-        .withColumn("first", F.greatest(F.lit(1), F.col("at") - CONTEXT))
-        .select("doc_id", "candidate", F.substring("text", F.col("first"), F.col("at") - F.col("first")).alias("before")))
+    """(doc_id, candidate, before, and the figures the forest uses), one row per candidate of a text and words before it."""
+    def occurrence(match: Column, i: Column) -> Column:
+        earlier = F.coalesce(F.concat(F.get("gaps", i - 1), F.get("matches", i - 1)), F.lit(""))
+        return F.struct(match.alias("candidate"), F.right(F.concat(earlier, F.get("gaps", i)), F.lit(CONTEXT)).alias("before"))
+
+    found = (docs.filter(F.col("text").rlike(CANDIDATE)).select("doc_id", _matches().alias("matches"), _gaps().alias("gaps"))
+             .select("doc_id", F.explode(F.array_distinct(F.transform("matches", occurrence))).alias("o"))
+             .select("doc_id", "o.candidate", "o.before"))
     c = F.col("candidate")
     changes = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     covered = _removed(F.lower(c), "|".join(sorted(words, key=lambda w: (-len(w), w)))) if words else F.lit(0)
@@ -107,10 +128,12 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
     """
     secrets = (find_secrets(docs, labelled).filter("is_secret").groupBy(F.col("doc_id").alias("own_id"))
                .agg(F.collect_set("candidate").alias("own_secrets")))
-    longest_first = F.array_sort("own_secrets", lambda a, b: F.length(b) - F.length(a))
+    own = F.coalesce("own_secrets", F.array().cast("array<string>"))
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    redacted = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col("text"),
-                           lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    shown = F.transform(_matches(), lambda match: F.when(F.array_contains(own, match), F.lit(MASK)).otherwise(match))
+    masked = F.array_join(F.flatten(F.zip_with(_gaps(), shown, lambda gap, match: F.array(gap, F.coalesce(match, F.lit(""))))), "")
+    longest_first = F.array_sort(F.filter(own, lambda secret: secret.rlike(DISTINCTIVE)), lambda a, b: F.length(b) - F.length(a))
+    redacted = F.aggregate(longest_first, masked, lambda text, secret: F.replace(text, secret, F.lit(MASK)))
     held = docs.filter(suspect)
     clean = held.join(secrets, held["doc_id"].eqNullSafe(secrets["own_id"]), "left").withColumn("text", redacted)
     return docs.filter(~suspect).unionByName(clean.select(*[held[c] if c != "text" else "text" for c in docs.columns]))

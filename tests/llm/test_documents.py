@@ -106,6 +106,14 @@ def test_short_texts_meet_those_with_words_more_or_less_at_the_ends(spark):
     assert got == want and sum(want.values()) > 500
 
 
+def test_rows_of_one_id_are_judged_by_their_own_text(spark):
+    copied, alone, other = (" ".join(prose(i, 40)) for i in (1, 2, 3))
+    rows = [(1, copied), (2, copied + " more"), (2, alone), (3, other), (3, copied), (4, other), (5, alone), (-1, copied), (-1, copied)]
+    kept = similar.one_per_class(table(spark, rows)).collect()
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in kept) == sorted(
+        [(1, copied), (2, alone), (3, other), (-1, copied), (-1, copied)])
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = prose(1, 40)
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(prose(2, 30))), (3, None), (4, "too short")],

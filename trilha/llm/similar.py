@@ -85,6 +85,13 @@ def _sketches(batches):
             ["doc_id", "key", "size", "sketch"])
 
 
+def _with_text_keys(batches):
+    """Every row with the key of its text."""
+    for batch in batches:
+        for sketched in _sketches([batch]):
+            yield pa.RecordBatch.from_arrays([*batch.columns, sketched["key"]], [*batch.schema.names, "text_key"])
+
+
 def _first_neighbours(linked: np.ndarray) -> np.ndarray:
     """The smallest member of each row's connected group in a symmetric matrix of links."""
     roots = np.arange(len(linked))
@@ -255,6 +262,11 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     included.  Texts of under five words equal only themselves.  Null and blank texts, and
     rows without a doc_id, link to nothing.
     """
+    return _classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """Like :func:`similar_classes`, with the key of each text and whether the row names its class (``first``)."""
     ship_package(docs.sparkSession)
     slim = materialize(docs.select("doc_id", "text").mapInArrow(
         _sketches, "doc_id long, key long, size long, sketch array<int>"))
@@ -270,26 +282,39 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     groups = connected_components(exact.select(F.col("key").alias("id")).distinct(),
                                   exact.select(F.col("key").alias("u"), F.col("root").alias("v")))
     named = groups.join(members.select(F.col("key").alias("id"), "doc_id"), "id")
-    classes = named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
-    linked = (classes.select(F.col("id").alias("key"), "class_id")
+    classes = named.join(named.groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("least")), "component")
+    linked = (classes.select(F.col("id").alias("key"), F.col("least.doc_id").alias("class_id"), F.col("least.id").alias("class_key"))
               .join(exact.groupBy("key").agg(F.sum("links").alias("links")), "key"))
     every = (texts.select("key", F.col("doc_id").alias("first_id"), "copies").join(linked, "key", "left")
              .select("key", F.coalesce("class_id", "first_id").alias("class_id"),
+                     F.coalesce("class_key", "key").alias("class_key"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (slim.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.col("key"))).join(every, "key", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("doc_id", "key", F.coalesce((F.col("class_key") == F.col("key")) & (F.col("class_id") == F.col("doc_id")),
+                                                F.lit(True)).alias("first"),
+                    F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one that names it.
 
-    A doc_id that occurs in several rows keeps one row of each distinct text.
+    Rows that share a doc_id are judged each by its own text; of copies among them one stays.
     """
-    classes = materialize(similar_classes(docs))
-    dropped = (classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")).filter("class_id < doc_id")
-               .select("doc_id"))
+    classes = materialize(_classes(docs))
+    ids = materialize(classes.filter("doc_id is not null").groupBy("doc_id")
+                      .agg(F.max("first").alias("stays"), F.count("*").alias("n")).filter("not stays or n > 1"))
+    dropped, repeated = ids.filter("not stays").select("doc_id"), ids.filter("stays").select("doc_id")
     suspects = _may_be_in(docs, dropped, "left_semi").join(dropped, "doc_id", "left_anti").select(docs.columns)
-    kept = _may_be_in(docs, dropped, "left_anti").unionByName(suspects)
-    repeated = classes.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    kept = _may_be_in(docs, dropped, "left_anti").select(docs.columns).unionByName(suspects)
+    if repeated.isEmpty():
+        return kept
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    firsts = classes.filter("first").select(F.col("doc_id").alias("first_id"), "key").distinct()
+    named = kept.filter("doc_id is not null")
+    own = (_may_be_in(named, repeated, "left_semi").select(docs.columns)
+           .mapInArrow(_with_text_keys, f"{fields}, text_key long"))
+    own = (own.join(firsts, (own["doc_id"] == firsts["first_id"]) & own["text_key"].eqNullSafe(firsts["key"]), "left_semi")
+           .withColumn("text_key", F.coalesce("text_key", F.xxhash64("text"))).dropDuplicates(["doc_id", "text_key"]))
+    return (_may_be_in(named, repeated, "left_anti").select(docs.columns)
+            .unionByName(kept.filter("doc_id is null")).unionByName(own.select(docs.columns)))

@@ -260,3 +260,26 @@ def test_kmeans_with_fewer_distinct_points_than_k(spark):
     labels, centres, cost = C.kmeans(df, "key", 5)
     assert partition(labels.collect(), keys) == {frozenset({0, 1}), frozenset({2}), frozenset({3})}
     assert cost == 0.0 and len(centres) == 3
+
+
+def test_bisecting_goes_on_after_a_split_that_moves_nothing(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from trilha.operators import cluster as operators
+    real, calls = operators.KMeans, []
+
+    class OneSided:
+        def fit(self, members):
+            return self
+
+        def transform(self, members):
+            return members.withColumn("side", F.lit(0))
+
+    def second_fails(**options):
+        calls.append(options)
+        return OneSided() if len(calls) == 2 else real(**options)
+
+    monkeypatch.setattr(operators, "KMeans", second_fails)
+    points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [20.0]), (4, [23.0])], "id long, vec array<double>")
+    labels = {r["id"]: r["cluster"] for r in operators.bisecting_kmeans(points, "id", 3)[0].collect()}
+    assert len(set(labels.values())) == 3 and labels[3] == labels[4]

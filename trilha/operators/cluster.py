@@ -69,9 +69,9 @@ def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200,
     stats = _split_stats(data.join(labels, key))
     if on_split:
         on_split(1, labels, stats)
-    step = 0
+    step, whole = 0, set()  # clusters that a split left on one side
     while len(stats) < k:
-        divisible = stats[(stats["size"] >= 2) & (stats["within"] > 0)]
+        divisible = stats[(stats["size"] >= 2) & (stats["within"] > 0) & ~stats["cluster"].isin(whole)]
         if divisible.empty:
             break
         target = int(divisible.sort_values(["within", "cluster"], ascending=[False, True]).iloc[0]["cluster"])
@@ -82,13 +82,15 @@ def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200,
         new_id = int(stats["cluster"].max()) + 1
         moved = (model.transform(members).filter(F.col("side") == 1)
                  .select(key, F.lit(new_id).alias("_new")))
-        labels = materialize(labels.join(moved, key, "left")
-                             .select(key, F.coalesce("_new", "cluster").cast("int").alias("cluster")))
-        changed = _split_stats(data.join(labels.filter(F.col("cluster").isin(target, new_id)), key))
-        stats = pd.concat([stats[stats["cluster"] != target], changed], ignore_index=True)
+        split = materialize(labels.join(moved, key, "left")
+                            .select(key, F.coalesce("_new", "cluster").cast("int").alias("cluster")))
+        changed = _split_stats(data.join(split.filter(F.col("cluster").isin(target, new_id)), key))
         step += 1
         if len(changed) < 2:
-            break
+            whole.add(target)
+            continue
+        labels = split
+        stats = pd.concat([stats[stats["cluster"] != target], changed], ignore_index=True)
         if on_split:
             on_split(len(stats), labels, stats)
     centres = [list(map(float, c)) for c in stats.sort_values("cluster")["centroid"]]

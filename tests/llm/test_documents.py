@@ -140,6 +140,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_copies_do_not_displace_the_other_texts_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 20)
+    rows = [(i, " ".join(prose(i, 12))) for i in range(20)] + [(100 + i, "copied text") for i in range(4000)]
+    assert len(language.train(table(spark, rows)).languages) == language.CENTROIDS
+
+
 def test_secrets_are_masked_and_numbers_stay(spark):
     # credentials made up for the test
     rng = random.Random(3)

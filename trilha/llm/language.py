@@ -22,7 +22,7 @@ from trilha.session import ship_package
 
 BUCKETS = 4096
 CENTROIDS = 4  # per language
-SAMPLE = 2_000  # documents of each language, on average, that its centroids are fitted on
+SAMPLE = 2_000  # distinct texts of each language, on average, that its centroids are fitted on
 MIN_COSINE = 0.25
 UNKNOWN = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -75,11 +75,13 @@ def train(docs: DataFrame) -> Model:
     """Learn from the ``text`` and ``lang`` of all rows of ``docs`` that have both.
 
     Document frequencies are counted over every row.  The centroids are fitted on a sample of
-    about ``SAMPLE`` rows per language, chosen by a hash of the text.
+    about ``SAMPLE`` distinct texts per language, chosen by a hash of the text.
     """
     ship_package(docs.sparkSession)
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
+    counted = (known.groupBy("lang", F.xxhash64("text").alias("digest")).agg(F.count("*").alias("copies"))
+               .groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect())  # one row per language
+    sizes = {r["lang"]: r["texts"] for r in counted}
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
@@ -89,7 +91,7 @@ def train(docs: DataFrame) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["bucket", "documents"])
 
     idf = np.zeros(BUCKETS, dtype=np.float32)
-    n_all = sum(sizes.values())
+    n_all = sum(r["rows"] for r in counted)
     for bucket, n in (known.select("text").mapInArrow(frequencies, "bucket long, documents long")
                       .groupBy("bucket").agg(F.sum("documents")).collect()):
         idf[bucket] = np.log((1 + n_all) / (1 + n)) + 0.1
@@ -104,7 +106,7 @@ def train(docs: DataFrame) -> Model:
         return Model([], np.zeros((0, BUCKETS), dtype=np.float32), idf)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, SAMPLE / n) * 1e6))])
     found = (known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")))
-             .groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>").collect())
+             .dropDuplicates(["lang", "text"]).groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>").collect())
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
     return Model([r["lang"] for r in found], np.array([r["centroid"] for r in found], dtype=np.float32), idf)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, language, lengths, mixing, pages, quality, repeats, secrets, similar
+from trilha.llm import audit, decontaminate, language, lengths, mixing, pages, quality, repeats, reputation, secrets, similar
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document loses to passages of earlier documents, and the digest of what is left."""
     left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language, in every order of the filters."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    fails = {"A": F.size(words) < 100,  # short
+             "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),  # repetitive
+             "C": 100 * capitals > 10 * F.length(text),
+             "D": text.rlike("[#$%&*|]")}
+    return audit.audit_filters(_table(spark, data_dir, "documents"), F.col("lang"), fails, _table(spark, data_dir, "labels"),
+                               repeats="E")
+
+
+#: Hosts and paths that are judged without looking at their reputation.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to read, by their address.
+
+    The first number in a page's path is that of its document, whose labels say whether the page is good.
+    """
+    pages_ = _table(spark, data_dir, "pages").select("page_id", "url")
+    url = F.col("url")
+    number = F.expr("try_cast(regexp_extract(path, '/([0-9]+)', 1) as long)")
+    numbered = (pages_.select(reputation.host_of(url).alias("host"), reputation.path_of(url).alias("path"))
+                .groupBy("host", number.alias("doc_id")).agg(F.count("*").alias("n")))
+    good = (_table(spark, data_dir, "labels").groupBy("doc_id")
+            .agg(F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("long")).alias("good")))
+    labelled = numbered.join(good.filter("good is not null"), "doc_id").select("host", "n", (F.col("n") * F.col("good")).alias("good"))
+    return reputation.judge_urls(pages_, labelled, URL_RULES)

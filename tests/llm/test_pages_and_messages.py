@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from trilha.llm import pages, quotations
 
 
@@ -42,11 +46,66 @@ def test_names_of_wrappers_do_not_hide_articles():
     assert pages.main_text(teaser, set()) == "Story\nNext"
 
 
+def aligned_texts(a, b):
+    a, b = pages.parse(a), pages.parse(b)
+    return {a.texts[i][0]: b.texts[j][0] for i, j in pages.Matcher().align(a, b).items()}
+
+
 def test_trees_align_in_order():
-    a = pages.parse("<div><h1>x</h1><p>1</p><p>2</p></div>")
-    b = pages.parse("<div><p>one</p><ul><li>q</ul><p>two</p></div>")
-    texts = {a.texts[i][1]: b.texts[j][1] for i, j in pages.match_trees(a.root, b.root).items()}
-    assert texts == {"1": "one", "2": "two"}
+    assert aligned_texts("<div><h1>x</h1><p>1</p><p>2</p></div>", "<div><p>one</p><ul><li>q</ul><p>two</p></div>") == {"1": "one", "2": "two"}
+
+
+def match_size(a, b):
+    """Simple tree matching as defined, for trees of (tag, children)."""
+    if a[0] != b[0]:
+        return 0
+    best = [[0] * (len(b[1]) + 1) for _ in range(len(a[1]) + 1)]
+    for i, x in enumerate(a[1], 1):
+        for j, y in enumerate(b[1], 1):
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + match_size(x, y))
+    return 1 + best[-1][-1]
+
+
+@pytest.mark.parametrize("cells", [1, 6, pages.MATCH_CELLS])
+def test_matches_are_the_largest(monkeypatch, cells):
+    monkeypatch.setattr(pages, "MATCH_CELLS", cells)  # long lists are matched in parts
+    rng = random.Random(cells)
+
+    def tree(depth):
+        return rng.choice(["div", "ul", "section"]), [tree(depth - 1) for _ in range(rng.randrange(5) if depth else 0)]
+
+    def page_of(node):
+        return f"<{node[0]}>" + "".join(map(page_of, node[1])) + f"</{node[0]}>"
+
+    matcher = pages.Matcher()
+    for _ in range(150):
+        trees = [("", [tree(2) for _ in range(rng.randrange(1, 6))]) for _ in range(2)]
+        a, b = (matcher.shapes(pages.parse("".join(map(page_of, t[1])))) for t in trees)
+        if a[0] != b[0]:
+            matcher._compare(a[0], b[0])
+        assert matcher._match_size(a[0], b[0]) == match_size(*trees)
+
+
+def test_large_and_broken_pages_take_little_time():
+    deep = "<div>" * 1200 + "Story" + "</div>" * 1200
+    assert aligned_texts(deep, deep.replace("Story", "Other")) == {"Story": "Other"}
+    assert aligned_texts(deep, "<div>" * 3000 + "Other") == {}
+    long = [f"<p>{i}</p>" + "<ul><li>x</ul>" * (i % 7 == k) for k in (0, 3) for i in range(20_000)]
+    assert len(aligned_texts("".join(long[:20_000]), "<h1>top</h1>" + "".join(long[20_000:]))) > 10_000
+    for source in ("<a " * 50_000, "<a href=\"" * 50_000, "<p class='" * 50_000 + ">", "</b></i>" * 50_000, "<!-- " * 50_000):
+        pages.parse(source)
+
+
+def test_odd_quotes_leave_no_markup():
+    for source in ('<p title="5" tall">Story', "<p title='>'>Story", '<p title = "a>b" class=x>Story', '<p title="open>Story</p>',
+                   "<p title=it's>Story", "<p =>Story"):
+        assert pages.main_text(pages.parse(source), set()) == "Story", source
+
+
+def test_articles_keep_an_opening_that_they_share(spark):
+    rows = [(i, f"http://one.example/{i}", f"<div>All news</div><article><p>As told before<p>Story {i}</article>") for i in range(4)]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r["page_id"], r["text"]) for r in got} == {(i, f"As told before\nStory {i}") for i in range(4)}
 
 
 def test_replies_are_ordered_and_free_of_quotes(spark):

@@ -103,10 +103,10 @@ def test_load_writes_quarantine(spark, small_dir, scratch):
 
 
 def test_append_continues_ids_and_is_idempotent(spark, small_dir):
-    from trilha.sources.exports import read_raw_exports
-    from trilha.sources.feeds import read_table
+    from trilha.sources.exports import read_export
+    from trilha.sources.feeds import TRIP_COLUMNS, read_table
     wh = warehouse_from(spark, small_dir)
-    records, _ = read_raw_exports(read_table(spark, small_dir, "export_chunks"))
+    records, _ = read_export(read_table(spark, small_dir, "export_chunks"), TRIP_COLUMNS)
     raw = records.drop("file_name")
     first = M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado, raw)
     top = wh.viagem.agg(F.max("id")).first()[0]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trilha.jobs import maintenance
 from trilha.operators.sampling import sample_n
 from trilha.plans.mining import CORPUS_COLUMN, read_corpus, write_corpus
-from trilha.sources.exports import read_raw_exports, split_record
+from trilha.sources import exports
+from trilha.sources.exports import file_chunks, read_export, split_record
 from trilha.sources.feeds import TRIP_COLUMNS
 from trilha.streaming.rules import clamp_stream, run_clamp_stream
 
@@ -43,7 +44,7 @@ def test_export_chunks_match_whole_file_parse(spark, chunk_size):
     data = make_file()
     chunks = [(i, "f.csv", i, data[o:o + chunk_size]) for i, o in enumerate(range(0, len(data), chunk_size))]
     df = spark.createDataFrame(chunks, "chunk_id long, file_name string, chunk_no int, content binary")
-    good, bad = read_raw_exports(df)
+    good, bad = read_export(df, TRIP_COLUMNS)
     want, want_bad = brute_records(data)
     got = sorted(tuple(r[c] for c in TRIP_COLUMNS) for r in good.collect())
     assert got == sorted(tuple(r) for r in want)
@@ -78,24 +79,27 @@ def test_stream_restart_has_no_loss_or_duplicates(spark, small_dir, scratch):
     assert spark.read.parquet(first.rows_path).filter(F.col("valor") < 0).count() == 0
 
 
-def test_read_feed_csv_latin1_quotes_and_line_breaks(spark, scratch):
-    from trilha.sources.feeds import PAYMENT_COLUMNS, read_feed_csv
-    # made-up payment export for the test: accented header with a trailing space, quoted ';' and a line break
-    header = ";".join(f'"Código {i} "' for i in range(10))
-    rows = ['"000000000001";"1/22";"26000";"Ministério; da Educação";"26532";"Escola";"110733";'
-            '"Coordenação\r\nCentral";"Diárias";"1234,50"',
-            '"000000000002";"2/22";"26000";"";"26532";"Escola";"110733";"U";"Restituição";"-3,00"']
-    path = os.path.join(scratch, "pagamentos.csv")
-    with open(path, "wb") as f:
-        f.write(("\r\n".join([header] + rows) + "\r\n").encode("latin-1"))
-    df = read_feed_csv(spark, path, "payment")
-    assert df.columns == PAYMENT_COLUMNS
-    got = {r["id_processo"]: r for r in df.collect()}
-    assert len(got) == 2
-    assert got["000000000001"]["nome_orgao_superior"] == "Ministério; da Educação"
-    assert got["000000000001"]["nome_unidade_gestora_pagadora"] == "Coordenação\nCentral"
-    assert got["000000000001"]["tipo_pagamento"] == "Diárias"
-    assert got["000000000002"]["nome_orgao_superior"] is None
+@pytest.mark.parametrize("split_bytes,chunk_bytes", [(300, 100), (5_000, 700), (10**8, 10**6)])
+def test_a_file_is_read_by_many_tasks_alike(spark, scratch, monkeypatch, split_bytes, chunk_bytes):
+    monkeypatch.setattr(exports, "CHUNK_BYTES", chunk_bytes)
+    data = make_file()
+    os.mkdir(f"{scratch}/trip.csv")
+    for name, own in (("a.csv", data), ("b.csv", data.removesuffix(b"\r\n"))):
+        with open(f"{scratch}/trip.csv/{name}", "wb") as f:
+            f.write(own)
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        chunks = file_chunks(spark, f"{scratch}/trip.csv")
+        assert split_bytes > 10**6 or chunks.rdd.getNumPartitions() > 2
+        good, bad = read_export(chunks, TRIP_COLUMNS)
+        want, want_bad = brute_records(data)
+        assert sorted(tuple(r[c] for c in TRIP_COLUMNS) for r in good.collect()) == sorted([tuple(r) for r in want] * 2)
+        assert bad.count() == 2 * want_bad
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def test_corpus_identities_are_dense_unique_and_content_based(spark):

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from trilha.jobs.warehouse import table_store, warehouse_from
 from trilha.plans import maintenance as M
+from trilha.plans import warehouse as W
 from trilha.session import is_folder, new_work_dir, shared_root
-from trilha.sources.exports import read_raw_exports
-from trilha.sources.feeds import FEED_TABLES, read_table
+from trilha.sources.exports import read_export
+from trilha.sources.feeds import FEED_COLUMNS, FEED_TABLES, TRIP_COLUMNS, Feeds, read_table
+from trilha.sources.tables import TableStore
 from trilha.streaming.rules import run_clamp_stream
 
 
@@ -25,6 +27,28 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.load_warehouse(wh, wh.store.root, wh.store.load_id)
 
 
+#: The table that each feed's rows are loaded into.
+FACT_TABLES = {"trip": "viagem", "ticket": "passagem", "leg": "trecho", "payment": "pagamento"}
+
+
+def load_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse from the CSV exports of a folder: ``trip.csv``, ``ticket.csv``, ``leg.csv`` and ``payment.csv``.
+
+    Reports (table_name, row_count, rejected): the rows written to each table, and for the tables that
+    rows of a feed go to the number of that feed's records that were left out.  Running it again resumes.
+    """
+    store = TableStore(spark, f"{shared_root(spark)}/trilha-warehouse",
+                       M.load_id_for(spark, folder, [f"{feed}.csv" for feed in FEED_COLUMNS]))
+    counts = M.load_warehouse(W.Warehouse(Feeds.from_exports(spark, folder, store), store), store.root, store.load_id)
+    rejects = store.read(M.QUARANTINE_TABLE).select("feed")
+    for feed in FEED_COLUMNS:
+        rejects = rejects.unionByName(store.read(f"{feed}_malformed").select(F.lit(feed).alias("feed")))
+    left_out = {r["feed"]: r["n"] for r in rejects.groupBy("feed").agg(F.count("*").alias("n")).collect()}
+    fed = {table: left_out.get(feed, 0) for feed, table in FACT_TABLES.items()}
+    rows = [(r["table_name"], r["row_count"], fed.get(r["table_name"])) for r in counts.collect()]  # ten rows
+    return spark.createDataFrame(rows, "table_name string, row_count long, rejected long")
+
+
 def delete_trips_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the trips that did not take place, with their tickets, legs and payments."""
     wh = warehouse_from(spark, data_dir)
@@ -64,7 +88,7 @@ def apply_service_fee_integer_percent(spark: SparkSession, data_dir: str) -> Dat
 
 def read_raw_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw exports; malformed ones are written to a table of their own."""
-    records, rejects = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
+    records, rejects = read_export(read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)
     table_store(spark, data_dir, "export_chunks").table("export_rejects", lambda: rejects)
     return records
 
@@ -80,7 +104,7 @@ def append_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @cache
     def grown() -> M.Appended:
-        records, _ = read_raw_exports(read_table(spark, data_dir, "export_chunks"))
+        records, _ = read_export(read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)
         return M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado,
                               records.drop("file_name"))
 

@@ -26,7 +26,7 @@ def warehouse_from(spark: SparkSession, data_dir: str) -> W.Warehouse:
 def table_store(spark: SparkSession, data_dir: str, *more: str) -> TableStore:
     """Where the tables made from a delivery's feeds, and from ``more`` of its tables, are kept while those stay the same."""
     return TableStore(spark, f"{shared_root(spark)}/trilha-warehouse",
-                      load_id_for(spark, data_dir, [*FEED_TABLES.values(), *more]))
+                      load_id_for(spark, data_dir, [f"{name}.parquet" for name in (*FEED_TABLES.values(), *more)]))
 
 
 def _parsed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

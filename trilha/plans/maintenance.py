@@ -211,14 +211,15 @@ def append_trips(cargo: DataFrame, funcao: DataFrame, servidor: DataFrame, viage
     return Appended(cargo2, funcao2, servidor2, viagem.unionByName(added), added)
 
 
-def load_id_for(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(FEED_TABLES.values())) -> str:
+def load_id_for(spark: SparkSession, data_dir: str,
+                files: Sequence[str] = tuple(f"{table}.parquet" for table in FEED_TABLES.values())) -> str:
     """A load id for a delivery folder: its path plus the size and time of its files."""
     jvm = spark.sparkContext._jvm
     parts = [data_dir, str(TABLES_VERSION)]
-    for feed in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{feed}.parquet")
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(path)
         status = fs.getFileStatus(path)
-        parts.append(f"{feed}:{summary.getLength()}:{status.getModificationTime()}")
+        parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
     return fingerprint(*parts)

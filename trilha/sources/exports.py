@@ -1,16 +1,17 @@
-"""Raw trip exports delivered as byte chunks of ';'-separated Latin-1 files.
+"""Raw ';'-separated Latin-1 exports, read in parallel however large one file is.
 
-A file is its chunks in ``chunk_no`` order; chunks cut through records and
+An export arrives as files or as a table of byte chunks; chunks cut through records and
 characters at any byte.  The reader never gathers a whole file in one place:
 
-1. per chunk, count the quote bytes; a running count over the chunk numbers of a
+1. files are read by byte ranges and packed into chunks of whole lines, numbered by their place in the file;
+2. per chunk, count the quote bytes; a running count over the chunk numbers of a
    file (a window over chunk metadata only, not content) tells whether each chunk
    starts inside a quoted value;
-2. per chunk, find the line feeds outside quotes (vectorised over the bytes) and
+3. per chunk, find the line feeds outside quotes (vectorised over the bytes) and
    cut the chunk into a head, complete records and a tail;
-3. stitch the pieces of records that cross chunk boundaries by grouping on the
+4. stitch the pieces of records that cross chunk boundaries by grouping on the
    chunk where each record starts (a group holds one record);
-4. split each record into fields (quoted ';', doubled quotes and line breaks
+5. split each record into fields (quoted ';', doubled quotes and line breaks
    belong to the value; an empty field is null).
 
 Latin-1 maps every byte to one character, so cutting at any byte is safe.
@@ -24,25 +25,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trilha.session import ship_package
-from trilha.sources.feeds import TRIP_COLUMNS
 
 QUOTE = 0x22
 LINE_FEED = 0x0A
+CHUNK_BYTES = 1 << 20
 
 _PIECE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
-    T.StructField("chunk_no", T.IntegerType()),
+    T.StructField("chunk_no", T.LongType()),
     T.StructField("piece", T.StringType()),    # head, record, tail or middle
     T.StructField("seq", T.IntegerType()),
     T.StructField("text", T.StringType()),
 ])
 
 
+def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of whole lines; a chunk's number is its place in the file, or a little less, in the order of the file."""
+    file, block, place, lines, size = None, None, 0, [], 0
+
+    def chunk() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([file]), pa.array([place], pa.int64()), pa.array([b"\n".join(lines) + b"\n"], pa.binary())],
+            ["file_name", "chunk_no", "content"])
+
+    for batch in batches:
+        for own_file, own_block, line in zip(*(batch[c].to_pylist() for c in ("file", "block", "line")), strict=True):
+            moved = (own_file, own_block) != (file, block)
+            if lines and (moved or size >= CHUNK_BYTES):
+                yield chunk()
+                lines, place, size = [], place + size, 0
+            if moved:
+                file, block, place = own_file, own_block, own_block
+            lines.append(line)
+            size += len(line) + 1
+    if lines:
+        yield chunk()
+
+
+def file_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, chunk_no, content) of one file or a folder of files; a file is read by as many tasks as it has splits."""
+    ship_package(spark)
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.col("value").cast("binary").alias("line")))
+    return lines.mapInArrow(_pack_lines, "file_name string, chunk_no long, content binary")
+
+
 def _cut_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -123,15 +157,15 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     return records.filter(~F.col("is_header") & (F.col("text") != "")).select("file_name", "pos", "text")
 
 
-def read_raw_exports(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Trip records bound by position to the trip schema, and malformed records.
+def read_export(chunks: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The records of an export with its columns bound by position, and malformed records.
 
-    Returns (records, rejects): records with exactly the 22 trip fields as strings
+    Returns (records, rejects): records with exactly as many fields as ``columns``, all strings
     (``file_name`` first), rejects as (file_name, text, fields) for any other count.
     """
     records = export_records(chunks).withColumn("fields", _split_records("text"))
-    good = records.filter(F.size("fields") == len(TRIP_COLUMNS)).select(
-        "file_name", *[F.col("fields")[i].alias(c) for i, c in enumerate(TRIP_COLUMNS)])
-    bad = records.filter(F.size("fields") != len(TRIP_COLUMNS)).select(
+    good = records.filter(F.size("fields") == len(columns)).select(
+        "file_name", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    bad = records.filter(F.size("fields") != len(columns)).select(
         "file_name", "text", F.size("fields").alias("fields"))
     return good, bad

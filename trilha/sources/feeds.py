@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trilha.sources.exports import file_chunks, read_export
+from trilha.sources.tables import TableStore
+
 # Canonical names of the raw feeds, in export order.
 TRIP_COLUMNS = [
     "id_processo", "pcdp", "situacao", "urgente", "justificativa_urgencia",
@@ -59,21 +62,6 @@ def bind_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read one raw export: ';'-separated, '"'-quoted, Latin-1, one header row.
-
-    Quoted fields may hold ';' and line breaks, which needs multi-line parsing
-    (one task per file); deliveries of many files still read in parallel.  Spark's
-    CSV parser reads a CRLF inside a quoted value as a single line feed; exports
-    held as byte chunks (:mod:`trilha.sources.exports`) keep it byte for byte.
-    """
-    names = FEED_COLUMNS[feed]
-    return (spark.read.schema(string_schema(names))
-            .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
-            .option("encoding", "ISO-8859-1").option("multiLine", True).option("mode", "PERMISSIVE")
-            .csv(path))
-
-
 def read_feed_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a raw feed stored as a table of strings and bind it by position."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{FEED_TABLES[feed]}.parquet")
@@ -94,9 +82,17 @@ class Feeds:
         return cls(*(read_feed_table(spark, data_dir, f) for f in ("trip", "ticket", "leg", "payment")))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, trips: str, tickets: str, legs: str, payments: str) -> "Feeds":
-        return cls(read_feed_csv(spark, trips, "trip"), read_feed_csv(spark, tickets, "ticket"),
-                   read_feed_csv(spark, legs, "leg"), read_feed_csv(spark, payments, "payment"))
+    def from_exports(cls, spark: SparkSession, folder: str, store: TableStore) -> "Feeds":
+        """The feeds of CSV exports, ``trip.csv`` and so on, each one file or a folder of files.
+
+        Every export is parsed once and kept in ``store``, malformed records in a table of their own.
+        """
+        def feed(name: str) -> DataFrame:
+            records, rejects = read_export(file_chunks(spark, f"{folder.rstrip('/')}/{name}.csv"), FEED_COLUMNS[name])
+            store.table(f"{name}_malformed", lambda: rejects)
+            return store.table(f"{name}_export", lambda: records.drop("file_name"))
+
+        return cls(*map(feed, FEED_COLUMNS))
 
     def get(self, feed: str) -> DataFrame:
         return {"trip": self.trips, "ticket": self.tickets, "leg": self.legs, "payment": self.payments}[feed]

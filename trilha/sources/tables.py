@@ -63,6 +63,10 @@ class TableStore:
         if committed_attempt(self.spark, self.root, name, self.load_id) is None:
             loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
             write_table_once(with_defaults(build(), {CREATED_COLUMN: loaded_at}), self.root, name, self.load_id)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that was stored before, without its load time."""
         return read_committed(self.spark, self.root, name, self.load_id).drop(CREATED_COLUMN)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from trilha.plans import quality as Q
 from trilha.plans import quality_sql as S
 from trilha.plans import reports as R
 from trilha.plans.warehouse import Warehouse
+from trilha.sources.exports import read_export
+from trilha.sources.feeds import TRIP_COLUMNS, read_table
 
 CASES = [
     (quality.missing_required_values, S.MISSING_REQUIRED_VALUES_SQL),
@@ -102,30 +106,56 @@ def test_load_writes_quarantine(spark, small_dir, scratch):
     assert set(quarantine.columns) == {"feed", "id_processo", "reason", CREATED_COLUMN}
 
 
-def test_append_continues_ids_and_is_idempotent(spark, small_dir):
-    from trilha.sources.exports import read_export
-    from trilha.sources.feeds import TRIP_COLUMNS, read_table
-    wh = warehouse_from(spark, small_dir)
-    records, _ = read_export(read_table(spark, small_dir, "export_chunks"), TRIP_COLUMNS)
-    raw = records.drop("file_name")
-    first = M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado, raw)
-    top = wh.viagem.agg(F.max("id")).first()[0]
-    added = sorted((r["id"], r["id_processo"]) for r in first.added.collect())
+def copied_delivery(small_dir, scratch):
+    """A delivery folder of its own, so that a test's appends stay out of other tests."""
+    for name in os.listdir(small_dir):
+        os.symlink(f"{small_dir}/{name}", f"{scratch}/{name}")
+    return scratch
+
+
+def test_append_continues_ids_and_is_idempotent(spark, small_dir, scratch):
+    data_dir = copied_delivery(small_dir, scratch)
+    wh = warehouse_from(spark, data_dir)
+    top, before = wh.viagem.agg(F.max("id"), F.count("*")).first()
+    added = sorted((r["id"], r["id_processo"]) for r in append_export_batch(spark, data_dir).collect())
     assert added, "the export holds new trips"
     assert [i for i, _ in added] == list(range(top + 1, top + 1 + len(added)))
     assert [p for _, p in added] == sorted(p for _, p in added)
-    assert first.viagem.count() == wh.viagem.count() + len(added)
-    second = M.append_trips(first.cargo, first.funcao, first.servidor, first.viagem, wh.orgao_subordinado, raw)
-    assert second.added.count() == 0
-    assert first.servidor.groupBy("id").count().filter("count > 1").count() == 0
-
-
-def test_append_job_keeps_its_tables(spark, small_dir):
-    wh = warehouse_from(spark, small_dir)
-    added = {tuple(r) for r in append_export_batch(spark, small_dir).collect()}
-    again = {tuple(r) for r in append_export_batch(spark, small_dir).collect()}
-    stored = table_store(spark, small_dir, "export_chunks").table("viagem", lambda: pytest.fail("not stored"))
-    assert added == again and stored.count() == wh.viagem.count() + len(added) > wh.viagem.count()
+    grown = maintenance.GrownWarehouse(wh.store)
+    assert grown.viagem.count() == before + len(added) and wh.viagem.count() == before
+    assert grown.servidor.groupBy("id").count().filter("count > 1").count() == 0
+    assert grown.viagem.join(grown.servidor, F.col("servidor_id") == grown.servidor["id"], "left_anti").isEmpty()
+    raw = read_export(read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)[0].drop("file_name")
+    assert all(rows.isEmpty() for rows in M.append_trips(grown, raw).values())
+    assert sorted((r["id"], r["id_processo"]) for r in append_export_batch(spark, data_dir).collect()) == added
+
+
+def test_an_append_that_stops_halfway_is_not_seen(spark, small_dir, scratch):
+    store = warehouse_from(spark, copied_delivery(small_dir, scratch)).store
+    store.table("cargo", lambda: spark.createDataFrame([(1, "A")], "id long, nome string"))
+
+    def broken():
+        return {"cargo": spark.createDataFrame([(2, "B")], "id long, nome string"), "funcao": None}
+
+    with pytest.raises(AttributeError):
+        store.append("next", broken)
+    assert store.grown("cargo").count() == 1
+    store.append("next", lambda: {"cargo": spark.createDataFrame([(2, "B")], "id long, nome string")})
+    assert sorted(map(tuple, store.grown("cargo").collect())) == [(1, "A"), (2, "B")]
+
+
+def test_reports_count_appended_trips(spark, small_dir, scratch):
+    data_dir = copied_delivery(small_dir, scratch)
+    first = maintenance.refresh_reports(spark, data_dir).collect()
+    assert first == maintenance.refresh_reports(spark, data_dir).collect()
+    grown = maintenance.GrownWarehouse(warehouse_from(spark, data_dir).store)
+    lines = [(r["line"], r["label"], int(r["value"])) for r in first if r["report"] == "travellers"]
+    trips = (grown.viagem.join(grown.servidor.withColumnRenamed("id", "servidor_id"), "servidor_id")
+             .join(grown.cargo.select(F.col("id").alias("cargo_id"), "orgao_id"), "cargo_id", "left")
+             .groupBy("nome", "cpf", "orgao_id").count().collect())
+    want = sorted(trips, key=lambda r: (-r["count"], r["nome"], r["cpf"] or "", r["orgao_id"] or -9))[:10]
+    assert lines == [(i, r["nome"], r["count"]) for i, r in enumerate(want, 1)]
+    assert [r["report"] for r in first].count("fare") == 1
 
 
 def test_reports_in_a_new_session_read_the_stored_warehouse(spark, small_dir):

@@ -7,13 +7,16 @@ snapshots to fresh folders.
 
 from __future__ import annotations
 
-from functools import cache
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trilha.jobs.warehouse import table_store, warehouse_from
 from trilha.plans import maintenance as M
+from trilha.plans import reports as R
 from trilha.plans import warehouse as W
 from trilha.session import is_folder, new_work_dir, shared_root
 from trilha.sources.exports import read_export
@@ -93,25 +96,70 @@ def read_raw_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+class GrownWarehouse:
+    """The stored warehouse of a delivery with everything appended to it until a table is first used."""
+
+    def __init__(self, store: TableStore):
+        self._store = store
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in W.TABLE_NAMES:
+            raise AttributeError(name)
+        table = self._store.grown(name)
+        setattr(self, name, table)
+        return table
+
+
+def _append_exports(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
+    """Append the trips of the raw export chunks to the stored warehouse for good; returns its store and the batch's name."""
+    store = warehouse_from(spark, data_dir).store
+    for name in ("viagem", "servidor"):  # and what these refer to
+        warehouse_from(spark, data_dir).table(name)
+    batch = M.load_id_for(spark, data_dir, ["export_chunks.parquet"])
+    store.append(batch, lambda: M.append_trips(GrownWarehouse(store), read_export(
+        read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)[0].drop("file_name")))
+    return store, batch
+
+
 def append_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the raw export chunks add to the warehouse built from the feeds.
 
-    The grown tables are written as a load of their own; running the same batch again finds
-    them and adds nothing to them.
+    Only new rows are written.  They become visible in all tables together; running the same batch again adds nothing.
     """
-    wh = warehouse_from(spark, data_dir)
-    store = table_store(spark, data_dir, "export_chunks")
-
-    @cache
-    def grown() -> M.Appended:
-        records, _ = read_export(read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)
-        return M.append_trips(wh.cargo, wh.funcao, wh.servidor, wh.viagem, wh.orgao_subordinado,
-                              records.drop("file_name"))
-
-    for name in ("cargo", "funcao", "servidor"):
-        store.table(name, lambda name=name: getattr(grown(), name))
-    trips = store.table("viagem", lambda: grown().viagem)
-    return trips.join(wh.viagem, "id", "left_anti").select("id_processo", "id")
+    store, batch = _append_exports(spark, data_dir)
+    return store.appended(batch, "viagem").select("id_processo", "id")
+
+
+#: Each report with the columns that hold a line's label and its value.
+REPORTS = {
+    "spending": (R.top_spending_agencies_intended, "orgao", "gasto_total"),
+    "urgency": (R.top_urgent_agencies_intended, "orgao", "total_urgencias"),
+    "travellers": (R.top_travellers_intended, "nome", "qtd_viagens"),
+    "destinations": (R.top_destinations, "destino", "quantidade"),
+    "fare": (R.average_fare_to_place, None, "media"),
+}
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the raw export chunks to the stored warehouse, then renew its reports: (report, line, label, value).
+
+    Every report is also written with all its columns, to a new folder of its own.
+    """
+    load_warehouse(spark, data_dir)
+    store, _ = _append_exports(spark, data_dir)
+    wh, out = GrownWarehouse(store), new_work_dir(spark, "reports")
+
+    def renew(name: str) -> list[tuple]:
+        report, label, value = REPORTS[name]
+        df = report(wh)
+        rows = df.collect()  # ten lines at most
+        spark.createDataFrame([(i, *row) for i, row in enumerate(rows, 1)],
+                              T.StructType([T.StructField("line", T.IntegerType()), *df.schema.fields])).write.parquet(f"{out}/{name}")
+        return [(name, i, row[label] if label else None, None if row[value] is None else Decimal(row[value]))
+                for i, row in enumerate(rows, 1)]
+
+    lines = M.at_once([partial(renew, name) for name in REPORTS])
+    return spark.createDataFrame(sum(lines, []), "report string, line int, label string, value decimal(38,2)")
 
 
 def _stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -8,8 +8,10 @@ a new committed load attempt) instead of updating rows in place.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,12 @@ from pyspark.sql import functions as F
 from trilha.operators.keys import assign_ids, lookup_key
 from trilha.operators.rules import apply_service_fee, clamp_negative, sentinel_to_null
 from trilha.plans import warehouse as W
-from trilha.sources.feeds import FEED_TABLES
+from trilha.plans.reports import WarehouseTables
+from trilha.sources.feeds import FEED_COLUMNS, FEED_TABLES, string_schema
 from trilha.sources.tables import TableStore, read_committed, write_snapshot
 
+T = TypeVar("T")
+
 REQUIRED = {
     "local": ["id", "cidade", "pais"], "orgao_superior": ["codigo", "nome"], "orgao_subordinado": ["codigo", "nome"],
     "cargo": ["id", "nome", "orgao_id"], "funcao": ["id", "nome", "orgao_id"], "servidor": ["id", "nome"],
@@ -56,8 +61,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
     (key uniqueness as rows minus distinct keys); one more pass per child table
     covers all of its references, each a left join to the parent keys.
     """
-    found = []
-    for table, df in tables.items():
+    def own_checks(table: str) -> list[tuple[str, str, int]]:
+        df = tables[table]
         checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in REQUIRED.get(table, [])]
         checks += [(f"unique:{key}", F.count(key) - F.count_distinct(key)) for key in KEYS.get(table, [])]
         for t, col, values, max_len in DOMAINS:
@@ -68,10 +73,12 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
                 if max_len is not None:
                     bad = bad | F.coalesce(F.char_length(col) > max_len, F.lit(False))
                 checks.append((f"domain:{col}", F.count_if(bad)))
-        if checks:
-            row = df.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(checks)]).first()
-            found += [(table, name, int(row[f"c{i}"])) for i, (name, _) in enumerate(checks) if row[f"c{i}"]]
-    for child in dict.fromkeys(c for c, _, _, _ in REFERENCES):
+        if not checks:
+            return []
+        row = df.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(checks)]).first()
+        return [(table, name, int(row[f"c{i}"])) for i, (name, _) in enumerate(checks) if row[f"c{i}"]]
+
+    def references(child: str) -> list[tuple[str, str, int]]:
         df = tables[child]
         flags = []
         for i, (c, fk, parent, pk) in enumerate(r for r in REFERENCES if r[0] == child):
@@ -79,8 +86,21 @@ def constraint_violations(tables: dict[str, DataFrame]) -> list[tuple[str, str,
             df = df.join(keys, df[fk] == keys[f"_pk{i}"], "left")
             flags.append((f"references:{fk}", F.count_if(F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull())))
         row = df.agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(flags)]).first()
-        found += [(child, name, int(row[f"r{i}"])) for i, (name, _) in enumerate(flags) if row[f"r{i}"]]
-    return found
+        return [(child, name, int(row[f"r{i}"])) for i, (name, _) in enumerate(flags) if row[f"r{i}"]]
+
+    children = list(dict.fromkeys(c for c, _, _, _ in REFERENCES))
+    return sum(at_once([*[partial(own_checks, table) for table in tables], *[partial(references, c) for c in children]]), [])
+
+
+def at_once(jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Results of independent Spark jobs, submitted together so that small ones share the cluster."""
+    with ThreadPoolExecutor(len(jobs) or 1) as threads:
+        return [job.result() for job in [threads.submit(job) for job in jobs]]
+
+
+#: The ten tables, each after those that it refers to; tables of one step don't need each other.
+LOAD_STEPS = [["local", "orgao_superior"], ["orgao_subordinado"], ["cargo", "funcao"], ["servidor"], ["viagem"],
+              ["passagem", "trecho", "pagamento"]]
 
 
 QUARANTINE_TABLE = "quarentena"
@@ -100,14 +120,16 @@ def load_warehouse(wh: W.Warehouse, root: str, load_id: str, strict: bool = True
 
     spark = wh.feeds.trips.sparkSession
     store = TableStore(spark, root, load_id)
-    for name in W.TABLE_NAMES:
-        store.table(name, lambda name=name: wh.table(name))  # a resumed load builds only what is missing
-    store.table(QUARANTINE_TABLE, lambda: load_rejects(wh))
+    def build(name: str) -> DataFrame:
+        return store.table(name, lambda: load_rejects(wh) if name == QUARANTINE_TABLE else wh.table(name))
+
+    for step in LOAD_STEPS:  # a resumed load builds only what is missing
+        at_once([partial(build, name) for name in [*step, *([QUARANTINE_TABLE] if step is LOAD_STEPS[-1] else [])]])
     written = {name: read_committed(spark, root, name, load_id) for name in W.TABLE_NAMES}
-    violations = constraint_violations(written)
+    violations, *sizes = at_once([partial(constraint_violations, written), *[df.count for df in written.values()]])
     if violations and strict:
         raise ValueError(f"warehouse constraints violated: {violations}")
-    counts = [(name, written[name].count()) for name in W.TABLE_NAMES]
+    counts = list(zip(written, sizes, strict=True))
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
@@ -149,22 +171,11 @@ def service_fee_snapshot(tickets: DataFrame, trips: DataFrame, percent: int, out
     return write_snapshot(updated.select(*W.TICKET_COLUMNS_OUT), out_dir)
 
 
-@dataclass(frozen=True)
-class Appended:
-    """Dimension and trip tables after an append, and the trips it added."""
-
-    cargo: DataFrame
-    funcao: DataFrame
-    servidor: DataFrame
-    viagem: DataFrame
-    added: DataFrame
-
-
-def _extend(existing: DataFrame, candidates: DataFrame, key: list[str], order: list) -> DataFrame:
-    """Existing rows plus the candidate keys they lack, numbered after the current maximum."""
+def _new_members(existing: DataFrame, candidates: DataFrame, key: list[str], order: list) -> DataFrame:
+    """The candidate keys that ``existing`` lacks, numbered after its current maximum."""
     new = _anti_null_safe(candidates.select(*key).distinct(), existing.select(*key), key)
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]  # one scalar
-    return existing.unionByName(assign_ids(new, order, start=int(top)).select("id", *key))
+    return assign_ids(new, order, start=int(top)).select("id", *key)
 
 
 def _anti_null_safe(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
@@ -176,39 +187,46 @@ def _anti_null_safe(left: DataFrame, right: DataFrame, key: list[str]) -> DataFr
     return left.join(r, cond, "left_anti")
 
 
-def append_trips(cargo: DataFrame, funcao: DataFrame, servidor: DataFrame, viagem: DataFrame,
-                 agencies: DataFrame, raw_trips: DataFrame) -> Appended:
-    """Append the trips of a further raw trip export.
+def append_trips(wh: WarehouseTables, raw_trips: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a further raw trip export adds to each table of a warehouse.
 
-    New records are parsed and built as in the full load; positions, roles and
-    travellers resolve against the existing tables, and missing members are added
-    with ids after the current maximum.  Trips already loaded are skipped, so an
+    New records are parsed and built as in the full load.  Parent agencies, agencies, positions, roles and
+    travellers resolve against the existing tables, and missing members are added, with ids after the
+    current maximum where they have one.  Trips already loaded are skipped, so an
     append applied twice adds nothing the second time.
     """
     parsed = W.parse_feed(raw_trips, "trip").rows
-    known_agencies = agencies.select(F.col("codigo").alias("orgao_id"))
+    no_payments = raw_trips.sparkSession.createDataFrame([], string_schema(FEED_COLUMNS["payment"]))
+    parents = (W.build_parent_agencies(raw_trips, no_payments)
+               .join(wh.orgao_superior.select("codigo"), "codigo", "left_anti").select("codigo", "nome"))
+    all_parents = wh.orgao_superior.select("codigo", "nome").unionByName(parents)
+    agencies = (W.build_agencies(raw_trips, no_payments, all_parents)
+                .join(wh.orgao_subordinado.select("codigo"), "codigo", "left_anti"))
+    known_agencies = wh.orgao_subordinado.select("codigo").unionByName(agencies.select("codigo")).withColumnRenamed("codigo", "orgao_id")
 
     def titles(col: str) -> DataFrame:
         return (parsed.select(F.col(col).alias("nome"), F.col("orgao_solicitante").alias("orgao_id"))
                 .filter(F.col("nome").isNotNull() & F.col("orgao_id").isNotNull())
                 .join(known_agencies, "orgao_id", "left_semi"))
 
-    cargo2 = _extend(cargo.select("id", "nome", "orgao_id"), titles("cargo"), ["nome", "orgao_id"],
-                     ["orgao_id", "nome"])
-    funcao2 = _extend(funcao.select("id", "nome", "orgao_id"), titles("funcao"), ["nome", "orgao_id"],
-                      ["orgao_id", "nome"])
-    keyed = W.with_title_ids(parsed, cargo2, funcao2)
-    servidor2 = _extend(servidor.select("id", *W.TRAVELLER_KEY), keyed.select(*W.TRAVELLER_KEY),
-                        W.TRAVELLER_KEY, [F.col(c).asc_nulls_first() for c in ["nome", "cpf", "cargo_id", "funcao_id"]])
-    fresh = parsed.join(viagem.select("id_processo"), "id_processo", "left_anti")
+    def grown(name: str, new: DataFrame) -> DataFrame:
+        return getattr(wh, name).select(new.columns).unionByName(new)
+
+    cargo = _new_members(wh.cargo, titles("cargo"), ["nome", "orgao_id"], ["orgao_id", "nome"])
+    funcao = _new_members(wh.funcao, titles("funcao"), ["nome", "orgao_id"], ["orgao_id", "nome"])
+    keyed = W.with_title_ids(parsed, grown("cargo", cargo), grown("funcao", funcao))
+    servidor = _new_members(wh.servidor, keyed.select(*W.TRAVELLER_KEY), W.TRAVELLER_KEY,
+                            [F.col(c).asc_nulls_first() for c in ["nome", "cpf", "cargo_id", "funcao_id"]])
+    fresh = parsed.join(wh.viagem.select("id_processo"), "id_processo", "left_anti")
     kept = W.classify_trips(fresh).filter(F.col("drop_reason").isNull()).drop("drop_reason")
-    resolved = lookup_key(W.with_title_ids(kept, cargo2, funcao2), servidor2,
+    resolved = lookup_key(W.with_title_ids(kept, grown("cargo", cargo), grown("funcao", funcao)), grown("servidor", servidor),
                           [(c, c) for c in W.TRAVELLER_KEY], "id", "servidor_id")
     rows = resolved.select("id_processo", F.col("pcdp").alias("numero_proposta"), "situacao", "urgente",
                            "justificativa_urgencia", "servidor_id", "data_inicio", "data_fim", "motivo")
-    top = viagem.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]  # one scalar
-    added = assign_ids(rows, ["id_processo"], start=int(top)).select(*W.TRIP_COLUMNS_OUT)
-    return Appended(cargo2, funcao2, servidor2, viagem.unionByName(added), added)
+    top = wh.viagem.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]  # one scalar
+    trips = assign_ids(rows, ["id_processo"], start=int(top)).select(*W.TRIP_COLUMNS_OUT)
+    return {"orgao_superior": parents, "orgao_subordinado": agencies, "cargo": cargo, "funcao": funcao,
+            "servidor": servidor, "viagem": trips}
 
 
 def load_id_for(spark: SparkSession, data_dir: str,

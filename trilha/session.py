@@ -92,6 +92,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file on whatever file system holds the path; it must not be there yet."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on whatever file system holds it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.operators.rules import with_defaults
-from trilha.session import list_dirs, path_exists
+from trilha.session import create_file, list_dirs, path_exists
 
 # Every stored row records when it was loaded.
 CREATED_COLUMN = "data_hora_criacao"
+_BATCH = "batch-"
 
 
 def committed_attempt(spark: SparkSession, root: str, table: str, load_id: str) -> str | None:
@@ -70,6 +71,31 @@ class TableStore:
         return read_committed(self.spark, self.root, name, self.load_id).drop(CREATED_COLUMN)
 
 
+    def append(self, batch: str, new_rows: Callable[[], dict[str, DataFrame]]) -> None:
+        """Add a batch of rows to several tables; readers see all of them or none.  A batch that is there already stays as it is."""
+        if self._batch(batch):
+            return
+        path = f"{self.root.rstrip('/')}/{_BATCH}{batch}/load={self.load_id}/attempt={uuid.uuid4().hex}"
+        loaded_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+        for name, rows in new_rows().items():
+            with_defaults(rows, {CREATED_COLUMN: loaded_at}).write.parquet(f"{path}/{name}")
+        create_file(self.spark, f"{path}/_SUCCESS")
+
+    def _batch(self, batch: str) -> str | None:
+        return committed_attempt(self.spark, self.root, f"{_BATCH}{batch}", self.load_id)
+
+    def appended(self, batch: str, name: str) -> DataFrame:
+        """The rows that a batch added to a table."""
+        return self.spark.read.parquet(f"{self._batch(batch)}/{name}").drop(CREATED_COLUMN)
+
+    def grown(self, name: str) -> DataFrame:
+        """A stored table with the rows of all batches."""
+        names = [path.rsplit("/", 1)[-1] for path in list_dirs(self.spark, self.root)]
+        batches = [self._batch(n.removeprefix(_BATCH)) for n in names if n.startswith(_BATCH)]
+        paths = [f"{path}/{name}" for path in batches if path and path_exists(self.spark, f"{path}/{name}")]
+        return self.spark.read.parquet(committed_attempt(self.spark, self.root, name, self.load_id), *paths).drop(CREATED_COLUMN)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a new snapshot (a fresh path) and return it read back."""
     df.write.mode("errorifexists").parquet(path)

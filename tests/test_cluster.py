@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,9 +70,10 @@ def test_nearest_neighbours_match_brute_force(spark):
         for rank, j in enumerate(order, 1):
             assert got[(k, rank)][0] == keys[j]
             assert got[(k, rank)][1] == pytest.approx(d[i, j], abs=1e-12)
-    others = {r["key"]: r["distance"] for r in C.nearest_other_distance(df, "key", block_size=6).collect()}
-    for i, k in enumerate(keys):
-        assert others[k] == pytest.approx(min(d[i, j] for j in range(len(x)) if j != i), abs=1e-12)
+    for samples in (2, 4):
+        found = {r["key"]: r["distance"] for r in C.kth_distance(df, "key", samples, block_size=6).collect()}
+        for i, k in enumerate(keys):
+            assert found[k] == pytest.approx(sorted(d[i])[samples - 1], abs=1e-12)
 
 
 def brute_dbscan(x, keys, eps, min_samples):
@@ -103,6 +105,26 @@ def brute_dbscan(x, keys, eps, min_samples):
     return labels
 
 
+def test_radius_sweep_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(c, 0.3, size=(12, 3)) for c in (0, 1.2, 4)] + [np.full((6, 3), 2.5)]).round(2)
+    keys = [f"k{i:03d}" for i in rng.permutation(len(x))]
+    radii = [0.05, 0.3, 0.6, 0.9, 5.0]
+    table, reach = C.density_sweep(vectors_df(spark, x, keys), "key", radii, 5, block_size=9)
+    got = {r["radius"]: tuple(r)[1:] for r in table.collect()}
+    for radius in radii:
+        labels = brute_dbscan(x, keys, radius, 5).values()
+        sizes = Counter(c for c, _ in labels if c >= 0)
+        cores, noise = sum(core for _, core in labels), sum(c < 0 for c, _ in labels)
+        assert got[radius] == (len(sizes), cores, len(x) - cores - noise, noise, max(sizes.values(), default=0))
+    assert len(got) == len(radii) and reach.count() == len(x)
+
+
+def test_radius_sweep_without_dense_points(spark):
+    table, reach = C.density_sweep(vectors_df(spark, [[0], [1]]), "key", [1.0, 2.0], 3)
+    assert sorted(map(tuple, table.collect())) == [(1.0, 0, 0, 0, 2, 0), (2.0, 0, 0, 0, 2, 0)]
+
+
 def test_dbscan_hand_worked(spark):
     df = vectors_df(spark, [[0], [1], [2], [10]], ["a", "b", "c", "d"])
     got = {r["key"]: (r["cluster"], r["is_core"]) for r in C.dbscan(df, "key", 1.0, 3).collect()}

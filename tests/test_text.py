@@ -55,7 +55,7 @@ def test_tfidf_example(spark):
     docs = spark.createDataFrame([("d1", "aa bb"), ("d2", "aa"), ("d3", "aa cc")], "doc string, texto string")
     terms = X.document_terms(docs, "doc", "texto")
     kept = X.kept_terms(terms, "doc", 3, 0.0, 1.0)
-    weights = {(r["doc"], r["term"]): r["weight"] for r in X.tfidf(X.term_counts(terms, kept), kept, "doc", 3).collect()}
+    weights = {(r["doc"], r["term"]): r["weight"] for r in X.tfidf(X.term_counts(terms, kept), X.idf(kept, 3), "doc").collect()}
     assert math.isclose(weights[("d1", "aa")], 0.508542, abs_tol=1e-6)
     assert math.isclose(weights[("d1", "bb")], 0.861037, abs_tol=1e-6)
 

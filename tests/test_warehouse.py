@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
 from trilha.jobs import reports, warehouse
+from trilha.plans import reports as R
 from trilha.plans import warehouse_sql as S
 from trilha.plans.warehouse import parse_feed
 from trilha.sources.feeds import Feeds
@@ -116,3 +120,23 @@ def test_parse_quarantines_bad_values(spark):
     reasons = {r["id_processo"]: r["reject_reason"] for r in parsed.rejects.collect()}
     assert reasons == {"000000000002": "bad_date:data_fim", "000000000003": "bad_amount:valor_diarias"}
     assert parsed.rejects.filter(F.col("valor_diarias") == "1.234,56").count() == 1
+
+
+def test_overlaps_match_brute_force(spark):
+    # trips made up for the test; one traveller has most of them
+    rng, trips = random.Random(6), []
+    for i in range(500):
+        start = date(2022, 1, 1) + timedelta(rng.randrange(900 if i < 400 else 60))
+        trips.append((f"{i}", 1 if i < 400 else rng.randrange(2, 9), start, start + timedelta(rng.randrange(-1, 9)), "REALIZADA" if i % 9 else "NAO_REALIZADA"))
+    people = [(1, "c1", "A"), (2, "c1", "B"), (3, "c1", "A"), (4, None, "A"), (5, "c5", None), (6, "c6", "F"), (7, "c7", "G"), (8, "c8", "H")]
+    wh = SimpleNamespace(viagem=spark.createDataFrame(trips, "id_processo string, servidor_id long, data_inicio date, data_fim date, situacao string"),
+                         servidor=spark.createDataFrame(people, "id long, cpf string, nome string"))
+    who = {i: (cpf, name) for i, cpf, name in people}
+    own = [(t[0], who[t[1]], t[2], t[3]) for t in trips if t[4] == "REALIZADA" and t[2] <= t[3] and who[t[1]][0]]
+    want = {}
+    for key, person, start, end in own:
+        others = [t for t in own if t[1] == person and t[0] != key and t[2] <= end and t[3] >= start]
+        days = {d for d in range(start.toordinal(), end.toordinal() + 1) for t in others if t[2].toordinal() <= d <= t[3].toordinal()}
+        if others:
+            want[key] = (*person, start, end, len(others), len(days))
+    assert {r["id_processo"]: tuple(r)[1:] for r in R.overlapping_trips(wh).collect()} == want and len(want) > 200

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.jobs.text import features_from
+from trilha.jobs.warehouse import table_store
 from trilha.operators import cluster as C
 from trilha.operators import evaluate as E
 from trilha.plans import clustering as P
 from trilha.plans.corpus import DOC
-from trilha.plans.mining import write_corpus
+from trilha.plans.mining import Justifications, corpus_documents, write_corpus
 from trilha.session import new_work_dir
-from trilha.sources.feeds import read_table
+from trilha.sources.exports import read_export
+from trilha.sources.feeds import TRIP_COLUMNS, read_table
 
 EMBEDDING_RADIUS = 1.15
 EMBEDDING_MIN_SAMPLES = 4
@@ -190,3 +192,33 @@ def ward_text_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     write_corpus(features.justifications.preprocessed, f"{out}/corpus")
     labels = C.ward(features.lsa, DOC, P.WARD_K)
     return _profile(spark, features, labels, out, exclude_noise=False, top_terms=True)
+
+
+def ward_cluster_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts drawn at random from each Ward cluster, for a person to read and name it."""
+    features, vectors = _lsa(spark, data_dir)
+    return P.cluster_phrases(features, C.ward(vectors, DOC, P.WARD_K))
+
+
+RADII = [0.025, 0.05, 0.075, 0.1, 0.125, 0.15]
+
+
+def sweep_density_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusterings over a range of radii; the curve of distances that tells cores is written to a new folder."""
+    _, vectors = _lsa(spark, data_dir)
+    table, reach = C.density_sweep(vectors, DOC, RADII, P.DENSITY_MIN_SAMPLES)
+    P.write_outputs(new_work_dir(spark, "density-sweep"), curve=C.distance_curve(reach.filter("distance is not null")))
+    return table
+
+
+def classify_new_justifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known urgent justifications and those of the raw exports, with their k-means cluster.
+
+    The clusters are fitted once per delivery and stored; new texts never change them.
+    """
+    lists = [read_table(spark, data_dir, name) for name in ("stop_words", "lemma_forms")]
+    classifier = P.TextClassifier(table_store(spark, data_dir, "stop_words", "lemma_forms"), lambda: features_from(spark, data_dir))
+    records, _ = read_export(read_table(spark, data_dir, "export_chunks"), TRIP_COLUMNS)
+    new = corpus_documents(Justifications(records, *lists).preprocessed).join(classifier.documents, DOC, "left_anti")
+    return (classifier.documents.select(DOC, "texto", F.lit(False).alias("novo"), "cluster")
+            .unionByName(classifier.classify(new).select(DOC, "texto", F.lit(True).alias("novo"), "cluster")))

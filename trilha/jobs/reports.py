@@ -72,3 +72,7 @@ def leg_per_diem_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def urgency_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_from(spark, data_dir)
     return R.urgency_by_agency(wh, wh.parsed["trip"].rows)
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.overlapping_trips(warehouse_from(spark, data_dir))

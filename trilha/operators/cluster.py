@@ -187,31 +187,42 @@ def exact_neighbour_points(points: DataFrame, k: int, block_size: int = DEFAULT_
     return ranked.filter(F.col("_r") <= k).drop("_r")
 
 
-def nearest_other_points(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(pid, distance): exact distance from each distinct point to its nearest other point."""
-    return exact_neighbour_points(points, 1, block_size).select("pid", "distance")
+def reach(points: DataFrame, samples: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(pid, reach): exact distance within which a distinct point has ``samples`` keys, its own counted.
+
+    ``points`` has pid, vec and weight, the number of keys with that vector.  Points that never have as many
+    keys around them are left out.
+    """
+    others = points.select(F.col("pid").alias("npid"), F.col("weight").alias("n"))
+    near = exact_neighbour_points(points.select("pid", "vec"), samples - 1, block_size).join(others, "npid")
+    itself = points.select("pid", F.lit(0.0).alias("distance"), F.col("weight").alias("n"))
+    within = F.sum("n").over(Window.partitionBy("pid").orderBy("distance"))
+    return (near.select("pid", "distance", "n").unionByName(itself).withColumn("within", within)
+            .filter(F.col("within") >= samples).groupBy("pid").agg(F.min("distance").alias("reach")))
 
 
-def nearest_other_distance(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(key, distance) to the nearest other key (0 for a key with an identical twin)."""
+def kth_distance(vectors: DataFrame, key: str, samples: int = 2, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(key, distance) to the ``samples``-th nearest key, the key itself counted; by default to the nearest other one."""
     points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
-    nearest = nearest_other_points(points.select("pid", "vec"), block_size)
-    info = points.select("pid", "vec", "weight").join(nearest, "pid", "left")
-    value = F.when(F.col("weight") > 1, F.lit(0.0)).otherwise(F.col("distance"))
-    per_point = info.select("vec", value.alias("distance")).filter(F.col("distance").isNotNull())
-    return vectors.join(per_point, "vec").select(key, "distance")
+    per_point = points.select("pid", "vec").join(reach(points, samples, block_size), "pid")
+    return vectors.join(per_point.select("vec", F.col("reach").alias("distance")), "vec").select(key, "distance")
 
 
 CURVE_PIECE = 100_000  # positions laid out at once
 
 
-def k_distance_curve(vectors: DataFrame, key: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(position 1..n, distance): nearest-other distances sorted ascending.
+def k_distance_curve(vectors: DataFrame, key: str, samples: int = 2, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(position 1..n, distance): distances to the ``samples``-th nearest key sorted ascending; see :func:`kth_distance`."""
+    return distance_curve(kth_distance(vectors, key, samples, block_size))
+
+
+def distance_curve(distances_: DataFrame) -> DataFrame:
+    """(position 1..n, distance): the ``distance`` column sorted ascending.
 
     Each distinct distance gets a run of positions, so the many documents with a twin, all
     at distance 0, are counted and never sorted.  Runs are laid out in pieces over all tasks.
     """
-    counts = nearest_other_distance(vectors, key, block_size).groupBy("distance").agg(F.count(F.lit(1)).alias("n"))
+    counts = distances_.groupBy("distance").agg(F.count(F.lit(1)).alias("n"))
     runs = assign_id_ranges(counts, ["distance"], "n", "first")
     end = F.col("first") + F.col("n") - 1
     pieces = runs.select("distance", end.alias("end"), F.explode(F.sequence("first", end, F.lit(CURVE_PIECE))).alias("at"))
@@ -223,7 +234,7 @@ def k_distance_quantiles(vectors: DataFrame, key: str, probabilities=(0.5, 0.9,
                          accuracy: int = 10_000, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Approximate quantiles (relative rank error 1 / accuracy) of the exact nearest-other
     distances."""
-    d = nearest_other_distance(vectors, key, block_size)
+    d = kth_distance(vectors, key, block_size=block_size)
     probs = list(probabilities)
     row = d.agg(F.percentile_approx("distance", probs, accuracy).alias("q")).first()
     values = row["q"] or [None] * len(probs)
@@ -272,6 +283,53 @@ def dbscan(vectors: DataFrame, key: str, eps: float, min_samples: int,
     return vectors.join(labelled, "vec").select(key, "cluster", F.col("core").alias("is_core"))
 
 
+def density_sweep(vectors: DataFrame, key: str, radii: list[float], min_samples: int,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Density clusterings at several radii, compared: (radius, clusters, cores, borders, noise, largest), and the
+    distance of every key to its ``min_samples``-th nearest one, itself counted.
+
+    One neighbour search tells from which radius on a point is a core.  One more search, within the largest
+    radius, gives the links for all radii, and their connected components are found together.  Clusters are those
+    of :func:`dbscan`.
+    """
+    ship_package(vectors.sparkSession)
+    points = materialize(assign_ids(distinct_points(vectors, key), ["rep"], id_col="pid"))
+    reached = materialize(points.join(reach(points, min_samples, block_size), "pid", "left"))
+    searched = reached.select("pid", "vec", "reach")
+    sides = grid_sides(searched, max(radii), stored=searched.filter(F.col("reach") <= max(radii)))
+    links = materialize(paired_chunks(sides, block_size, _links_by_radius(radii), "radius int, p long, q long, border boolean",
+                                      extra=("reach",)))
+
+    def node(pid: str):
+        return F.col(pid) * len(radii) + F.col("radius")
+
+    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("radius"), F.lit(r).alias("r")) for i, r in enumerate(radii)]))
+    each = reached.select("pid", "rep", "weight", "reach", levels.alias("l")).select(
+        "pid", "rep", "weight", "l.radius", F.coalesce(F.col("reach") <= F.col("l.r"), F.lit(False)).alias("core"))
+    each = materialize(each.withColumn("id", node("pid")))
+    edges = links.filter("not border").select(node("p").alias("u"), node("q").alias("v"))
+    cores = each.filter("core").join(connected_components(each.filter("core").select("id"), edges), "id")
+    first = cores.groupBy("component").agg(F.min("rep").alias("first"))
+    cores = materialize(cores.join(first, "component").select("id", "radius", "weight", "first"))
+    borders = (links.filter("border").select(node("p").alias("border_id"), node("q").alias("id")).join(cores.select("id", "first"), "id")
+               .groupBy("border_id").agg(F.min("first").alias("first"))
+               .join(each.select(F.col("id").alias("border_id"), "radius", "weight"), "border_id"))
+    members = (cores.select("radius", "first", "weight", F.lit(True).alias("core"))
+               .unionByName(borders.select("radius", "first", "weight", F.lit(False).alias("core"))))
+    clusters = members.groupBy("radius", "first").agg(F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("cores"),
+                                                      F.sum("weight").alias("size"))
+    found = clusters.groupBy("radius").agg(F.count("*").alias("clusters"), F.sum("cores").alias("cores"),
+                                           F.sum("size").alias("members"), F.max("size").alias("largest"))
+    total = F.lit(points.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
+    listed = vectors.sparkSession.createDataFrame(list(enumerate(map(float, radii))), "radius int, r double")
+    none = F.lit(0).cast("long")
+    table = listed.join(found, "radius", "left").select(
+        F.col("r").alias("radius"), *[F.coalesce(c, none).alias(c) for c in ("clusters", "cores")],
+        F.coalesce(F.col("members") - F.col("cores"), none).alias("borders"),
+        (total - F.coalesce("members", none)).alias("noise"), F.coalesce("largest", none).alias("largest"))
+    return table, vectors.join(reached.select("vec", F.col("reach").alias("distance")), "vec").select(key, "distance")
+
+
 # --------------------------------------------------------------------------- Ward agglomeration
 
 def ward_merges_local(ids: np.ndarray, sizes: np.ndarray, cents: np.ndarray) -> list[tuple[int, int, float]]:
@@ -489,14 +547,20 @@ def grid_sides(points: DataFrame, eps: float, grid_dims: int = 3, stored: DataFr
     return kept.unionByName(searched)
 
 
-def _within(pdf: pd.DataFrame, eps: float):
+def _distances(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """Searched and stored points of a group, and their distances; a point is infinitely far from itself."""
     queries = pdf[pdf["role"] == "q"].drop_duplicates("pid").reset_index(drop=True)
     data = pdf[pdf["role"] == "d"].drop_duplicates("pid").reset_index(drop=True)
     if queries.empty or data.empty:
-        return queries, data, np.zeros((len(queries), len(data)), dtype=bool)
-    near = distances(matrix(queries), matrix(data)) <= eps
-    near &= queries["pid"].to_numpy()[:, None] != data["pid"].to_numpy()[None, :]
-    return queries, data, near
+        return queries, data, np.full((len(queries), len(data)), np.inf)
+    apart = distances(matrix(queries), matrix(data))
+    apart[queries["pid"].to_numpy()[:, None] == data["pid"].to_numpy()[None, :]] = np.inf
+    return queries, data, apart
+
+
+def _within(pdf: pd.DataFrame, eps: float):
+    queries, data, apart = _distances(pdf)
+    return queries, data, apart <= eps
 
 
 def _neighbour_weights(eps: float):
@@ -529,30 +593,44 @@ def _core_links(eps: float):
     link (``border`` true) from each non-core point to each adjacent local core component."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         queries, data, near = _within(pdf, eps)
-        empty = pd.DataFrame({"p": np.zeros(0, np.int64), "q": np.zeros(0, np.int64), "border": np.zeros(0, bool)})
-        if not near.any():
-            return empty
-        qi, dj = np.nonzero(near)
-        pids = np.unique(np.concatenate([queries["pid"].to_numpy(), data["pid"].to_numpy()]))
-        q_node = np.searchsorted(pids, queries["pid"].to_numpy())
-        d_node = np.searchsorted(pids, data["pid"].to_numpy())
-        is_core_q = queries["core"].to_numpy(dtype=bool)
-        core_edge = is_core_q[qi]
-        roots = _local_roots(len(pids), q_node[qi[core_edge]], d_node[dj[core_edge]])
-        out = []
-        linked = np.unique(np.concatenate([q_node[qi[core_edge]], d_node[dj[core_edge]]]))
-        star = linked[roots[linked] != linked]
-        if len(star):
-            out.append(pd.DataFrame({"p": pids[star], "q": pids[roots[star]], "border": np.zeros(len(star), bool)}))
-        border = ~core_edge
-        if border.any():
-            pairs = np.unique(np.stack([q_node[qi[border]], roots[d_node[dj[border]]]], axis=1), axis=0)
-            out.append(pd.DataFrame({"p": pids[pairs[:, 0]], "q": pids[pairs[:, 1]],
-                                     "border": np.ones(len(pairs), bool)}))
-        return pd.concat(out, ignore_index=True) if out else empty
+        return _links(queries["pid"].to_numpy(), data["pid"].to_numpy(), near, queries["core"].to_numpy(dtype=bool))
     return fn
 
 
+def _links_by_radius(radii: list[float]):
+    """The links of :func:`_core_links` for each of several radii; a point is a core from its ``reach`` on."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        queries, data, apart = _distances(pdf)
+        q_reach, d_reach = queries["reach"].to_numpy(dtype=float), data["reach"].to_numpy(dtype=float)
+        found = [_links(queries["pid"].to_numpy(), data["pid"].to_numpy(), (apart <= r) & (d_reach <= r)[None, :], q_reach <= r)
+                 .assign(radius=i) for i, r in enumerate(radii)]
+        return pd.concat(found, ignore_index=True)[["radius", "p", "q", "border"]]
+    return fn
+
+
+def _links(queries: np.ndarray, data: np.ndarray, near: np.ndarray, is_core_q: np.ndarray) -> pd.DataFrame:
+    """Links between searched points and the cores near them."""
+    empty = pd.DataFrame({"p": np.zeros(0, np.int64), "q": np.zeros(0, np.int64), "border": np.zeros(0, bool)})
+    if not near.any():
+        return empty
+    qi, dj = np.nonzero(near)
+    pids = np.unique(np.concatenate([queries, data]))
+    q_node, d_node = np.searchsorted(pids, queries), np.searchsorted(pids, data)
+    core_edge = is_core_q[qi]
+    roots = _local_roots(len(pids), q_node[qi[core_edge]], d_node[dj[core_edge]])
+    out = []
+    linked = np.unique(np.concatenate([q_node[qi[core_edge]], d_node[dj[core_edge]]]))
+    star = linked[roots[linked] != linked]
+    if len(star):
+        out.append(pd.DataFrame({"p": pids[star], "q": pids[roots[star]], "border": np.zeros(len(star), bool)}))
+    border = ~core_edge
+    if border.any():
+        pairs = np.unique(np.stack([q_node[qi[border]], roots[d_node[dj[border]]]], axis=1), axis=0)
+        out.append(pd.DataFrame({"p": pids[pairs[:, 0]], "q": pids[pairs[:, 1]],
+                                 "border": np.ones(len(pairs), bool)}))
+    return pd.concat(out, ignore_index=True) if out else empty
+
+
 # --------------------------------------------------------------------------- approximate neighbours
 
 def _cell_topk(k: int):
@@ -588,7 +666,7 @@ def approx_neighbour_points(points: DataFrame, k: int, probes: int = 3, cells: i
     n = points.count()
     if n < 2:
         return points.sparkSession.createDataFrame([], "pid long, npid long, distance double")
-    cells = cells or max(1, int(round(n ** 0.5)))
+    cells = cells or max(2, int(round(n ** 0.5)))
     model = KMeans(k=min(cells, n), maxIter=20, seed=seed, featuresCol="features").fit(
         points.select(array_to_vector("vec").alias("features")))
     centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])  # about √n × d

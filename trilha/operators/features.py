@@ -50,9 +50,13 @@ def unit_rows(df: DataFrame, doc: str, value: str, out: str) -> DataFrame:
     return df.withColumn(out, F.when(norm > 0, F.col(value) / norm).otherwise(F.lit(0.0)))
 
 
-def tfidf(counts: DataFrame, kept: DataFrame, doc: str, n_docs: int) -> DataFrame:
-    """count × (ln((1 + n) / (1 + df)) + 1), then unit rows."""
-    idf = kept.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
+def idf(kept: DataFrame, n_docs: int) -> DataFrame:
+    """(term, idf) with idf = ln((1 + n) / (1 + df)) + 1."""
+    return kept.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
+
+
+def tfidf(counts: DataFrame, idf: DataFrame, doc: str) -> DataFrame:
+    """count × idf, then unit rows; terms without an idf are ignored."""
     raw = counts.join(idf, "term").withColumn("_raw", F.col("count") * F.col("idf"))
     return unit_rows(raw, doc, "_raw", "weight").select(doc, "term", "weight")
 

@@ -7,18 +7,21 @@ term space (centroid · Vᵀ), example texts first seen first, and members.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.operators import cluster as C
 from trilha.operators import evaluate as E
+from trilha.operators import features as X
+from trilha.operators.blocks import distances, matrix
 from trilha.operators.keys import materialize
 from trilha.plans.corpus import DOC, CorpusFeatures
-from trilha.sources.tables import write_snapshot
+from trilha.sources.tables import TableStore, write_snapshot
 
 KMEANS_K = 52
 BISECTING_K = 42
@@ -156,6 +159,58 @@ def cluster_examples(features: CorpusFeatures, labels: DataFrame, n: int = 20,
             .select("cluster", F.col("rank").cast("int"), "texto"))
 
 
+def cluster_phrases(features: CorpusFeatures, labels: DataFrame, n: int = 20, seed: int = SEED) -> DataFrame:
+    """(cluster, size, texto): up to n distinct texts of each cluster, drawn at random, and its number of documents.
+
+    The texts with the smallest seeded hashes are drawn, so each is equally likely, and the
+    same texts come out under any partitioning.
+    """
+    docs = materialize(features.documents.join(labels.select(DOC, "cluster"), DOC))
+    draw = F.struct(F.xxhash64(F.lit(seed), "texto").alias("hash"), "texto")
+    drawn = C.smallest_per_group(docs.select("cluster", "texto").distinct().withColumn("_draw", draw), "cluster", "_draw", n)
+    return drawn.join(cluster_sizes(docs), "cluster").select("cluster", "size", "texto")
+
+
+class TextClassifier:
+    """The k-means clusters of a corpus, stored with all that is needed to sort further texts into them.
+
+    The terms with their weights and directions, the centres, and the labelled documents are fitted and
+    written together when they are first needed; later uses read them.
+    """
+
+    def __init__(self, store: TableStore, fit_on: Callable[[], CorpusFeatures]):
+        store.append("kmeans", lambda: self._fitted(fit_on()))
+        self.terms, self.centres, self.documents = (store.appended("kmeans", name) for name in ("terms", "centres", "documents"))
+
+    @staticmethod
+    def _fitted(features: CorpusFeatures) -> dict[str, DataFrame]:
+        spark, model = features.lsa.sparkSession, features.lsa_model
+        labels, centres, _ = C.kmeans(features.lsa, DOC, KMEANS_K, FINAL_ITERATIONS, SEED)
+        loadings = spark.createDataFrame(list(zip(model.terms, model.loadings.tolist(), strict=True)), "term string, loading array<double>")
+        return {"terms": X.idf(features.kept, features.n_docs).join(loadings, "term"), "centres": centres_table(spark, centres),
+                "documents": features.documents.join(labels, DOC).select(DOC, "texto", "cluster")}
+
+    def classify(self, docs: DataFrame) -> DataFrame:
+        """(id, texto, cluster) of new documents: the cluster of a known document with the same text, else of the nearest centre.
+
+        Words that are not among the terms are ignored; equally near centres give the smallest number.
+        """
+        terms = self.terms.orderBy("term").collect()  # the vocabulary
+        centres = np.array([r["centre"] for r in self.centres.orderBy("cluster").collect()])
+        model = X.LsaModel([r["term"] for r in terms], np.array([r["loading"] for r in terms]), np.zeros(0))
+        weights = X.tfidf(X.document_terms(docs, DOC, "texto"), self.terms.select("term", "idf"), DOC)
+
+        def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                found = distances(matrix(pdf), centres).argmin(axis=1) if len(pdf) else []
+                yield pd.DataFrame({DOC: pdf[DOC], "nearest": found})
+
+        placed = X.project(weights, docs, DOC, model).mapInPandas(nearest, f"{DOC} string, nearest int")
+        known = self.documents.groupBy("texto").agg(F.min("cluster").alias("known"))
+        return (docs.join(placed, DOC).join(known, "texto", "left")
+                .select(DOC, "texto", F.coalesce("known", "nearest").alias("cluster")))
+
+
 def cluster_members(features: CorpusFeatures, labels: DataFrame) -> DataFrame:
     return (labels.filter(F.col("cluster") != -1).join(features.documents, DOC)
             .select("cluster", DOC, "texto"))

@@ -49,7 +49,7 @@ class CorpusFeatures:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return materialize(X.tfidf(self.counts, self.kept, DOC, self.n_docs))
+        return materialize(X.tfidf(self.counts, X.idf(self.kept, self.n_docs), DOC))
 
     @cached_property
     def lsa_model(self) -> X.LsaModel:

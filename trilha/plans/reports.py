@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.functions import format_date, format_timestamp, money, money_round, place_label
@@ -262,3 +262,33 @@ def urgency_by_agency(wh: WarehouseTables, parsed_trips: DataFrame) -> DataFrame
     return (per_code.join(names, "orgao_solicitante", "left")
             .select("orgao_solicitante", "orgao", "mes", "viagens", "urgentes",
                     (F.col("urgentes") / F.col("viagens")).alias("taxa_urgencia")))
+
+
+def overlapping_trips(wh: WarehouseTables) -> DataFrame:
+    """Trips that share a day with another one of the same traveller: how many others, and how many shared days.
+
+    Travellers are told apart by tax id and name.  Trips are never paired: running counts of starts and ends
+    over a traveller's calendar days answer for all of them, so one with very many trips
+    costs no more than there are days.
+    """
+    people = wh.servidor.select(F.col("id").alias("servidor_id"), "cpf", "nome").filter("cpf is not null")
+    trips = (wh.viagem.filter("situacao = 'REALIZADA' and data_inicio <= data_fim").join(people, "servidor_id")
+             .select("id_processo", "cpf", "nome", "data_inicio", "data_fim",
+                     F.xxhash64("cpf", F.coalesce("nome", F.lit("\0"))).alias("person")))
+    after = F.date_add("data_fim", 1)
+    days = (trips.select("person", F.inline(F.array(
+        F.struct(F.col("data_inicio").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(after.alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+        .groupBy("person", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    upward = Window.partitionBy("person").orderBy("day")
+    before = upward.rowsBetween(Window.unboundedPreceding, -1)
+    counted = (days.withColumn("ended", F.sum("ends").over(upward)).withColumn("open", F.sum("starts").over(upward) - F.col("ended"))
+               .withColumn("started_before", F.coalesce(F.sum("starts").over(before), F.lit(0)))
+               .withColumn("shared", F.when(F.col("open") > 1, F.datediff(F.lead("day").over(upward), "day")).otherwise(0))
+               .withColumn("shared_before", F.coalesce(F.sum("shared").over(before), F.lit(0))))
+    first = counted.select("person", F.col("day").alias("data_inicio"), "ended", F.col("shared_before").alias("shared_at_start"))
+    last = counted.select("person", F.date_sub("day", 1).alias("data_fim"), "started_before", "shared_before")
+    return (trips.join(first, ["person", "data_inicio"]).join(last, ["person", "data_fim"])
+            .withColumn("outras", F.col("started_before") - F.col("ended") - 1).filter("outras > 0")
+            .select("id_processo", "cpf", "nome", "data_inicio", "data_fim", "outras",
+                    (F.col("shared_before") - F.col("shared_at_start")).alias("dias_comuns")))

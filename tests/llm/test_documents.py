@@ -48,6 +48,31 @@ def test_quality_figures_and_verdicts(spark):
     assert (row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (1, 1, 17)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    rows = [(i, " ".join(prose(i, 5 + i))) for i in range(60)] + ODD
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 60, 3)], "doc_id long, quality int, toxic int")
+    found = [sorted(((r["doc_id"] or -1, r["score"]) for r in quality.judge_documents(table(spark, rows).repartition(n), labels).collect()))
+             for n in (1, 13)]
+    assert found[0] == found[1] and len({score for _, score in found[0]}) > 50
+    # the score is the mean log ratio of a text's n-grams between trusted texts and all
+    texts = {i: (" ".join(words_of(t)) + " ").encode() for i, t in rows if words_of(t)}
+
+    def buckets(data):
+        return [int(b) for b in quality.ngram_buckets(quality.np.frombuffer(data[:-1], quality.np.uint8))] if len(data) > 3 else []
+
+    count = {True: Counter(), False: Counter()}
+    for i, t in rows:
+        own = buckets((" ".join(words_of(t)) + " ").encode()) if words_of(t) else []
+        count[False].update(own)
+        count[True].update(own if i in range(0, 60, 3) else [])
+    log = quality.np.log
+    totals = {k: sum(c.values()) + quality.BUCKETS for k, c in count.items()}
+    for i in (7, 30, 59):
+        own = buckets(texts[i])
+        want = sum(log((count[True][b] + 1) / totals[True]) - log((count[False][b] + 1) / totals[False]) for b in own) / len(own)
+        assert dict(found[0])[i] == pytest.approx(want, abs=1e-5)
+
+
 def test_passages_of_earlier_documents_are_cut(spark):
     shared = prose(1, 70)
     docs = [(1, shared + prose(2, 30)), (2, prose(3, 20) + shared[:55] + prose(4, 9)), (3, prose(5, 10) + shared),
@@ -127,6 +152,60 @@ def test_reordered_benchmark_items_are_found(spark):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
 
 
+def greedy_tiles(item, text):
+    """Words of an item covered by greedy tiles, by comparing every pair of places."""
+    free_item, free_text, total = [True] * len(item), [True] * len(text), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while (i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free_item[i + n] and free_text[j + n]):
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = best
+        if -n < decontaminate.MIN_MATCH:
+            return total
+        free_item[i:i - n], free_text[j:j - n], total = [False] * -n, [False] * -n, total - n
+
+
+@pytest.mark.parametrize("held", [7, 10**6])
+def test_tiles_match_brute_force(monkeypatch, held):
+    monkeypatch.setattr(decontaminate, "SHARED_SEEDS", held)
+    monkeypatch.setattr(decontaminate, "MIN_COVERAGE", 0)
+    rng = random.Random(held)
+    for _ in range(60):
+        item, text = (rng.choices("ab", k=rng.randrange(5, 25)) for _ in range(2))
+        text += item[8:] + ["c"] + item[:8]
+        seeds = decontaminate.Seeds.of([1], [" ".join(item)])
+        chunk = next(iter(decontaminate.word_chunks([decontaminate.plain_words(" ".join(text))])))
+        assert [n for *_, n in decontaminate.leaks_in(chunk, seeds)] == [greedy_tiles(item, text)] or greedy_tiles(item, text) == 0
+
+
+def test_repetitive_texts_and_items_are_compared(spark):
+    bench = spark.createDataFrame([(1, "na " * 200), (2, "la li " * 100)], "item_id long, text string")
+    docs = table(spark, [(1, "na " * 300_000), (2, "li la " * 100_000), (3, "na la " * 1000)])
+    found = decontaminate.find_leaks(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_matched"]) for r in found) == [(1, 1, 200), (2, 2, 200)]
+
+
+def test_clashing_columns_stay(spark):
+    rows = [(i, " ".join(prose(i, 30)) + f" password=Winter{i}2024") for i in range(12)] + [(3, " ".join(prose(0, 30)))]
+    names = ["passes", "last_place", "row", "domain", "own_secrets", "own_id", "text_key", "first_id", "slot", "key", "redacted"]
+    from pyspark.sql import functions as F
+
+    docs = table(spark, rows).select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    for got in (mixing.mix_sources(docs.drop("domain"), F.lit("web"), {}), secrets.redact_secrets(docs), similar.one_per_class(docs)):
+        kept = [n for n in names if n != "domain"]
+        assert {tuple(r) for r in got.select(kept).collect()} == {tuple(i for i, n in enumerate(names) if n != "domain")}
+
+
+def test_long_white_space_is_counted():
+    ranks = {bytes([i]): i for i in range(256)}
+    count = lengths.token_counter(ranks)
+    assert [count(t) for t in (" " * 2_000_000, "a" + "\n" * 1_500_000 + " b", None)] == [2_000_000, 1_500_003, 0]
+
+
 def test_languages_of_held_out_texts(spark):
     north = ["strak", "hvelm", "groth", "brunk", "skald", "throm"]  # invented languages
     south = ["alio", "memea", "oiro", "lunia", "eavo", "sirea"]
@@ -134,9 +213,9 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, " ".join(rng.choices(north if i % 2 else south, k=12))) for i in range(80)]
     docs = table(spark, rows, {i: "no" if i % 2 else "so" for i in range(80)})
     model = language.train(docs.filter("doc_id % 5 != 0"))
-    got = {r["doc_id"]: r for r in language.identify(table(spark, rows + [(300, None), (301, "12 + 3"), (302, "a")]), model).collect()}
+    got = {r["doc_id"]: r for r in language.identify(table(spark, rows + [(300, None), (301, "12 + 3"), (302, "a"), (303, "½ ²")]), model).collect()}
     assert all(got[i]["lang_pred"] == ("no" if i % 2 else "so") for i in range(80))
-    assert [got[i]["lang_pred"] for i in (300, 301)] == ["und", "und"] and got[302]["lang_pred"] != "und"
+    assert [got[i]["lang_pred"] for i in (300, 301, 303)] == ["und"] * 3 and got[302]["lang_pred"] != "und"
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 

@@ -136,3 +136,12 @@ def test_replies_that_quote_a_part_find_their_parent(spark):
     assert sorted([parents[10] or 0, parents[11] or 0]) in ([0, 10], [0, 11])
     assert [found[i]["depth"] for i in range(1, 7)] == [0, 1, 2, 2, 1, 2]
     assert len({found[i]["conversation"] for i in range(1, 7)}) == 1 and found[8]["conversation"] != found[1]["conversation"]
+
+
+def test_conversations_that_begin_alike_stay_apart(spark):
+    # messages made up for the test
+    rows = [(1, "Hello"), (2, "Hello"), (3, ""), (4, None), (5, "> Hello\nHi Ann"), (6, "> lost\nYes"), (7, "> lost\nNo")]
+    got = quotations.link_quotations(spark.createDataFrame([(None, i, "x", b) for i, b in rows],
+                                                           "folder string, message_id long, author string, body string"))
+    names = {r["message_id"]: r["conversation"] for r in got.collect()}
+    assert len({names[i] for i in (1, 2, 3, 4, 6)}) == 5 and names[5] == names[1] and names[6] == names[7]

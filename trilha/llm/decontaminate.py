@@ -24,6 +24,7 @@ from trilha.session import ship_package
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
 BLOCK_CHARS = 8_000_000  # benchmark text that one pass over the documents looks for
+SHARED_SEEDS = 1_000_000  # pairs of equal seeds that are held at once
 _TABLE_BITS = 22
 _PLAIN = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else i for i in range(256))
 
@@ -62,16 +63,34 @@ class Seeds:
                    key[order], item[order], place[order], table)
 
 
-def tiled_words(places: np.ndarray, at: np.ndarray) -> int:
-    """Words of an item covered by greedy tiles, from its seeds at ``places`` that a document has ``at``."""
-    order = np.lexsort((places, at - places))
-    i, j = places[order].astype(int), at[order].astype(int)
-    breaks = np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)) + 1
-    firsts, lasts = np.append(0, breaks), np.append(breaks, len(i)) - 1
-    matches = [(-int(i[b] - i[a] + MIN_MATCH), int(i[a]), int(j[a])) for a, b in zip(firsts, lasts, strict=True)]
+@dataclass
+class Matches:
+    """Stretches of words that texts and items have in common, as long as possible."""
+
+    text: np.ndarray
+    item: np.ndarray
+    place: np.ndarray  # first word in the item
+    at: np.ndarray  # first word in the text's chunk
+    size: np.ndarray  # seeds in a row
+
+    @classmethod
+    def joined(cls, *parts: np.ndarray) -> Matches:
+        """Matches from shorter ones, of which those that continue each other become one."""
+        order = np.lexsort((parts[2], parts[3] - parts[2], parts[1], parts[0]))
+        text, item, place, at, size = (x[order] for x in parts)
+        new = np.ones(len(text), dtype=bool)
+        new[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (place[1:] != place[:-1] + size[:-1])
+                   | (at[1:] != at[:-1] + size[:-1]))
+        first = np.flatnonzero(new)
+        return cls(text[first], item[first], place[first], at[first], np.add.reduceat(size, first) if len(first) else size)
+
+
+def tiled_words(places: np.ndarray, at: np.ndarray, seeds: np.ndarray, n_words: int) -> int:
+    """How many of an item's ``n_words`` words greedy tiles cover, from its matches with a document."""
+    matches = [(1 - MIN_MATCH - n, i, j) for i, j, n in zip(places.tolist(), at.tolist(), seeds.tolist(), strict=True)]
     heapq.heapify(matches)
     used_item, used_text, total = set(), set(), 0
-    while matches:
+    while matches and total + MIN_MATCH <= n_words:
         size, a, b = heapq.heappop(matches)
         free = [a + k not in used_item and b + k not in used_text for k in range(-size)]
         if all(free):
@@ -96,18 +115,26 @@ def leaks_in(chunk: WordChunk, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
     maybe = np.flatnonzero(seeds.table[keys >> np.uint64(64 - _TABLE_BITS)])
     low = np.searchsorted(seeds.keys, keys[maybe], "left")
     times = np.searchsorted(seeds.keys, keys[maybe], "right") - low
-    if not times.sum():
+    found = []
+    # a repetitive text and item share each seed many times over; only whole matches are kept
+    for part in np.split(np.arange(len(maybe)), np.flatnonzero(np.diff(np.cumsum(times) // SHARED_SEEDS)) + 1):
+        n = times[part]
+        if n.sum():
+            entry = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at = np.repeat(starts[maybe[part]], n)
+            m = Matches.joined(chunk.text_of[at], seeds.items[entry].astype(np.int64), seeds.places[entry].astype(np.int64), at,
+                               np.ones(len(at), dtype=np.int64))
+            found.append((m.text, m.item, m.place, m.at, m.size))
+    if not found:
         return
-    entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-    at = np.repeat(starts[maybe], times)
-    text, item, place = chunk.text_of[at], seeds.items[entry].astype(np.int64), seeds.places[entry]
-    order = np.lexsort((item, text))
-    edges = np.flatnonzero(np.diff(text[order]) | np.diff(item[order])) + 1
+    m = Matches.joined(*map(np.concatenate, zip(*found, strict=True)))
+    order = np.lexsort((m.item, m.text))
+    edges = np.flatnonzero(np.diff(m.text[order]) | np.diff(m.item[order])) + 1
     for pair in np.split(order, edges):
-        own = int(item[pair[0]])
-        n = tiled_words(place[pair], at[pair])
+        own = int(m.item[pair[0]])
+        n = tiled_words(m.place[pair], m.at[pair], m.size[pair], int(seeds.lengths[own]))
         if n >= MIN_COVERAGE * seeds.lengths[own]:
-            yield chunk.first + int(text[pair[0]]), own, n
+            yield chunk.first + int(m.text[pair[0]]), own, n
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Seeds]:
@@ -146,7 +173,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that leak a benchmark item; all columns stay as they are."""
+    """``docs`` without the documents that leak a benchmark item; all columns stay as they are.
+
+    Null and empty texts leak nothing and stay; repeated rows go or stay together.
+    """
     ship_package(docs.sparkSession)
     for seeds in benchmark_blocks(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,8 @@ class Model:
 def letter_words(text: str | None) -> list[bytes]:
     """The lower-case words of a text, letters only; a single one counts twice, so that one letter makes a piece."""
     words = _NO_LETTERS.sub(" ", text.lower()).encode("utf-8", "surrogatepass").split() if text else []
+    if words and not any(map(str.isalpha, text)):  # other numerals, such as fractions, count as word characters
+        return []
     return words * 2 if len(words) == 1 else words
 
 
@@ -104,8 +106,8 @@ def train(docs: DataFrame) -> Model:
 
     if not sizes:
         return Model([], np.zeros((0, BUCKETS), dtype=np.float32), idf)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, SAMPLE / n) * 1e6))])
-    found = (known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE / n))])
+    found = (known.filter(F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= F.element_at(share, F.col("lang")))
              .dropDuplicates(["lang", "text"]).groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>").collect())
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
     return Model([r["lang"] for r in found], np.array([r["centroid"] for r in found], dtype=np.float32), idf)

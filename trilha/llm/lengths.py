@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space so long that the pattern's search for its end overflows the tokenizer's stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Merge ranks of a byte-level vocabulary: one base64 token and its rank per line.
 
@@ -30,16 +35,33 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_counter(ranks: dict[bytes, int]) -> Callable[[str | None], int]:
+    """Counts the tokens of a text of any length and content."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    one_piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str | None) -> int:
+        text, n, at = text or "", 0, 0
+        for space in _LONG_SPACE.finditer(text):
+            # the pattern makes white space one piece, but leaves its last character to a word that follows
+            end = space.end() - (space.end() < len(text))
+            n += len(encoding.encode_ordinary(text[at:space.start()])) + len(one_piece.encode_ordinary(text[space.start():end]))
+            at = end
+        return n + len(encoding.encode_ordinary(text[at:]))
+
+    return count
+
+
 def encoded_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, n_tokens) of every row, over the whole text; 0 for a null or empty one."""
     sent = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary is of fixed size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=sent.value, special_tokens={})
+        count = token_counter(sent.value)
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text or "")) for text in batch["text"].to_pylist()]
+            sizes = list(map(count, batch["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
     ship_package(docs.sparkSession)

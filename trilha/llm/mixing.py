@@ -82,9 +82,10 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[str, float], b
     """
     own = [F.coalesce(c, F.lit("unknown")) for c in (domain, F.col("lang"), F.col("source"))]
     plain = docs.drop("domain", "n_tokens", "epochs")
-    keyed = docs.select(*[c for c in plain.columns], *[c.alias(f"_{n}") for c, n in zip(own, LEVELS, strict=True)],
+    # a document's own columns stay in one, so that their names don't matter
+    keyed = docs.select(F.struct(*plain.columns).alias("row"), "doc_id", *[c.alias(n) for c, n in zip(own, LEVELS, strict=True)],
                         count_words("text").alias("n_tokens")).filter("n_tokens > 0")
-    slim = materialize(keyed.select("doc_id", "n_tokens", *[F.col(f"_{n}").alias(n) for n in LEVELS]))
+    slim = materialize(keyed.drop("row"))
     leaves = slim.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
     plan = materialize(leaf_budgets(leaves, weights, budget, max_epochs)
                        .withColumn("passes", F.floor(F.col("given") / F.col("tokens") + 1e-9))
@@ -104,9 +105,8 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[str, float], b
             .filter("before < rest").groupBy(*LEVELS).agg(F.max("place").alias("last_place")))
     # Written and read again, so that the optimizer knows its size and can spare the texts a shuffle.
     path = new_work_dir(docs.sparkSession, "source-plan")
-    (plan.join(cuts, LEVELS, "left").select(*[F.col(n).alias(f"_{n}") for n in LEVELS], "passes", "last_place")
-     .coalesce(1).write.parquet(path))
-    chosen = keyed.join(docs.sparkSession.read.parquet(path), [f"_{n}" for n in LEVELS])
+    plan.join(cuts, LEVELS, "left").select(*LEVELS, "passes", "last_place").coalesce(1).write.parquet(path)
+    chosen = keyed.join(docs.sparkSession.read.parquet(path), LEVELS)
     extra = F.coalesce((_place("passes") <= F.col("last_place")).cast("long"), F.lit(0))
     return (chosen.withColumn("epochs", F.col("passes") + extra).filter("epochs > 0")
-            .select(*plain.columns, F.col("_domain").alias("domain"), "n_tokens", "epochs"))
+            .select("row.*", "domain", "n_tokens", "epochs"))

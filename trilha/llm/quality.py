@@ -8,7 +8,7 @@ does not matter; a fixed threshold decides every document alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from trilha.llm.words import covered, mix, split_words, word_chunks
 from trilha.session import ship_package
 
 BUCKETS = 1 << 16
+PRECISION = 1 << 20  # parts of one that a log ratio is rounded to
 TRUSTED_SAMPLE = 20_000  # most labelled documents that the target model is fitted on
 MIN_SCORE = -0.5
 MIN_WORDS = 20
@@ -35,6 +36,18 @@ def ngram_buckets(data: np.ndarray) -> np.ndarray:
     return code >> np.uint32(16)
 
 
+def count_ngrams(texts: Iterable[list[bytes]]) -> np.ndarray:
+    """How often each bucket occurs in some texts; no n-gram reaches from one text into the next."""
+    total = np.zeros(BUCKETS, dtype=np.int64)
+    for chunk in word_chunks(texts):
+        if len(chunk.data) > 2:
+            ends = chunk.starts[chunk.offsets[1:]]
+            outside = np.unique(ends[:, None] - np.arange(1, 4))
+            buckets = ngram_buckets(chunk.data)
+            total += np.bincount(np.delete(buckets, outside[(outside >= 0) & (outside < len(buckets))]), minlength=BUCKETS)
+    return total
+
+
 def trusted_ids(labels: DataFrame, most: int = TRUSTED_SAMPLE) -> np.ndarray:
     """At most ``most`` ids of documents labelled good and not toxic, chosen by a hash of the id.
 
@@ -58,10 +71,8 @@ def log_ratios(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
         for batch in batches:
             good = np.isin(batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False), trusted)
             texts = list(map(split_words, batch["text"].to_pylist()))
-            for chunk in word_chunks(texts):
-                corpus += np.bincount(ngram_buckets(chunk.data), minlength=BUCKETS)
-            for chunk in word_chunks(t for t, is_good in zip(texts, good, strict=True) if is_good):
-                target += np.bincount(ngram_buckets(chunk.data), minlength=BUCKETS)
+            corpus += count_ngrams(texts)
+            target += count_ngrams(t for t, is_good in zip(texts, good, strict=True) if is_good)
         met = np.flatnonzero(corpus)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(corpus[met]), pa.array(target[met])],
                                          ["bucket", "corpus", "target"])
@@ -79,7 +90,7 @@ def log_ratios(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
 
 
 def text_figures(texts: list[str | None], ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``FIGURES`` and the score of each text."""
+    """``FIGURES`` and the score of each text; ``ratios`` are whole multiples of 1 / ``PRECISION``."""
     words = list(map(split_words, texts))
     figures, scores = np.zeros((len(texts), len(FIGURES)), dtype=np.int64), np.zeros(len(texts))
     for i, own in enumerate(words):
@@ -91,10 +102,11 @@ def text_figures(texts: list[str | None], ratios: np.ndarray) -> tuple[np.ndarra
     for chunk in word_chunks(words):
         own = slice(chunk.first, chunk.first + len(chunk.counts))
         if len(chunk.data) > 2:
-            sums = np.concatenate(([0.0], np.cumsum(ratios[ngram_buckets(chunk.data)], dtype=np.float64)))
+            sums = np.concatenate(([0], np.cumsum(ratios[ngram_buckets(chunk.data)], dtype=np.int64)))
             edges = chunk.starts[chunk.offsets]
-            ends = np.maximum(edges[:-1], edges[1:] - 3)  # the n-grams that lie within a text
-            scores[own] = (sums[ends] - sums[edges[:-1].clip(max=len(sums) - 1)]) / np.maximum(1, ends - edges[:-1])
+            first = edges[:-1].clip(max=len(sums) - 1)  # empty texts may come last
+            ends = np.maximum(first, edges[1:] - 3)  # the n-grams that lie within a text
+            scores[own] = (sums[ends] - sums[first]) / np.maximum(1, ends - first) / PRECISION
         keys, starts = chunk.windows(REPEAT_WINDOW)
         keys = keys ^ mix(chunk.text_of[starts].astype(np.uint64))
         ordered = np.sort(keys)
@@ -114,7 +126,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, min_score: float = MIN_S
     empty texts have no words and fail; repeated rows are judged alike; without any
     trusted document the score is 0.  Columns of ``docs`` named like a result are replaced.
     """
-    ratios = log_ratios(docs, trusted_ids(labels)).astype(np.float32)
+    # whole numbers, whose sums are the same however the texts are divided among tasks
+    ratios = np.round(log_ratios(docs, trusted_ids(labels)) * PRECISION).astype(np.int32)
     source = docs.drop(*FIGURES, "score", "base_failed", "kept")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

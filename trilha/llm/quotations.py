@@ -109,8 +109,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``folder``, ``message_id``, ``author`` and ``body``; quotes are linked within a
     folder, which may be null for all.  Sorted by ``depth`` and ``message_id``, a conversation reads in the order of
     replies, and ``text`` is free of quotes.  ``parent_id`` is null for a first message and where the
-    quoted one is missing; of several with the same text, the smallest id is taken.  Conversations whose first texts
-    are equal share a name.  Rows that repeat a folder and message_id count once (the first in order of lines); a
+    quoted one is missing; of several with the same text, the smallest id is taken.  A conversation is named by its first
+    message or, where that is missing, by the text quoted from it.  Rows that repeat a folder and message_id count once (the first in order of lines); a
     null body is empty.
     """
     lines = F.transform(F.split(F.coalesce("body", F.lit("")), "\r?\n"), _marked)
@@ -123,7 +123,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     read = (once.withColumn("hashed", hashed).withColumn("nearest", F.array_min(levels))
             .withColumn("oldest", F.coalesce(F.array_max(levels), F.lit(0))))
     passages = materialize(read.select(
-        "id", "message_id", "nearest", "oldest", _digest(_at(F.col("oldest"))).alias("conversation"),
+        "id", "message_id", "nearest", "oldest",
+        F.when(F.col("oldest") == 0, F.col("id")).otherwise(_digest(_at(F.col("oldest")))).alias("conversation"),
         _passages(F.lit(0)).alias("wrote"), _passages(F.col("nearest")).alias("answers"),
         F.when(F.col("oldest") > F.col("nearest"), _passages(F.col("oldest"))).alias("begins")))
     parents = materialize(_writers(passages, "answers"))

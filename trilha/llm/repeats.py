@@ -2,9 +2,9 @@
 
 1. In every window of a text, the phrase (``PHRASE`` words) with the smallest hash is its
    anchor.  Equal windows have equal anchors, so a passage can only recur where an anchor does.
-2. Anchors found in two documents or more are compiled into Aho-Corasick automata, one for each
-   shard of documents and only of the phrases that occur in it.  Every document is streamed
-   through the automaton of its shard, which locates all occurrences.
+2. Anchors of two documents or more are confirmed as recurring phrases.  They are compiled into
+   Aho-Corasick automata, one for each shard of documents and only of the phrases that its documents
+   have.  Every document is streamed through the automaton of its shard, which locates all occurrences.
 3. The windows around an occurrence form a piece.  Pieces, and then windows within them, are
    traced to the first document that has them; in all others their words are removed.
 """
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trilha.llm.lookups import look_up
 from trilha.llm.words import WordChunk, covered, mix, split_words, word_chunks
 from trilha.operators.keys import materialize
 from trilha.session import ship_package
@@ -52,34 +53,31 @@ def anchored_pieces(chunk: WordChunk) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(phrase, id, shard) of each distinct anchor of a document."""
+    """(phrase, words, id, shard) of each distinct anchor of a document."""
     for batch in batches:
         ids, shards = batch["id"].to_numpy(), batch["shard"].to_numpy()
         for chunk in word_chunks(map(split_words, batch["text"].to_pylist())):
             *_, anchor, phrases = anchored_pieces(chunk)
             row = chunk.first + chunk.text_of[anchor]
             _, once = np.unique(phrases ^ mix(row.astype(np.uint64)), return_index=True)
-            phrases, row = phrases[once], row[once]
-            yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(ids[row]), pa.array(shards[row])],
-                                             ["phrase", "id", "shard"])
+            phrases, row, first = phrases[once], row[once], anchor[once]
+            data = chunk.data.tobytes()
+            words = [data[a:b] for a, b in zip(chunk.starts[first].tolist(), chunk.starts[first + PHRASE].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(words, pa.binary()), pa.array(ids[row]),
+                                              pa.array(shards[row])], ["phrase", "words", "id", "shard"])
 
 
 def _locate(docs: pa.Table, wanted: pa.Table) -> pa.Table:
     """The pieces of a shard's documents around every occurrence of the shard's recurring phrases."""
-    recurring = wanted["phrase"].to_numpy().view(np.uint64)
     ids, digests = docs["id"].to_numpy(), docs["digest"].to_numpy()
-    automaton, chunks = ahocorasick.Automaton(), []
-    for chunk in word_chunks(map(split_words, docs["text"].to_pylist())) if len(recurring) else ():
-        pieces = anchored_pieces(chunk)
-        text = " " + chunk.data.tobytes().decode("latin-1")  # one character per byte
-        for word in pieces[3][np.isin(pieces[4], recurring)]:
-            phrase = text[chunk.starts[word]:chunk.starts[word + PHRASE] + 1]
-            automaton.add_word(phrase, len(phrase))
-        chunks.append((chunk, text, pieces))
-    found = []
+    automaton, found = ahocorasick.Automaton(), []
+    for words in wanted["words"].to_pylist():
+        automaton.add_word(" " + words.decode("latin-1"), len(words) + 1)  # one character per byte
     if len(automaton):
         automaton.make_automaton()
-        for chunk, text, (windows, starts, groups, anchor, _) in chunks:
+        for chunk in word_chunks(map(split_words, docs["text"].to_pylist())):
+            text = " " + chunk.data.tobytes().decode("latin-1")
+            windows, starts, groups, anchor, _ = anchored_pieces(chunk)
             at = np.array([end - size + 1 for end, size in automaton.iter(text)], dtype=np.int64)
             hit = np.flatnonzero(np.isin(chunk.starts[anchor], at))
             first, last = groups[hit], groups[hit + 1] - 1
@@ -103,17 +101,18 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     sharded = docs.withColumn("shard", F.pmod(F.xxhash64("id", "digest"), F.lit(max(1, -(-total // SHARD_CHARS)))))
-    anchors = sharded.select("id", "shard", "text").mapInArrow(_anchors, "phrase long, id long, shard long")
-    recurring = (anchors.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                 .filter("low < high").select("phrase"))
-    wanted = anchors.select("phrase", "shard").join(recurring, "phrase", "left_semi").distinct()
+    anchors = sharded.select("id", "shard", "text").mapInArrow(_anchors, "phrase long, words binary, id long, shard long")
+    recurring = materialize(anchors.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                                          F.min("words").alias("words"), F.count("*").alias("n"))
+                            .filter("low < high").select("phrase", "words", "n"))
+    wanted = look_up(anchors.select("phrase", "shard"), recurring, ["phrase"], "n").select("shard", "words").distinct()
     pieces = materialize(sharded.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_locate, _PIECES))
 
-    first = pieces.groupBy("piece").agg(F.min("id").alias("first_id"))
-    traced = pieces.drop("windows").join(first, "piece")
+    first = materialize(pieces.groupBy("piece").agg(F.min("id").alias("first_id"), F.count("*").alias("n")))
+    traced = look_up(pieces.drop("windows"), first, ["piece"], "n")
     later = traced.filter("id > first_id").select("id", "digest", "start", "size")
     # In its first document a piece may still hold windows that another piece had earlier.
-    inner = (pieces.select("piece", "windows").dropDuplicates(["piece"]).join(first, "piece")
+    inner = (pieces.select("piece", "windows").dropDuplicates(["piece"]).join(first.drop("n"), "piece")
              .select("piece", "first_id", F.posexplode("windows").alias("place", "window")))
     earliest = inner.groupBy("window").agg(F.min("first_id").alias("earliest"))
     older = inner.join(earliest, "window").filter("earliest < first_id").select("piece", "place")

@@ -124,7 +124,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``; rows and other columns stay.
 
-    Only texts with a candidate are shuffled, to meet their findings.
+    Only texts with a candidate are shuffled, to meet their findings.  Null and empty texts stay as they are; rows
+    that share a doc_id, or have none, lose the secrets found in any of them.
     """
     secrets = (find_secrets(docs, labelled).filter("is_secret").groupBy(F.col("doc_id").alias("own_id"))
                .agg(F.collect_set("candidate").alias("own_secrets")))
@@ -134,6 +135,7 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
     masked = F.array_join(F.flatten(F.zip_with(_gaps(), shown, lambda gap, match: F.array(gap, F.coalesce(match, F.lit(""))))), "")
     longest_first = F.array_sort(F.filter(own, lambda secret: secret.rlike(DISTINCTIVE)), lambda a, b: F.length(b) - F.length(a))
     redacted = F.aggregate(longest_first, masked, lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    held = docs.filter(suspect)
-    clean = held.join(secrets, held["doc_id"].eqNullSafe(secrets["own_id"]), "left").withColumn("text", redacted)
-    return docs.filter(~suspect).unionByName(clean.select(*[held[c] if c != "text" else "text" for c in docs.columns]))
+    held = docs.filter(suspect).select("text", F.struct("*").alias("row"))
+    clean = (held.join(secrets, F.col("row.doc_id").eqNullSafe(secrets["own_id"]), "left")
+             .select("row", redacted.alias("redacted")))
+    return docs.filter(~suspect).unionByName(clean.select(*[F.col("redacted" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]))

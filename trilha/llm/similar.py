@@ -85,11 +85,13 @@ def _sketches(batches):
             ["doc_id", "key", "size", "sketch"])
 
 
-def _with_text_keys(batches):
-    """Every row with the key of its text."""
-    for batch in batches:
-        for sketched in _sketches([batch]):
-            yield pa.RecordBatch.from_arrays([*batch.columns, sketched["key"]], [*batch.schema.names, "text_key"])
+def _with_text_keys(name):
+    """Adds the key of its text to every row."""
+    def add(batches):
+        for batch in batches:
+            for sketched in _sketches([batch]):
+                yield pa.RecordBatch.from_arrays([*batch.columns, sketched["key"]], [*batch.schema.names, name])
+    return add
 
 
 def _first_neighbours(linked: np.ndarray) -> np.ndarray:
@@ -312,9 +314,10 @@ def one_per_class(docs: DataFrame) -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     firsts = classes.filter("first").select(F.col("doc_id").alias("first_id"), "key").distinct()
     named = kept.filter("doc_id is not null")
+    text_key = "_".join(["text_key", *docs.columns])  # longer than any name in use
     own = (_may_be_in(named, repeated, "left_semi").select(docs.columns)
-           .mapInArrow(_with_text_keys, f"{fields}, text_key long"))
-    own = (own.join(firsts, (own["doc_id"] == firsts["first_id"]) & own["text_key"].eqNullSafe(firsts["key"]), "left_semi")
-           .withColumn("text_key", F.coalesce("text_key", F.xxhash64("text"))).dropDuplicates(["doc_id", "text_key"]))
+           .mapInArrow(_with_text_keys(text_key), f"{fields}, `{text_key}` long"))
+    own = (own.join(firsts, (own["doc_id"] == firsts["first_id"]) & own[f"`{text_key}`"].eqNullSafe(firsts["key"]), "left_semi")
+           .withColumn(text_key, F.coalesce(f"`{text_key}`", F.xxhash64("text"))).dropDuplicates(["doc_id", text_key]))
     return (_may_be_in(named, repeated, "left_anti").select(docs.columns)
             .unionByName(kept.filter("doc_id is null")).unionByName(own.select(docs.columns)))

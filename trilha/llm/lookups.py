@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 1_000  # entries that are sent to every task at most
+SLOTS = 1 << 20  # hash values of keys that are sent to every task at most
+
+
+def may_match(rows: DataFrame, entries: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` shares a hash value with one of ``entries``, or with ``left_anti`` those that don't.
+
+    This spares most rows a shuffle before an exact join, as long as the entries are few beside ``SLOTS``; with
+    more of them, that join just gets more rows.
+    """
+    slots = entries.select(F.pmod(F.xxhash64(key), F.lit(SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(F.xxhash64(rows[key]), F.lit(SLOTS)) == slots["slot"], how)
 
 
 def look_up(rows: DataFrame, entries: DataFrame, keys: list[str], n: str) -> DataFrame:

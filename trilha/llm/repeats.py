@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trilha.llm.lookups import look_up
+from trilha.llm.lookups import look_up, may_match
 from trilha.llm.words import WordChunk, covered, mix, split_words, word_chunks
 from trilha.operators.keys import materialize
 from trilha.session import ship_package
@@ -102,10 +102,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     sharded = docs.withColumn("shard", F.pmod(F.xxhash64("id", "digest"), F.lit(max(1, -(-total // SHARD_CHARS)))))
     anchors = sharded.select("id", "shard", "text").mapInArrow(_anchors, "phrase long, words binary, id long, shard long")
-    recurring = materialize(anchors.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                                          F.min("words").alias("words"), F.count("*").alias("n"))
-                            .filter("low < high").select("phrase", "words", "n"))
-    wanted = look_up(anchors.select("phrase", "shard"), recurring, ["phrase"], "n").select("shard", "words").distinct()
+    recurring = materialize(anchors.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+                            .filter("low < high").select("phrase", "n"))
+    met = materialize(may_match(anchors.select("phrase", "words", "shard"), recurring, "phrase"))
+    wanted = look_up(met, recurring, ["phrase"], "n").select("shard", "words").distinct()
     pieces = materialize(sharded.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_locate, _PIECES))
 
     first = materialize(pieces.groupBy("piece").agg(F.min("id").alias("first_id"), F.count("*").alias("n")))
@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"),
                         F.xxhash64("text").alias("digest"), "text")
-    repeats = repeated_windows(keyed.drop("doc_id"))
+    repeats = materialize(repeated_windows(keyed.drop("doc_id")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,5 +149,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(sizes, pa.int64()),
                                               pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
-    return (keyed.join(repeats, ["id", "digest"], "left").select("doc_id", "text", "repeats")
+    cut_texts = may_match(keyed, repeats, "digest").join(repeats, ["id", "digest"], "left").select("doc_id", "text", "repeats")
+    whole_texts = may_match(keyed, repeats, "digest", "left_anti").select("doc_id", "text", F.lit(None).cast(repeats.schema["repeats"].dataType))
+    return (cut_texts.union(whole_texts).toDF("doc_id", "text", "repeats")
             .mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long"))

@@ -66,10 +66,10 @@ def test_scores_do_not_depend_on_partitions(spark):
         count[False].update(own)
         count[True].update(own if i in range(0, 60, 3) else [])
     log = quality.np.log
-    totals = {k: sum(c.values()) + quality.BUCKETS for k, c in count.items()}
+    trusted, total, lent = sum(count[True].values()), sum(count[False].values()) + quality.BUCKETS, quality.FROM_CORPUS
     for i in (7, 30, 59):
         own = buckets(texts[i])
-        want = sum(log((count[True][b] + 1) / totals[True]) - log((count[False][b] + 1) / totals[False]) for b in own) / len(own)
+        want = sum(log((1 - lent) * count[True][b] / trusted / ((count[False][b] + 1) / total) + lent) for b in own) / len(own)
         assert dict(found[0])[i] == pytest.approx(want, abs=1e-5)
 
 

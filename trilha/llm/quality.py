@@ -22,6 +22,7 @@ from trilha.session import ship_package
 BUCKETS = 1 << 16
 PRECISION = 1 << 20  # parts of one that a log ratio is rounded to
 TRUSTED_SAMPLE = 20_000  # most labelled documents that the target model is fitted on
+FROM_CORPUS = 0.01  # share of the target model that the corpus lends, for n-grams that trusted texts lack
 MIN_SCORE = -0.5
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -80,13 +81,14 @@ def log_ratios(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
     ship_package(docs.sparkSession)
     counts = (docs.select("doc_id", "text").mapInArrow(count, "bucket long, corpus long, target long")
               .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    corpus, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     for bucket, n_corpus, n_target in counts:
         corpus[bucket] += n_corpus
         target[bucket] += n_target
-    if len(trusted) == 0 or target.sum() == BUCKETS:  # nothing to compare with: only the plain rules decide
+    corpus /= corpus.sum()
+    if not target.any():  # nothing to compare with: only the plain rules decide
         return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+    return np.log((1 - FROM_CORPUS) * target / target.sum() + FROM_CORPUS * corpus) - np.log(corpus)
 
 
 def text_figures(texts: list[str | None], ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import pytest
 from trilha.operators import cluster as C
 from trilha.operators import evaluate as E
 from trilha.operators import features as X
+from trilha.operators import kmeans as M
 from trilha.operators.graph import connected_components
 
 
@@ -248,12 +249,14 @@ def test_bisecting_splits_largest_inertia_first(spark):
     x = np.vstack([rng.normal(0, 0.1, size=(10, 2)), rng.normal(5, 0.1, size=(10, 2)),
                    rng.normal([20, 0], 0.1, size=(10, 2))])
     keys = [f"k{i:03d}" for i in range(len(x))]
-    seen = []
-    labels, centres, cost = C.bisecting_kmeans(vectors_df(spark, x, keys), "key", 3, 50, 42,
-                                               on_split=lambda n, lab, stats: seen.append(n))
+    vectors = vectors_df(spark, x, keys)
+    labels, centres, cost = C.bisecting_kmeans(vectors, "key", 3, 50, 42)
     groups = partition(labels.collect(), keys)
     assert groups == {frozenset(range(0, 10)), frozenset(range(10, 20)), frozenset(range(20, 30))}
-    assert seen == [1, 2, 3] and len(centres) == 3
+    assert len(centres) == 3
+    splits, _, _ = M.bisect(M.weighted_points(vectors), 3, 50, 42)
+    first = M.label(vectors, "key", lambda x: M.split_labels(x, splits[:1]))
+    assert partition(first.collect(), keys) == {frozenset(range(0, 20)), frozenset(range(20, 30))}
     assert cost == pytest.approx(sum(((x[i:i + 10] - x[i:i + 10].mean(0)) ** 2).sum() for i in (0, 10, 20)))
 
 
@@ -285,23 +288,55 @@ def test_kmeans_with_fewer_distinct_points_than_k(spark):
 
 
 def test_bisecting_goes_on_after_a_split_that_moves_nothing(spark, monkeypatch):
-    from pyspark.sql import functions as F
+    real = M._split_all
 
-    from trilha.operators import cluster as operators
-    real, calls = operators.KMeans, []
+    def upper_pair_stays(points, nodes, *options):
+        real(points, nodes, *options)
+        for node in nodes:
+            if node.sums[0] == 2 and node.sums[3] == 43:
+                node.parts, node.whole = None, True
 
-    class OneSided:
-        def fit(self, members):
-            return self
+    monkeypatch.setattr(M, "_split_all", upper_pair_stays)
+    points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [20.0]), (4, [23.0])], "id long, vec array<double>")
+    labels = {r["id"]: r["cluster"] for r in C.bisecting_kmeans(points, "id", 3)[0].collect()}
+    assert len(set(labels.values())) == 3 and labels[3] == labels[4]
 
-        def transform(self, members):
-            return members.withColumn("side", F.lit(0))
 
-    def second_fails(**options):
-        calls.append(options)
-        return OneSided() if len(calls) == 2 else real(**options)
+def test_bisecting_stops_at_distinct_points_and_takes_empty_tables(spark):
+    keys = ["a", "b", "c", "d"]
+    points = vectors_df(spark, [[0, 1], [0, 1], [1, 0], [2, 2]], keys)
+    labels, centres, cost = C.bisecting_kmeans(points, "key", 9)
+    assert partition(labels.collect(), keys) == {frozenset({0, 1}), frozenset({2}), frozenset({3})}
+    assert len(centres) == 3 and cost == pytest.approx(0)
+    labels, centres, cost = C.bisecting_kmeans(points.limit(0), "key", 9)
+    assert labels.count() == 0 and centres == [] and cost == 0
 
-    monkeypatch.setattr(operators, "KMeans", second_fails)
-    points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [20.0]), (4, [23.0])], "id long, vec array<double>")
-    labels = {r["id"]: r["cluster"] for r in operators.bisecting_kmeans(points, "id", 3)[0].collect()}
-    assert len(set(labels.values())) == 3 and labels[3] == labels[4]
+
+def test_kmeans_for_many_k_finds_separate_groups(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(c, 0.1, size=(15, 3)) for c in (0, 5, 10, 20)])
+    points = M.weighted_points(vectors_df(spark, x))
+    centres = M.kmeans_for_each(points, [1, 2, 4, 100], 50, 42)
+    assert {k: len(c) for k, c in centres.items()} == {1: 1, 2: 2, 4: 4, 100: 60}
+    assert np.allclose(centres[1][0], x.mean(0))
+    assert np.allclose(sorted(centres[4].tolist()), [x[i:i + 15].mean(0) for i in (0, 15, 30, 45)])
+    # the same start and the same centres, however the vectors are spread over tasks
+    spread = M.kmeans_for_each(points.repartition(7), [1, 2, 4, 100], 50, 42)
+    assert np.allclose(spread[2], centres[2]) and np.allclose(spread[4], centres[4])
+    assert M.kmeans_for_each(points.limit(0), [2], 50, 42) == {}
+
+
+def test_profiles_of_many_partitions_match_single_scores(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 3))
+    x[:6] = x[0]
+    centres = {k: x[-k:] for k in (1, 2, 5)}
+    vectors = vectors_df(spark, x)
+    profiles = M.cluster_profiles(M.weighted_points(vectors), lambda v: M._nearest(v, centres))
+    for k, (stats, silhouette) in profiles.items():
+        labels = M.label(vectors, "key", lambda v, k=k: M.squared_distances(v, centres[k]).argmin(axis=1))
+        points = vectors.join(labels, "key")
+        single = E.cluster_stats(points).sort_values("cluster")
+        assert stats["size"].tolist() == single["size"].tolist()
+        assert np.allclose(stats[["within", "spread"]], single[["within", "spread"]])
+        assert silhouette == (None if k == 1 else pytest.approx(E.squared_silhouette(points, k)))

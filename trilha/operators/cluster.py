@@ -1,6 +1,7 @@
 """Clustering of vector tables ``(key, vec array<double>)``.
 
-* k-means and bisecting k-means are MLlib's distributed implementations.
+* k-means is MLlib's distributed implementation; bisecting k-means splits many clusters
+  in the same scans (:mod:`trilha.operators.kmeans`).
 * Exact nearest neighbours, the density clustering and Ward agglomeration work on
   *distinct* vectors weighted by multiplicity (identical texts give identical
   vectors, and a standard text may be shared by a large share of all trips), so
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from trilha.operators.blocks import DEFAULT_BLOCK_SIZE, distances, matrix, run_pairs, with_blocks
 from trilha.operators.graph import connected_components
 from trilha.operators.keys import assign_id_ranges, assign_ids, materialize
+from trilha.operators.kmeans import bisect, label, split_labels, weighted_points
 from trilha.session import ship_package
 
 
@@ -52,54 +54,13 @@ def kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int
     return _fit(KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||"), vectors, key)
 
 
-def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int = 42,
-                     on_split=None):
+def bisecting_kmeans(vectors: DataFrame, key: str, k: int, max_iter: int = 200, seed: int = 42):
     """Bisecting k-means: start from one cluster and repeatedly split the cluster of
     largest inertia (within sum of squares) with a distributed 2-means, until k
     clusters exist or none can be split; (labels, centres, inertia).
-
-    Every split is an MLlib k-means fit over that cluster's rows only; labels are
-    checkpointed after each split.  Per-cluster sizes, centres and inertias are
-    model-sized and kept on the driver.  ``on_split(count, labels, stats)`` is
-    called after every split (and for the single starting cluster), so one run
-    serves a whole sweep over k.
     """
-    data = materialize(vectors.select(key, "vec"))
-    labels = materialize(data.select(key, F.lit(0).alias("cluster")))
-    stats = _split_stats(data.join(labels, key))
-    if on_split:
-        on_split(1, labels, stats)
-    step, whole = 0, set()  # clusters that a split left on one side
-    while len(stats) < k:
-        divisible = stats[(stats["size"] >= 2) & (stats["within"] > 0) & ~stats["cluster"].isin(whole)]
-        if divisible.empty:
-            break
-        target = int(divisible.sort_values(["within", "cluster"], ascending=[False, True]).iloc[0]["cluster"])
-        members = data.join(labels.filter(F.col("cluster") == target), key).select(
-            key, array_to_vector("vec").alias("features"))
-        model = KMeans(k=2, maxIter=max_iter, seed=seed + step, initMode="k-means||", featuresCol="features",
-                       predictionCol="side").fit(members)
-        new_id = int(stats["cluster"].max()) + 1
-        moved = (model.transform(members).filter(F.col("side") == 1)
-                 .select(key, F.lit(new_id).alias("_new")))
-        split = materialize(labels.join(moved, key, "left")
-                            .select(key, F.coalesce("_new", "cluster").cast("int").alias("cluster")))
-        changed = _split_stats(data.join(split.filter(F.col("cluster").isin(target, new_id)), key))
-        step += 1
-        if len(changed) < 2:
-            whole.add(target)
-            continue
-        labels = split
-        stats = pd.concat([stats[stats["cluster"] != target], changed], ignore_index=True)
-        if on_split:
-            on_split(len(stats), labels, stats)
-    centres = [list(map(float, c)) for c in stats.sort_values("cluster")["centroid"]]
-    return labels, centres, float(stats["within"].sum())
-
-
-def _split_stats(points: DataFrame) -> pd.DataFrame:
-    from trilha.operators.evaluate import cluster_stats
-    return cluster_stats(points.select("cluster", "vec"))
+    splits, centres, cost = bisect(weighted_points(vectors), k, max_iter, seed)
+    return label(vectors, key, lambda x: split_labels(x, splits)), [list(map(float, c)) for c in centres], cost
 
 
 # --------------------------------------------------------------------------- distinct weighted points

@@ -4,7 +4,7 @@ Long form ``(doc, term, value)`` is the working representation; the document
 frequency of a term is one ``groupBy``.  LSA needs the right singular vectors of
 the (uncentred) TF-IDF matrix X, i.e. the top eigenvectors of the Gram matrix
 XᵀX.  Each partition accumulates a partial Gram matrix over its own documents
-with NumPy (no per-document pair rows), Spark sums the partials by cell, and only
+with NumPy (no per-document pair rows), Spark sums the partials line by line, and only
 the m × m model (m = kept vocabulary, bounded by the document-frequency floor)
 reaches the driver for the eigen-decomposition.  Projection is a partition-local
 matrix product against the broadcast m × r loadings.
@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,8 +97,8 @@ def _partial_gram(m: int):
             for row, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
                 dense[row, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=float)
             gram += dense.T @ dense
-        i, j = np.nonzero(np.triu(gram))
-        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "v": gram[i, j]})
+        used = np.flatnonzero(gram.any(axis=1))
+        yield pd.DataFrame({"i": used.astype("int32"), "line": list(gram[used])})
     return run
 
 
@@ -112,12 +114,12 @@ def fit_lsa(weights: DataFrame, doc: str, dims: int = 50) -> LsaModel:
         return LsaModel(terms, np.zeros((m, 0)), np.zeros(0))
     vocab = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, idx int")
     arrays = _doc_arrays(weights, doc, F.broadcast(vocab))
-    cells = (arrays.mapInPandas(_partial_gram(m), "i int, j int, v double")
-             .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())  # at most m(m+1)/2 cells
+    lines = (arrays.mapInPandas(_partial_gram(m), "i int, line array<double>").groupBy("i")
+             .agg(vector_to_array(Summarizer.sum(array_to_vector("line"))).alias("line")).collect())  # one row per term
     gram = np.zeros((m, m))
-    for c in cells:
-        gram[c["i"], c["j"]] = c["v"]
-        gram[c["j"], c["i"]] = c["v"]
+    for row in lines:
+        gram[row["i"]] = row["line"]
+    gram = (gram + gram.T) / 2  # sums may differ in the last digit
     values, vectors = np.linalg.eigh(gram)
     order = np.argsort(-values, kind="stable")[:r]
     v = vectors[:, order]

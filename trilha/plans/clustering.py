@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trilha.operators import cluster as C
 from trilha.operators import evaluate as E
 from trilha.operators import features as X
+from trilha.operators import kmeans as M
 from trilha.operators.blocks import distances, matrix
 from trilha.operators.keys import materialize
 from trilha.plans.corpus import DOC, CorpusFeatures
@@ -73,46 +74,36 @@ def sweep(features: CorpusFeatures, algorithm: str, ks: list[int] | None = None,
           max_iter: int = SWEEP_ITERATIONS) -> DataFrame:
     """(k, inertia, silhouette, calinski_harabasz, davies_bouldin) for every k searched.
 
-    k-means fits each k separately; bisecting k-means grows one hierarchy and
-    scores it at every k in the range as it passes.  The silhouette of a sweep is the
+    k-means moves the centres of all k in the same scans; bisecting k-means grows one
+    hierarchy, whose first splits give the clusters of every k.  The silhouette of a sweep is the
     one over squared distances, which takes one pass over all documents.
     """
-    vectors = features.lsa
     ks = ks or search_range(features)
-    rows = []
-    if algorithm == "kmeans":
-        for k in ks:
-            labels, _, _ = C.kmeans(vectors, DOC, k, max_iter, SEED)
-            points = materialize(labelled_points(vectors, labels))
-            stats = E.cluster_stats(points)
-            s = _scores(stats, E.squared_silhouette(points, len(stats)))
-            rows.append((k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
-    else:
-        table, _ = sweep_and_fit_bisecting(features, max(ks), ks, max_iter)
-        return table
-    return scores_frame(vectors.sparkSession, rows)
+    if algorithm != "kmeans":
+        return sweep_and_fit_bisecting(features, max(ks), ks, max_iter)[0]
+    points = M.weighted_points(features.lsa)
+    centres = M.kmeans_for_each(points, ks, max_iter, SEED)
+    return _sweep_scores(points, lambda x: ((k, M.squared_distances(x, c).argmin(axis=1)) for k, c in centres.items()))
+
+
+def _sweep_scores(points: DataFrame, labels: Callable[[np.ndarray], M.Labels]) -> DataFrame:
+    scores = {k: _scores(stats, silhouette) for k, (stats, silhouette) in M.cluster_profiles(points, labels).items()}
+    return scores_frame(points.sparkSession, [(k, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin)
+                                              for k, s in sorted(scores.items())])
 
 
 def sweep_and_fit_bisecting(features: CorpusFeatures, final_k: int, ks: list[int] | None = None,
                             max_iter: int = SWEEP_ITERATIONS) -> tuple[DataFrame, DataFrame]:
     """One bisecting hierarchy grown to max(final_k, largest searched k): the sweep table
     over ``ks`` and the labels at ``final_k`` (each split extends the previous partition,
-    so every k of the sweep and the final fit are prefixes of the same run)."""
-    vectors = features.lsa
+    so every k of the sweep and the final fit are prefixes of the same run).  A k above the
+    number of clusters that can be made has no row."""
     ks = ks or search_range(features)
-    wanted = set(ks)
-    rows: list[tuple] = []
-    kept: dict[str, DataFrame] = {}
-
-    def record(count, labels, stats):
-        if count in wanted:
-            s = _scores(stats, E.squared_silhouette(labelled_points(vectors, labels), len(stats)))
-            rows.append((count, s.inertia, s.silhouette, s.calinski_harabasz, s.davies_bouldin))
-        if count <= final_k:
-            kept["labels"] = labels
-
-    C.bisecting_kmeans(vectors, DOC, max(final_k, max(ks)), max_iter, SEED, on_split=record)
-    return scores_frame(vectors.sparkSession, rows), kept["labels"]
+    points = M.weighted_points(features.lsa)
+    splits, _, _ = M.bisect(points, max(final_k, max(ks)), max_iter, SEED)
+    made = [k for k in ks if k <= len(splits) + 1]
+    table = _sweep_scores(points, lambda x: ((k, M.split_labels(x, splits[:k - 1])) for k in made))
+    return table, M.label(features.lsa, DOC, lambda x: M.split_labels(x, splits[:final_k - 1]))
 
 
 def best_k(sweep_table: DataFrame) -> DataFrame:

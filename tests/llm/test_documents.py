@@ -238,6 +238,24 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secrets.redact_secrets(docs).count() == docs.count()
 
 
+def test_forest_learns_from_reviewed_findings(spark):
+    # keys and order numbers made up for the test; only the words after them tell them apart
+    rng = random.Random(5)
+    rows, truth = [], {}
+    for i in range(240):
+        value = "".join(rng.choices("0123456789abcdef", k=31)) + "7"
+        truth[i] = rng.random() < 0.5
+        after = rng.choice(["opens the vault", "opens every door"]) if truth[i] else rng.choice(["was shipped today", "was shipped late"])
+        rows.append((i, f"{' '.join(prose(i, 4))} {value} {after} {' '.join(prose(i + 1, 4))}"))
+    docs = table(spark, rows)
+    known = secrets.candidates(docs.filter("doc_id < 160"), []).select("doc_id", "candidate").collect()
+    reviewed = spark.createDataFrame([(r["doc_id"], r["candidate"], int(truth[r["doc_id"]])) for r in known],
+                                     "doc_id long, candidate string, label int")
+    got = secrets.find_secrets(docs, reviewed).filter("doc_id >= 160").collect()
+    assert len(got) == 80 and all(r["label"] is None for r in got)
+    assert sum(r["is_secret"] == truth[r["doc_id"]] for r in got) >= 76
+
+
 def test_named_values_of_any_form_are_masked(spark):
     # credentials made up for the test
     key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"

@@ -3,7 +3,7 @@
 Candidates are runs of 16 or more key characters with a digit, and whatever is assigned to a
 name such as password.  Each occurrence is judged by its own neighbours.  The forest sees a
 candidate's length, its changes between letters, digits and cases, how much of it
-dictionary words cover, whether it lies in a path, and the words before it.  It is trained
+dictionary words cover, whether it lies in a path, and the words before and after it.  It is trained
 on labelled findings; :func:`label_by_format` labels those whose form leaves no doubt.
 """
 
@@ -26,7 +26,7 @@ _VALUE = (rf"""(?<=[:=][>\s"']{{0,4}})(?=[^\s"'>])(?<=(?i:{_NAMES}){_ASSIGNED})"
           r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|\S*[^\s"'.,;)\]}>])""")
 _KEY = r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+_-]*[0-9])[A-Za-z0-9/+_-]{16,}={0,2}"
 CANDIDATE = f"(?:{_VALUE}|{_KEY})"
-CONTEXT = 40  # characters before a candidate in which its neighbours are looked for
+CONTEXT = 40  # characters before and after a candidate in which its neighbours are looked for
 DICTIONARY_WORDS = 1_000
 TRAINING_FINDINGS = 20_000  # most labelled findings that the forest is fitted on
 MASK = "[SECRET]"
@@ -60,15 +60,21 @@ def _gaps() -> Column:
     return F.split("text", CANDIDATE, -1)
 
 
+def _words(column: str) -> Column:
+    return F.filter(F.split(F.lower(column), r"[^\p{L}]+"), lambda w: w != "")
+
+
 def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
-    """(doc_id, candidate, before, and the figures the forest uses), one row per candidate of a text and words before it."""
+    """(doc_id, candidate, before, after, and the figures the forest uses), one row per candidate of a text and the words around it."""
     def occurrence(match: Column, i: Column) -> Column:
         earlier = F.coalesce(F.concat(F.get("gaps", i - 1), F.get("matches", i - 1)), F.lit(""))
-        return F.struct(match.alias("candidate"), F.right(F.concat(earlier, F.get("gaps", i)), F.lit(CONTEXT)).alias("before"))
+        later = F.concat(F.get("gaps", i + 1), F.coalesce(F.get("matches", i + 1), F.lit("")))
+        return F.struct(match.alias("candidate"), F.right(F.concat(earlier, F.get("gaps", i)), F.lit(CONTEXT)).alias("before"),
+                        F.left(later, F.lit(CONTEXT)).alias("after"))
 
     found = (docs.filter(F.col("text").rlike(CANDIDATE)).select("doc_id", _matches().alias("matches"), _gaps().alias("gaps"))
              .select("doc_id", F.explode(F.array_distinct(F.transform("matches", occurrence))).alias("o"))
-             .select("doc_id", "o.candidate", "o.before"))
+             .select("doc_id", "o.candidate", "o.before", "o.after"))
     c = F.col("candidate")
     changes = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     covered = _removed(F.lower(c), "|".join(sorted(words, key=lambda w: (-len(w), w)))) if words else F.lit(0)
@@ -78,8 +84,8 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
             .withColumn("digits", _removed(c, "[0-9]") / F.length(c))
             .withColumn("slashes", _removed(c, "/"))
             .withColumn("in_path", F.col("before").rlike(r"(://|[\w.]/|\.)\S*$").cast("int"))
-            .withColumn("neighbours", F.slice(F.reverse(F.filter(F.split(F.lower("before"), r"[^\p{L}]+"),
-                                                                 lambda w: w != "")), 1, 3)))
+            .withColumn("neighbours", F.concat(F.slice(F.reverse(_words("before")), 1, 3),
+                                               F.transform(F.slice(_words("after"), 1, 3), lambda w: F.concat(F.lit(">"), w)))))
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def label_by_format(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """(doc_id, candidate, before, label, probability, is_secret) of every candidate of every text.
+    """(doc_id, candidate, before, after, label, probability, is_secret) of every candidate of every text.
 
     ``labelled`` (doc_id, candidate, label) holds reviewed findings; without it, labels come
     from :func:`label_by_format`.  If the labels are not of both kinds there is nothing to learn,
@@ -106,7 +112,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     found = materialize(found)
     known = (found.filter("label is not null").orderBy(F.xxhash64("candidate", "doc_id"), "candidate", "doc_id")
              .limit(TRAINING_FINDINGS))
-    columns = ["doc_id", "candidate", "before", "label"]
+    columns = ["doc_id", "candidate", "before", "after", "label"]
     if known.select("label").distinct().count() < 2:
         probability = F.coalesce("label", F.lit(0.0))
         return found.select(*columns, probability.alias("probability"), (probability > 0.5).alias("is_secret"))

@@ -78,7 +78,8 @@ def odd_dir() -> str:
 
 @pytest.mark.parametrize("job,sql", [
     (warehouse.trips, S.TRIPS_SQL), (reports.top_spending_agencies, S.TOP_SPENDING_AGENCIES_SQL),
-    (reports.top_destinations, S.TOP_DESTINATIONS_SQL)], ids=["trips", "top_spending", "destinations"])
+    (reports.top_destinations, S.TOP_DESTINATIONS_SQL), (reports.leg_per_diem_days, S.LEG_PER_DIEM_DAYS_SQL)],
+    ids=["trips", "top_spending", "destinations", "leg_days"])
 def test_odd_tables(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql)
 

@@ -66,7 +66,8 @@ def monthly_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leg_per_diem_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.leg_per_diem_days(warehouse_from(spark, data_dir))
+    wh = warehouse_from(spark, data_dir)
+    return R.leg_per_diem_days(wh, wh.parsed["leg"].rows)
 
 
 def urgency_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.functions import format_date, format_timestamp, money, money_round, place_label
+from trilha.plans.warehouse import resolve_legs
 
 SAO_PAULO = ("São Paulo", "SP", "Brasil")
 NO_INFO_PLACE = "Sem Informação"
@@ -240,11 +241,15 @@ def monthly_urgency(wh: WarehouseTables) -> DataFrame:
             .withColumn("taxa_urgencia", F.col("urgentes") / F.col("viagens")))
 
 
-def leg_per_diem_days(wh: WarehouseTables) -> DataFrame:
+def leg_per_diem_days(wh: WarehouseTables, parsed_legs: DataFrame) -> DataFrame:
     """Per trip: per-diem days claimed over its legs against the days the trip lasted
-    (start and end day included), and whether the legs claim more than that."""
-    claimed = wh.trecho.groupBy("viagem_id").agg(F.sum("numero_diarias").alias("diarias_trechos"),
-                                                 F.count(F.lit(1)).alias("trechos"))
+    (start and end day included), and whether the legs claim more than that.
+
+    A leg that the feed repeats in all columns is claimed once.
+    """
+    legs = resolve_legs(parsed_legs.distinct(), wh.viagem, wh.local).filter("drop_reason is null")
+    claimed = legs.groupBy("viagem_id").agg(F.sum("numero_diarias").alias("diarias_trechos"),
+                                            F.count(F.lit(1)).alias("trechos"))
     trips = wh.viagem.select(F.col("id").alias("viagem_id"), "id_processo",
                              (F.datediff("data_fim", "data_inicio") + 1).alias("dias_viagem"))
     return (trips.join(claimed, "viagem_id")

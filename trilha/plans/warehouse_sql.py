@@ -350,12 +350,18 @@ SELECT strftime(data_inicio, '%Y-%m') AS mes, count(*) AS viagens, count(*) FILT
 FROM trips GROUP BY mes
 """
 
-LEG_PER_DIEM_DAYS_SQL = WAREHOUSE_CTES + """
-SELECT t.id_processo, count(*) AS trechos, sum(l.numero_diarias) AS diarias_trechos,
-       date_diff('day', t.data_inicio, t.data_fim) + 1 AS dias_viagem,
-       coalesce(sum(l.numero_diarias) > date_diff('day', t.data_inicio, t.data_fim) + 1, false) AS excede
-FROM trips t JOIN legs l ON l.viagem_id = t.id
-GROUP BY t.id_processo, t.data_inicio, t.data_fim
+LEG_PER_DIEM_DAYS_SQL = WAREHOUSE_CTES + f"""
+, claims AS (
+  SELECT t.id_processo, t.data_inicio, t.data_fim, x.numero_diarias
+  FROM (SELECT DISTINCT * FROM pl) x JOIN trips t ON t.id_processo = x.id_processo
+  {_place_join('a', 'x.pais_origem', 'x.uf_origem', 'x.cidade_origem')}
+  {_place_join('b', 'x.pais_destino', 'x.uf_destino', 'x.cidade_destino')}
+  WHERE a.id IS NOT NULL AND b.id IS NOT NULL AND x.data_origem IS NOT NULL AND x.data_destino IS NOT NULL
+    AND x.meio_transporte IN {_in(TRANSPORT_CODES)})
+SELECT id_processo, count(*) AS trechos, sum(numero_diarias) AS diarias_trechos,
+       date_diff('day', data_inicio, data_fim) + 1 AS dias_viagem,
+       coalesce(sum(numero_diarias) > date_diff('day', data_inicio, data_fim) + 1, false) AS excede
+FROM claims GROUP BY id_processo, data_inicio, data_fim
 """
 
 URGENCY_BY_AGENCY_SQL = WAREHOUSE_CTES + """

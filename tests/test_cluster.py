@@ -310,6 +310,8 @@ def test_bisecting_stops_at_distinct_points_and_takes_empty_tables(spark):
     assert len(centres) == 3 and cost == pytest.approx(0)
     labels, centres, cost = C.bisecting_kmeans(points.limit(0), "key", 9)
     assert labels.count() == 0 and centres == [] and cost == 0
+    labels, centres, _ = C.bisecting_kmeans(vectors_df(spark, [[], []]), "key", 9)  # vectors without components
+    assert [r["cluster"] for r in labels.collect()] == [0, 0] and len(centres) == 1
 
 
 def test_kmeans_for_many_k_finds_separate_groups(spark):

@@ -41,6 +41,30 @@ def test_partners_have_the_least_cost():
     assert search.result().column("partner").to_pylist() == cost.argmin(axis=1)[20:50].tolist()
 
 
+def test_merges_inside_cells_are_merges_of_the_whole_hierarchy():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(6, 4)) * 9
+    x, n = centres[np.arange(240) % 6] + rng.normal(size=(240, 4)), rng.integers(1, 4, 240)
+    all_ = {"vec": x, "pid": np.arange(240), "size": n, "cell": np.arange(240) % 6 // 2}
+    search = S.CellMerges({c: v[all_["cell"] < 2] for c, v in all_.items()}, 100)
+    order = np.argsort(n, kind="stable")
+    for i in range(0, 240, 70):
+        search.see({c: v[order[i:i + 70]] for c, v in all_.items()})
+    found = search.result().to_pylist()
+    merges = {(r["cid"], r["partner"]): r["cost"] for r in found if r["partner"] is not None}
+    whole = {(a, b): cost for a, b, cost in S.agglomerate(np.arange(240), n, x)[0]}
+    assert len(merges) > 80
+    assert all(np.isclose(whole[pair], cost) for pair, cost in merges.items())
+    assert sum(r["size"] or 0 for r in found) == n[all_["cell"] < 2].sum()
+
+
+def test_ward_in_rounds_equals_one_chain(spark):
+    x = np.random.default_rng(6).normal(size=(500, 3))
+    rows = C.ward_merges(points_df(spark, x), "pid", block_size=60).collect()
+    whole = S.agglomerate(np.arange(500), np.ones(500), x)[0]
+    assert {(r["a"], r["b"]): round(r["cost"], 9) for r in rows} == {(a, b): round(cost, 9) for a, b, cost in whole}
+
+
 def test_cells_hold_every_pair_within_the_radius_in_few_copies(spark):
     x = np.random.default_rng(3).normal(size=(400, 5))
     near = every_distance(x)

@@ -144,6 +144,16 @@ def test_dbscan_matches_brute_force(spark):
     assert got == brute_dbscan(x, keys, 0.5, 5)
 
 
+@pytest.mark.parametrize("eps, samples", [(0.9, 4), (1.6, 9), (3.0, 30), (9.0, 4)])
+def test_dbscan_with_a_wide_radius_matches_brute_force(spark, monkeypatch, eps, samples):
+    monkeypatch.setattr(C, "paired_chunks", None)  # no copies of points per pair of chunks
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(c, 1, size=(60, 3)) for c in (0, 4, 9)] * 2)[:330].round(1)
+    keys = [f"k{i:03d}" for i in range(len(x))]
+    got = {r["key"]: (r["cluster"], r["is_core"]) for r in C.dbscan(vectors_df(spark, x, keys), "key", eps, samples).collect()}
+    assert got == brute_dbscan(x, keys, eps, samples)
+
+
 def brute_ward(x, k):
     clusters = {i: [i] for i in range(len(x))}
     while len(clusters) > k:

@@ -51,6 +51,17 @@ def test_export_chunks_match_whole_file_parse(spark, chunk_size):
     assert bad.count() == want_bad == 1
 
 
+def test_records_are_split_once_for_both_tables(spark):
+    content = b'"a";"b"\r\n"1";"2"\r\n"3"\r\n"4";"5"\r\n'
+    chunks = spark.createDataFrame([("f", 0, bytearray(content))], "file_name string, chunk_no long, content binary")
+    kept = []
+    good, bad = read_export(chunks, ["a", "b"], lambda split: kept.append(split.localCheckpoint()) or kept[-1])
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (read_export(chunks, ["a", "b"])[0], good, bad)]
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 0, 0]
+    assert sorted((r["a"], r["b"]) for r in good.collect()) == [("1", "2"), ("4", "5")]
+    assert [(r["text"], r["fields"]) for r in bad.collect()] == [('"3"', 1)]
+
+
 def test_corpus_round_trip(spark, scratch):
     pre = spark.createDataFrame([(1, "a", "bom dia"), (2, "b", ""), (3, "c", None), (4, "d", "bom dia")],
                                 "_row long, id_processo string, texto string")

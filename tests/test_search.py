@@ -30,6 +30,23 @@ def test_neighbour_search_writes_one_row_per_point(spark):
     assert {r["pid"]: r["npids"] for r in rows} == {i: o.tolist() for i, o in enumerate(order)}
 
 
+def test_neighbours_closer_than_single_precision_are_told_apart(monkeypatch):
+    rng = np.random.default_rng(7)
+    x = 1 + rng.normal(size=(300, 6)) * 1e-5
+    all_, compared = {"vec": x, "pid": np.arange(300)}, []
+    search = S.Nearest({c: v[:40] for c, v in all_.items()}, 2)
+    for i in range(0, 300, 50):
+        search.see({c: v[i:i + 50] for c, v in all_.items()})
+    assert (search.found == np.argsort(every_distance(x), axis=1)[:40, :2]).all()
+
+    exact = S.pair_distances
+    monkeypatch.setattr(S, "pair_distances", lambda a, b, rows, cols: compared.append(len(rows)) or exact(a, b, rows, cols))
+    x = rng.normal(size=(3000, 20))
+    search = S.Nearest({"vec": x[:100], "pid": np.arange(100)}, 1)
+    search.see({"vec": x, "pid": np.arange(3000)})
+    assert sum(compared) < 1000  # of 300,000 pairs
+
+
 def test_partners_have_the_least_cost():
     rng = np.random.default_rng(2)
     x, n = rng.normal(size=(90, 4)), rng.integers(1, 9, 90)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trilha.jobs import clustering
 from trilha.jobs.text import features_from
@@ -57,6 +58,19 @@ def test_cluster_profiles_hand_worked(corpus):
     assert examples == [(0, 1, "bb aa"), (0, 2, "aa"), (1, 1, "cc")]
 
 
+def test_a_profile_finds_the_labels_once(spark, corpus, scratch):
+    found = spark.sparkContext.accumulator(0)
+
+    def count(cluster: int) -> int:
+        found.add(1)
+        return cluster
+
+    labels = corpus.labels.withColumn("cluster", F.udf(count, "int")("cluster"))
+    sizes = clustering._profile(spark, corpus, labels, f"{scratch}/out", exclude_noise=False).collect()
+    assert sorted(map(tuple, sizes)) == [(-1, 1), (0, 3), (1, 1)]
+    assert found.value == 5
+
+
 def test_density_summary_hand_worked(spark, scratch):
     rows = [(i, [float(v), 0.0]) for i, v in enumerate([0, 0.5, 1, 1.1, 2.2, 50, 51, 52, 53, 99])]
     spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")

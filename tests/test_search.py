@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trilha.operators import cluster as C
@@ -91,6 +92,13 @@ def test_cells_hold_every_pair_within_the_radius_in_few_copies(spark):
         assert np.mean([len(r["cells"]) for r in cells.values()]) <= 1.5 * C.COPIES
 
 
+def test_few_points_are_compared_with_all_cells_at_once():
+    batch = pa.RecordBatch.from_pydict({"pid": list(range(2500))})
+    parts = list(C._slices(iter([batch, batch.slice(0, 0), batch.slice(0, 3)]), 1000))
+    assert [len(p) for p in parts] == [1000, 1000, 500, 3]
+    assert [i for p in parts for i in p.column("pid").to_pylist()] == [*range(2500), 0, 1, 2]
+
+
 def test_documents_of_the_same_terms_get_the_same_vector(spark):
     rng = np.random.default_rng(4)
     weights = {f"t{i:02}": float(w) for i, w in enumerate(rng.random(40))}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from trilha.operators import cluster as C
@@ -83,6 +84,31 @@ def test_ward_in_rounds_equals_one_chain(spark):
     assert {(r["a"], r["b"]): round(r["cost"], 9) for r in rows} == {(a, b): round(cost, 9) for a, b, cost in whole}
 
 
+def test_ward_searches_again_only_for_clusters_that_lost_their_partner(spark, monkeypatch):
+    monkeypatch.setattr(C, "FEW_MERGES", 1.0)  # no round in cells merges enough
+    searched, search = [], C.against_all
+
+    def counted(queries, stored, *args, **kwargs):
+        searched.append((queries.count(), stored.count()))
+        return search(queries, stored, *args, **kwargs)
+
+    monkeypatch.setattr(C, "against_all", counted)
+    x = np.random.default_rng(8).normal(size=(400, 3))
+    rows = C.ward_merges(points_df(spark, x), "pid", block_size=60).collect()
+    whole = S.agglomerate(np.arange(400), np.ones(400), x)[0]
+    assert {(r["a"], r["b"]): round(r["cost"], 9) for r in rows} == {(a, b): round(cost, 9) for a, b, cost in whole}
+    later = searched[2:]  # after the cells and the first search of all
+    assert len(later) > 1 and all(q < n for q, n in later)
+
+
+def test_ward_ends_when_all_are_equally_near(spark, monkeypatch):
+    monkeypatch.setattr(C, "FEW_MERGES", 1.0)
+    x = np.array(list(np.ndindex(3, 3, 2)), dtype=float)
+    rows = C.ward_merges(points_df(spark, x), "pid", block_size=9).collect()
+    assert len(rows) == 17
+    assert sum(r["cost"] for r in rows) == pytest.approx(((x - x.mean(axis=0)) ** 2).sum())
+
+
 def test_cells_hold_every_pair_within_the_radius_in_few_copies(spark):
     x = np.random.default_rng(3).normal(size=(400, 5))
     near = every_distance(x)

@@ -352,3 +352,16 @@ def test_profiles_of_many_partitions_match_single_scores(spark):
         assert stats["size"].tolist() == single["size"].tolist()
         assert np.allclose(stats[["within", "spread"]], single[["within", "spread"]])
         assert silhouette == (None if k == 1 else pytest.approx(E.squared_silhouette(points, k)))
+
+
+def test_cluster_totals_hold_squares_and_components_by_default(spark):
+    x, weight = np.random.default_rng(11).normal(size=(50, 3)), np.arange(50) % 4 + 1
+    points = spark.createDataFrame([(v.tolist(), int(w)) for v, w in zip(x, weight)], "vec array<double>, weight long").repartition(3)
+    centres = {2: x[:2], 5: x[:5]}
+    found = M._cluster_totals(points, lambda v: [*M._nearest(v, centres), (0, np.where(v[:, 0] > 0, 0, -1))])
+    labels = {k: M.squared_distances(x, c).argmin(axis=1) for k, c in centres.items()} | {0: np.where(x[:, 0] > 0, 0, -1)}
+    assert len(found) == 8
+    for (model, cluster), sums in found.items():
+        mine = labels[model] == cluster
+        w, v = weight[mine], x[mine]
+        assert sums == pytest.approx([w.sum(), mine.sum(), (w @ v ** 2).sum(), *(w @ v)])

@@ -109,6 +109,12 @@ def test_ward_ends_when_all_are_equally_near(spark, monkeypatch):
     assert sum(r["cost"] for r in rows) == pytest.approx(((x - x.mean(axis=0)) ** 2).sum())
 
 
+def test_pieces_of_the_distance_matrix_stay_in_the_cache():
+    pieces = list(S._pieces(600, 5000))
+    assert sum((r.stop - r.start) * (c.stop - c.start) for r, c in pieces) == 600 * 5000
+    assert max((r.stop - r.start) * (c.stop - c.start) * 8 for r, c in pieces) <= 2 ** 20
+
+
 def test_cells_hold_every_pair_within_the_radius_in_few_copies(spark):
     x = np.random.default_rng(3).normal(size=(400, 5))
     near = every_distance(x)
